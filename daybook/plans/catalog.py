@@ -13,8 +13,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from daybook.plans import energy, sales
-from daybook.sources import tables
+from daybook.plans import energy, ingest, sales
+from daybook.session import job_dir
+from daybook.sources import landed_csv, tables
 
 # ---------------------------------------------------------------- energy
 
@@ -290,3 +291,51 @@ def sales_distinct_customers_approx(spark: SparkSession, base: str) -> DataFrame
 
 def sales_value_quantiles_approx(spark: SparkSession, base: str) -> DataFrame:
     return sales.value_quantiles(sales_clean(spark, base))
+
+
+# ---------------------------------------------------------------- landed CSV files
+
+# Part of the load folder name: a change to the parsing rules gets a fresh
+# ledger instead of trusting files loaded under the old rules.
+LANDED_LOAD_VERSION = "v1"
+
+
+def landed_tables(spark: SparkSession, base: str) -> ingest.LandedTables:
+    """Run the landed-file load for ``base`` into the shared folder; return the committed tables."""
+    root = job_dir(spark, f"landed_csv_{LANDED_LOAD_VERSION}", base)
+    return ingest.load_landed_files(spark, tables.landed_files(spark, base), tables.landed_lines(spark, base), root)
+
+
+def energy_csv_ingest(spark: SparkSession, base: str) -> DataFrame:
+    """Typed daily readings loaded from landed energy CSV files (load runs first, once per file)."""
+    return landed_tables(spark, base).energy
+
+
+def sales_csv_ingest(spark: SparkSession, base: str) -> DataFrame:
+    """Typed sales lines loaded from landed sales CSV extracts (load runs first, once per file)."""
+    return landed_tables(spark, base).sales
+
+
+def energy_csv_yearly_means(spark: SparkSession, base: str) -> DataFrame:
+    return ingest.csv_yearly_means(energy_csv_ingest(spark, base))
+
+
+def energy_csv_reconcile(spark: SparkSession, base: str) -> DataFrame:
+    return ingest.csv_reconcile(energy_csv_ingest(spark, base), energy_current(spark, base))
+
+
+def ingested_sales_daily_trend(spark: SparkSession, base: str) -> DataFrame:
+    return ingest.ingested_daily_trend(sales_csv_ingest(spark, base))
+
+
+def sales_csv_kpis(spark: SparkSession, base: str, regions: Selection = None,
+                   categories: Selection = None) -> DataFrame:
+    return ingest.csv_kpis(sales_csv_ingest(spark, base), regions, categories)
+
+
+def landed_file_report(spark: SparkSession, base: str) -> DataFrame:
+    """Per landed file: header check and data, loaded and bad line counts."""
+    files, lines = tables.landed_files(spark, base), tables.landed_lines(spark, base)
+    energy_rows = ingest.energy_csv_rows(files, lines)
+    sales_rows = ingest.sales_csv_rows(files, lines)
+    return landed_csv.file_report(files, lines, energy_rows, sales_rows)
