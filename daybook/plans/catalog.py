@@ -13,7 +13,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from daybook.plans import energy, ingest, sales
+from daybook.plans import energy, ingest, reports, sales
 from daybook.session import job_dir
 from daybook.sources import landed_csv, tables
 
@@ -330,7 +330,11 @@ def ingested_sales_daily_trend(spark: SparkSession, base: str) -> DataFrame:
 
 def sales_csv_kpis(spark: SparkSession, base: str, regions: Selection = None,
                    categories: Selection = None) -> DataFrame:
-    return ingest.csv_kpis(sales_csv_ingest(spark, base), regions, categories)
+    """Headline figures over loaded CSV sales rows; also writes the selection's report tables."""
+    root = job_dir(spark, "sales_csv_report", base)
+    written = reports.refresh_sales_report(spark, sales_csv_ingest(spark, base), root, regions, categories,
+                                           report="sales_csv")
+    return written["kpis"]
 
 
 def landed_file_report(spark: SparkSession, base: str) -> DataFrame:
@@ -339,3 +343,22 @@ def landed_file_report(spark: SparkSession, base: str) -> DataFrame:
     energy_rows = ingest.energy_csv_rows(files, lines)
     sales_rows = ingest.sales_csv_rows(files, lines)
     return landed_csv.file_report(files, lines, energy_rows, sales_rows)
+
+
+# ---------------------------------------------------------------- report refreshes
+
+
+def energy_report_refresh(spark: SparkSession, base: str, lo: int | None = None, hi: int | None = None,
+                          series: Sequence[str] | None = None) -> DataFrame:
+    """Refresh every energy summary table for the parameters; return the per-site key figures."""
+    root = job_dir(spark, "energy_report", base)
+    written = reports.refresh_energy_report(spark, tables.energy_daily(spark, base), root, lo, hi, series)
+    return written["site_kpis"]
+
+
+def sales_report_refresh(spark: SparkSession, base: str, regions: Selection = None,
+                         categories: Selection = None) -> DataFrame:
+    """Refresh the sales report tables for a selection; return the headline figures."""
+    root = job_dir(spark, "sales_report", base)
+    written = reports.refresh_sales_report(spark, sales_clean(spark, base), root, regions, categories)
+    return written["kpis"]

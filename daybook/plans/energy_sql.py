@@ -380,6 +380,7 @@ WHERE rank <= 10
 """
 
 QUERIES = {
+    "energy_report_refresh": SITE_KPIS,
     "energy_readings_current": CURRENT_READINGS,
     "energy_readings_as_of": READINGS_AS_OF,
     "energy_calendar_enrich": CALENDAR_ENRICH,

@@ -170,7 +170,13 @@ SELECT region, order_date, sales,
 FROM d
 """
 
+DAILY_TOTALS = _CLEAN + """
+SELECT order_date, coalesce(sum(sales), 0.0) AS sales, count(*) AS lines
+FROM clean WHERE order_date IS NOT NULL GROUP BY 1
+"""
+
 QUERIES = {
+    "sales_report_refresh": KPIS,
     "order_lines_clean": CLEAN_LINES,
     "sales_filtered_lines": FILTERED_LINES,
     "sales_filter_domains": FILTER_DOMAINS,
