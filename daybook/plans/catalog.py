@@ -13,7 +13,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from daybook.plans import energy, ingest, reports, sales
+from daybook.plans import energy, ingest, models, reports, sales
 from daybook.session import job_dir
 from daybook.sources import landed_csv, tables
 
@@ -362,3 +362,26 @@ def sales_report_refresh(spark: SparkSession, base: str, regions: Selection = No
     root = job_dir(spark, "sales_report", base)
     written = reports.refresh_sales_report(spark, sales_clean(spark, base), root, regions, categories)
     return written["kpis"]
+
+
+# ---------------------------------------------------------------- models
+
+
+def order_loss_classifier(spark: SparkSession, base: str) -> DataFrame:
+    """Probability of a loss for lines ordered in 2016-2017, from a model trained on earlier lines."""
+    return models.loss_classifier(sales_clean(spark, base))
+
+
+def site_profile_clusters(spark: SparkSession, base: str, k: int = 4) -> DataFrame:
+    """Sites grouped by the shape of their month-of-year consumption profile."""
+    return models.site_clusters(energy_current(spark, base), k)
+
+
+def consumption_forecast(spark: SparkSession, base: str, horizon: int = 28) -> DataFrame:
+    """Each site's daily consumption forecast for the next ``horizon`` days."""
+    return models.consumption_forecast(energy_current(spark, base), horizon)
+
+
+def energy_daily_anomaly_model(spark: SparkSession, base: str, threshold: float = 6.0) -> DataFrame:
+    """Site days a per-site weekday and season model finds implausible."""
+    return models.anomaly_days(energy_current(spark, base), threshold)
