@@ -148,7 +148,15 @@ def energy_site_consistency(spark: SparkSession, base: str) -> DataFrame:
 
 
 def energy_readings_validation(spark: SparkSession, base: str) -> DataFrame:
-    return energy.readings_validation(tables.energy_daily(spark, base))
+    """Rule counts of the daily load; also writes the dated report and the review table."""
+    root = job_dir(spark, "energy_validation", base)
+    written = reports.write_readings_validation(spark, tables.energy_daily(spark, base), root)
+    return written["report"].select("rule", "rows")
+
+
+def energy_validation_review(spark: SparkSession, base: str) -> DataFrame:
+    """Current readings that break a data-quality rule, one row per reading and rule."""
+    return energy.validation_review(energy_current(spark, base))
 
 
 def national_daily_series(spark: SparkSession, base: str) -> DataFrame:
@@ -188,8 +196,14 @@ def sales_clean(spark: SparkSession, base: str) -> DataFrame:
 
 
 def order_lines_clean(spark: SparkSession, base: str) -> DataFrame:
-    """Remove re-sent copies and normalise NaN money values."""
-    return sales_clean(spark, base)
+    """Remove re-sent copies and normalise NaN money values; writes the clean table and reads it back.
+
+    The table is written to the same folder on every run (overwritten), so a
+    rerun gives the same table.
+    """
+    path = f"{job_dir(spark, 'order_lines_clean', base)}/clean_lines"
+    sales_clean(spark, base).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def sales_filtered_lines(spark: SparkSession, base: str, regions: Selection = None,
@@ -337,6 +351,16 @@ def sales_csv_kpis(spark: SparkSession, base: str, regions: Selection = None,
     return written["kpis"]
 
 
+def landed_quarantine(spark: SparkSession, base: str) -> DataFrame:
+    """Data lines of landed files that could not be loaded, with the reason."""
+    return landed_tables(spark, base).quarantine
+
+
+def landed_rejected_files(spark: SparkSession, base: str) -> DataFrame:
+    """Landed files whose header lacks a required column, naming the missing columns."""
+    return landed_tables(spark, base).rejected_files
+
+
 def landed_file_report(spark: SparkSession, base: str) -> DataFrame:
     """Per landed file: header check and data, loaded and bad line counts."""
     files, lines = tables.landed_files(spark, base), tables.landed_lines(spark, base)

@@ -329,6 +329,16 @@ UNION ALL SELECT 'wind_solar_mismatch', CAST(mismatch AS BIGINT) FROM c
 UNION ALL SELECT 'renewables_above_consumption', CAST(above AS BIGINT) FROM c
 """
 
+_REVIEW_COLUMNS = "site_id, day, reading_id, revision, received_at, consumption, wind, solar, wind_solar"
+
+VALIDATION_REVIEW = _CUR + f"""
+SELECT {_REVIEW_COLUMNS}, 'missing_consumption' AS rule FROM cur WHERE consumption IS NULL
+UNION ALL SELECT {_REVIEW_COLUMNS}, 'negative_measure' FROM cur
+  WHERE consumption < 0 OR wind < 0 OR solar < 0 OR wind_solar < 0
+UNION ALL SELECT {_REVIEW_COLUMNS}, 'wind_solar_mismatch' FROM cur WHERE abs(wind_solar - (wind + solar)) > 0.001
+UNION ALL SELECT {_REVIEW_COLUMNS}, 'renewables_above_consumption' FROM cur WHERE wind + solar > consumption
+"""
+
 NATIONAL_DAILY_SERIES = _CUR + """
 SELECT day, count(DISTINCT site_id) AS sites_reporting, sum(consumption) AS consumption,
        sum(wind) AS wind, sum(solar) AS solar, sum(wind) + sum(solar) AS wind_solar
@@ -408,6 +418,7 @@ QUERIES = {
     "renewables_growth_rate": GROWTH_RATE,
     "energy_site_consistency": SITE_CONSISTENCY,
     "energy_readings_validation": READINGS_VALIDATION,
+    "energy_validation_review": VALIDATION_REVIEW,
     "national_daily_series": NATIONAL_DAILY_SERIES,
     "national_yearly_means": NATIONAL_YEARLY_MEANS,
     "zone_daily_totals": ZONE_DAILY_TOTALS,

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import hashlib
-import os
 
 from pyspark.sql import SparkSession
 
@@ -44,14 +43,20 @@ def shared_dir(spark: SparkSession) -> str:
     return path
 
 
+NAMESPACE_CONF = "spark.daybook.namespace"
+
+
 def job_dir(spark: SparkSession, job: str, *inputs: str) -> str:
     """A stable folder for one job over one set of inputs.
 
     The same job over the same inputs always gets the same folder, so a rerun
-    or a restart finds the ledger and the outputs of the earlier run.
+    or a restart finds the ledger and the outputs of the earlier run. The
+    session option ``spark.daybook.namespace`` (default ``default``) keeps
+    separate environments, such as a test run and production, apart.
     """
+    namespace = spark.conf.get(NAMESPACE_CONF, "default")
     digest = hashlib.sha1("|".join(str(i).rstrip("/") for i in inputs).encode()).hexdigest()[:12]
-    return f"{shared_dir(spark).rstrip('/')}/daybook/{job}/{digest}"
+    return f"{shared_dir(spark).rstrip('/')}/daybook/{namespace}/{job}/{digest}"
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
