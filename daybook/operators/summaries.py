@@ -41,14 +41,13 @@ def grouped_means(df: DataFrame, by: Sequence[str], measures: Sequence[str],
 def month_grid(cells: DataFrame, by: Sequence[str], value: str, month: str = "month") -> DataFrame:
     """Turn ``(by, month, value)`` cells into one row per ``by`` with columns ``jan``..``dec``.
 
-    All twelve month columns are always present; the value list is passed to
-    ``pivot`` so no extra job is run to discover it.
+    All twelve month columns are always present. Cells are unique per
+    ``(by, month)``, so each column is a conditional aggregate over the cells:
+    one hash aggregate and one shuffle, with no value discovery job.
     """
-    labelled = cells.withColumn("_m", F.lower(month_name(month)))
-    return (labelled.groupBy(*by)
-            .pivot("_m", MONTH_COLUMNS)
-            .agg(F.first(value, ignorenulls=True))
-            .select(*by, *[F.col(c).cast("double").alias(c) for c in MONTH_COLUMNS]))
+    grid = [F.max(F.when(F.col(month) == i + 1, F.col(value))).cast("double").alias(name)
+            for i, name in enumerate(MONTH_COLUMNS)]
+    return cells.groupBy(*by).agg(*grid)
 
 
 def value_domains(df: DataFrame, dimensions: Sequence[str]) -> DataFrame:

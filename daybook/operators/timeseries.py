@@ -33,12 +33,14 @@ def rolling_mean(df: DataFrame, keys: Sequence[str], day: str, value: str, days:
         raise ValueError("bucket_days must cover the window")
     keys = list(keys)
     base = df.select(*keys, day, F.col(value).alias("_v"), _pos(day).alias("_p"))
-    base = base.withColumn("_b", F.floor(F.col("_p") / bucket_days))
-    own = base.withColumn("_own", F.lit(True))
-    # The last (days - 1) days of a bucket are also needed by the next bucket.
-    context = (base.where(F.col("_p") - F.col("_b") * bucket_days >= bucket_days - (days - 1))
-               .withColumn("_b", F.col("_b") + 1).withColumn("_own", F.lit(False)))
-    rows = own.unionByName(context)
+    bucket = F.floor(F.col("_p") / bucket_days)
+    # Each row belongs to its bucket; the last (days - 1) days of a bucket are
+    # also copied into the next bucket as context rows. One pass, no union.
+    near_end = F.col("_p") - bucket * bucket_days >= bucket_days - (days - 1)
+    copies = F.when(near_end, F.array(F.struct(bucket.alias("_b"), F.lit(True).alias("_own")),
+                                      F.struct((bucket + 1).alias("_b"), F.lit(False).alias("_own")))
+                    ).otherwise(F.array(F.struct(bucket.alias("_b"), F.lit(True).alias("_own"))))
+    rows = base.select(*keys, day, "_v", "_p", F.inline(copies))
     w = Window.partitionBy(*keys, "_b").orderBy("_p").rangeBetween(-(days - 1), 0)
     out = rows.select(*keys, day, "_own",
                       F.count("_v").over(w).cast("int").alias("days_used"),
