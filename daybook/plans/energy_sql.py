@@ -14,8 +14,9 @@ def _nan(c: str) -> str:
     return f"CASE WHEN isnan({c}) THEN NULL ELSE {c} END AS {c}"
 
 
+# Delivery times are returned as plain UTC timestamps (no zone attached).
 CURRENT_READINGS = f"""
-SELECT site_id, day, reading_id, revision, received_at,
+SELECT site_id, day, reading_id, revision, make_timestamp(epoch_us(received_at)) AS received_at,
        {_nan('consumption')}, {_nan('wind')}, {_nan('solar')}, {_nan('wind_solar')}
 FROM (
   SELECT *, row_number() OVER (PARTITION BY site_id, day
@@ -36,7 +37,7 @@ def _exact(x: str, n: int) -> str:
 
 
 READINGS_AS_OF = f"""
-SELECT site_id, day, reading_id, revision, received_at,
+SELECT site_id, day, reading_id, revision, make_timestamp(epoch_us(received_at)) AS received_at,
        {_nan('consumption')}, {_nan('wind')}, {_nan('solar')}, {_nan('wind_solar')}
 FROM (
   SELECT *, row_number() OVER (PARTITION BY site_id, day

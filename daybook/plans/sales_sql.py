@@ -12,10 +12,11 @@ def _nan(c: str) -> str:
     return f"CASE WHEN isnan({c}) THEN NULL ELSE {c} END AS {c}"
 
 
+# Load times are returned as plain UTC timestamps (no zone attached).
 CLEAN_LINES = f"""
 SELECT line_id, order_code, line_no, order_date, ship_date, ship_mode, customer_code, customer_name,
        segment, city, region, product_code, category, sub_category, product_name, {_nan('sales')},
-       quantity, discount, {_nan('profit')}, loaded_at
+       quantity, discount, {_nan('profit')}, make_timestamp(epoch_us(loaded_at)) AS loaded_at
 FROM (SELECT *, row_number() OVER (PARTITION BY line_id) AS rn FROM order_lines) WHERE rn = 1
 """
 
