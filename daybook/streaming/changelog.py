@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, LongType, StructType
 
 from daybook.operators.latest import latest_per_key
 
@@ -40,10 +40,10 @@ class ChangeLog:
         try:
             return self.spark.read.parquet(self.path)
         except AnalysisException:
-            empty = self.schema
+            empty = StructType(list(self.schema.fields))
             for p in self.partitions + ["batch"]:
                 if p not in empty.fieldNames():
-                    empty = empty.add(p, "bigint" if p == "batch" else "int")
+                    empty = empty.add(p, LongType() if p == "batch" else IntegerType())
             return self.spark.createDataFrame([], empty)
 
     def batch_rows(self, batch_id: int) -> DataFrame:

@@ -5,29 +5,34 @@ that arrive long after their day. A streaming aggregation keeps the current
 version of every (site, day) in the state store (the greatest revision,
 delivery time and reading id), checkpointed under the job folder; no
 watermark is set, so no row is ever dropped for being late. In update mode
-each micro-batch hands over only the keys it touched:
-
-* their new current rows are appended to the ``current`` change log,
-  partitioned by year so later reads prune to the years a batch touched;
-* the (site, year) and (zone, day) groups containing a touched key are
-  recomputed from the current rows of those groups and appended to the
-  ``yearly`` and ``zone_daily`` change logs.
-
-A restart resumes from the checkpoint; a replayed batch rewrites its own
-partitions, so nothing is lost or counted twice. Recomputing whole touched
-groups (rather than adding and subtracting deltas) keeps every figure equal
-to the batch report over the same readings.
+each micro-batch hands over only the keys it touched, with their new current
+rows. For those keys the batch:
+
+1. looks up their previous current rows in the ``current`` change log, which
+   is partitioned by year and month of the day, so only the months the batch
+   touched are read;
+2. turns "new minus previous" into signed deltas of sums and counts, and adds
+   them to the stored sums of the (site, year) and (zone, day) groups they
+   belong to; sums are kept as exact decimals, so retracting a corrected value
+   leaves no rounding residue;
+3. appends the new current rows, the updated yearly sums and the updated
+   zone-day sums to their change logs under the batch's own partition.
+
+All reads in batch N look only at batches before N and every write replaces
+only batch N's partitions, so a replayed batch rewrites the same rows. The
+work per batch is proportional to the batch, not to the table.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import (
     DateType,
+    DecimalType,
     DoubleType,
     IntegerType,
     LongType,
@@ -37,9 +42,13 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+from daybook.functions.numeric import nan_to_null, round_scaled
+from daybook.operators.latest import latest_per_key
 from daybook.plans import energy
 from daybook.streaming.changelog import ChangeLog
 
+EXACT = DecimalType(38, 10)
+
 READING_SCHEMA = StructType([
     StructField("reading_id", LongType()),
     StructField("site_id", LongType()),
@@ -51,14 +60,22 @@ READING_SCHEMA = StructType([
     StructField("revision", IntegerType()),
     StructField("received_at", TimestampType()),
 ])
-YEARLY_SCHEMA = StructType([
-    StructField("site_id", LongType()), StructField("year", IntegerType()),
-    *[StructField(m, DoubleType()) for m in energy.MEASURES],
+
+
+def _sum_fields(measures: list[str]) -> list[StructField]:
+    out = []
+    for m in measures:
+        out += [StructField(f"sum_{m}", EXACT), StructField(f"n_{m}", LongType())]
+    return out
+
+
+YEARLY_SUMS_SCHEMA = StructType([
+    StructField("site_id", LongType()), StructField("year", IntegerType()), StructField("days", LongType()),
+    *_sum_fields(energy.MEASURES),
 ])
-ZONE_DAILY_SCHEMA = StructType([
-    StructField("zone_id", LongType()), StructField("zone_code", StringType()),
-    StructField("day", DateType()), StructField("sites_reporting", LongType()),
-    *[StructField(m, DoubleType()) for m in energy.THREE],
+ZONE_SUMS_SCHEMA = StructType([
+    StructField("zone_id", LongType()), StructField("zone_code", StringType()), StructField("day", DateType()),
+    StructField("sites_reporting", LongType()), *_sum_fields(energy.THREE),
 ])
 
 
@@ -72,41 +89,85 @@ class ReadingsTables:
         return energy.current_readings(self.current.rows())
 
     def yearly_means(self) -> DataFrame:
-        return self.yearly.current()
+        """Per site and year: means of non-null values, ``rint`` to 2 places."""
+        sums = self.yearly.current().where(F.col("days") > 0)
+        return sums.select("site_id", "year", *[
+            round_scaled(F.try_divide(F.col(f"sum_{m}"), F.col(f"n_{m}")).cast("double")).alias(m)
+            for m in energy.MEASURES])
 
     def zone_daily_totals(self) -> DataFrame:
-        return self.zone_daily.current()
+        """Per zone and day: sites reporting and sums (null when no value)."""
+        sums = self.zone_daily.current().where(F.col("sites_reporting") > 0)
+        return sums.select("zone_id", "zone_code", "day", "sites_reporting", *[
+            F.when(F.col(f"n_{m}") > 0, F.col(f"sum_{m}").cast("double")).alias(m) for m in energy.THREE])
 
 
 def readings_tables(spark: SparkSession, root: str) -> ReadingsTables:
     root = root.rstrip("/")
     return ReadingsTables(
-        current=ChangeLog(spark, f"{root}/current", energy.KEY, READING_SCHEMA, partitions=["year"]),
-        yearly=ChangeLog(spark, f"{root}/yearly", ["site_id", "year"], YEARLY_SCHEMA),
-        zone_daily=ChangeLog(spark, f"{root}/zone_daily", ["zone_id", "day"], ZONE_DAILY_SCHEMA),
+        current=ChangeLog(spark, f"{root}/current", energy.KEY, READING_SCHEMA, partitions=["year", "month"]),
+        yearly=ChangeLog(spark, f"{root}/yearly_sums", ["site_id", "year"], YEARLY_SUMS_SCHEMA),
+        zone_daily=ChangeLog(spark, f"{root}/zone_daily_sums", ["zone_id", "day"], ZONE_SUMS_SCHEMA),
     )
 
 
+def _signed(rows: DataFrame, sign: int) -> DataFrame:
+    return rows.select("site_id", "day", F.lit(sign).cast("long").alias("sign"),
+                       *[nan_to_null(m).cast(EXACT).alias(m) for m in energy.MEASURES])
+
+
+def _delta_sums(measures: list[str]) -> list[Column]:
+    out = []
+    for m in measures:
+        out += [F.sum(F.col("sign") * F.col(m)).alias(f"sum_{m}"),
+                F.sum(F.when(F.col(m).isNotNull(), F.col("sign")).otherwise(F.lit(0))).alias(f"n_{m}")]
+    return out
+
+
+def _add(log: ChangeLog, deltas: DataFrame, keys: list[str], batch_id: int) -> DataFrame:
+    """Stored sums of the groups in ``deltas`` (as of earlier batches) plus the deltas."""
+    fields = [f for f in log.schema.fieldNames() if f not in keys]
+    before = latest_per_key(log.rows().where(F.col("batch") < batch_id), keys, ["batch"], columns=log.schema
+                            .fieldNames()).join(deltas.select(*keys), keys, "left_semi")
+    both = before.select(*keys, *fields).unionByName(deltas.select(*keys, *fields))
+
+    def combine(f: str) -> Column:
+        kind = log.schema[f].dataType
+        if isinstance(kind, StringType):
+            return F.max(f).alias(f)  # a label that depends on the key, such as a zone code
+        return F.sum(F.coalesce(F.col(f), F.lit(0).cast(kind))).cast(kind).alias(f)
+
+    summed = both.groupBy(*keys).agg(*[combine(f) for f in fields])
+    return summed.select(*log.schema.fieldNames())
+
+
 def _apply_batch(store: ReadingsTables, touched: DataFrame, batch_id: int,
                  sites: DataFrame | None, zones: DataFrame | None) -> None:
-    store.current.write(touched.withColumn("year", F.year("day")), batch_id)
-    changed = store.current.batch_rows(batch_id).select("site_id", "day", "year")
-    years = changed.select("year").distinct()
-    # Current rows of the touched years only (partition pruning on ``year``).
-    in_years = store.current.rows().join(years, "year", "left_semi")
-    current = energy.current_readings(in_years)
-
-    groups = changed.select("site_id", "year").distinct()
-    yearly = energy.yearly_means(current.withColumn("year", F.year("day")).join(
-        groups, ["site_id", "year"], "left_semi").drop("year"))
-    store.yearly.write(yearly, batch_id)
+    # The batch DataFrame is evaluated once, by this write; everything below
+    # reads the written partition back instead of re-running the stateful step.
+    store.current.write(touched.withColumns({"year": F.year("day"), "month": F.month("day")}), batch_id)
+    new = store.current.batch_rows(batch_id)
+    # The months touched by a batch form a short, calendar-bounded list; used
+    # as a static filter it prunes the change log to those partitions.
+    months = [(r.year, r.month) for r in new.select("year", "month").distinct().collect()]
+    if not months:
+        return
+    in_months = F.lit(False)
+    for year, month in months:
+        in_months = in_months | ((F.col("year") == year) & (F.col("month") == month))
+    earlier = store.current.rows().where(in_months & (F.col("batch") < batch_id))
+    previous = energy.current_readings(earlier.join(new.select(*energy.KEY), energy.KEY, "left_semi"))
+    deltas = _signed(new, 1).unionByName(_signed(previous, -1))
+
+    yearly = deltas.groupBy("site_id", F.year("day").alias("year")).agg(
+        F.sum("sign").alias("days"), *_delta_sums(energy.MEASURES))
+    store.yearly.write(_add(store.yearly, yearly, ["site_id", "year"], batch_id), batch_id)
 
     if sites is not None and zones is not None:
-        zoned = energy.site_zones(sites, zones)
-        touched_days = changed.join(zoned, "site_id").select("zone_id", "day").distinct()
-        rows = current.join(touched_days.select("day").distinct(), "day", "left_semi")
-        totals = energy.zone_daily_totals(rows, sites, zones).join(touched_days, ["zone_id", "day"], "left_semi")
-        store.zone_daily.write(totals, batch_id)
+        zoned = deltas.join(energy.site_zones(sites, zones), "site_id")
+        zone_daily = zoned.groupBy("zone_id", "zone_code", "day").agg(
+            F.sum("sign").alias("sites_reporting"), *_delta_sums(energy.THREE))
+        store.zone_daily.write(_add(store.zone_daily, zone_daily, ["zone_id", "day"], batch_id), batch_id)
 
 
 def start_readings_stream(readings: DataFrame, root: str, sites: DataFrame | None = None,
@@ -115,14 +176,13 @@ def start_readings_stream(readings: DataFrame, root: str, sites: DataFrame | Non
 
     ``root`` holds the checkpoint and the change logs. With ``available_now``
     the query processes everything available and stops; otherwise it keeps
-    running with the default trigger.
+    running with the default trigger. Zone-day totals are kept when ``sites``
+    and ``zones`` are given.
     """
-    spark = readings.sparkSession
-    store = readings_tables(spark, root)
-    order = [*energy.VERSION_ORDER, *[c for c in READING_SCHEMA.fieldNames() if c not in energy.VERSION_ORDER
-                                      and c not in energy.KEY]]
-    best = readings.groupBy(*energy.KEY).agg(F.max(F.struct(*order)).alias("_best"))
-    touched = best.select(*energy.KEY, *[F.col(f"_best.{c}").alias(c) for c in order])
+    store = readings_tables(readings.sparkSession, root)
+    rest = [c for c in READING_SCHEMA.fieldNames() if c not in energy.KEY]
+    ordering = F.struct(*[F.col(c) for c in energy.VERSION_ORDER])
+    touched = readings.groupBy(*energy.KEY).agg(*[F.max_by(c, ordering).alias(c) for c in rest])
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         _apply_batch(store, batch, batch_id, sites, zones)

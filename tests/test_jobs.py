@@ -100,16 +100,22 @@ def test_readings_stream_equals_batch_and_survives_restart(spark, scratch):
         [_reading(3, 10, d1, 120.0, 5.0, 1.0, 6.0, 3, t + dt.timedelta(days=3)),
          _reading(2, 10, d2, 90.0, nan, 2.0, None, 1, t)],
         [_reading(4, 10, d1, 110.0, 5.0, 1.0, 6.0, 2, t + dt.timedelta(days=2)),
-         _reading(5, 11, d2, 50.0, None, None, None, 1, t + dt.timedelta(days=400))],
+         _reading(5, 11, d2, 50.0, None, None, None, 1, t + dt.timedelta(days=400)),
+         _reading(6, 12, d1, 70.0, 3.0, None, None, 1, t)],
+        [_reading(7, 12, d1, 75.0, None, None, None, 2, t + dt.timedelta(days=1))],
     ]
     landing = os.path.join(scratch, "landing")
     root = os.path.join(scratch, "job")
     schema = READING_SCHEMA
     _landing(spark, landing, batches[:2], schema)
 
+    # Made-up site and zone records: site 11 has no zone and is left out of zone totals.
+    sites = spark.createDataFrame([(10, 1), (11, None), (12, 1)], "site_id long, zone_id long")
+    zones = spark.createDataFrame([(1, "Z1", "QA")], "zone_id long, zone_code string, country_code string")
+
     def run():
         stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(landing)
-        start_readings_stream(stream, root).awaitTermination()
+        start_readings_stream(stream, root, sites, zones).awaitTermination()
         return readings_tables(spark, root)
 
     store = run()
@@ -119,6 +125,8 @@ def test_readings_stream_equals_batch_and_survives_restart(spark, scratch):
     expected = energy.current_readings(everything)
     assert normalised(store.current_readings().collect()) == normalised(expected.collect())
     assert normalised(store.yearly_means().collect()) == normalised(energy.yearly_means(expected).collect())
+    assert normalised(store.zone_daily_totals().collect()) == normalised(
+        energy.zone_daily_totals(expected, sites, zones).collect())
     current = {(r.site_id, r.day): r for r in store.current_readings().collect()}
     assert current[(10, d1)].consumption == 120.0 and current[(10, d2)].wind is None
     again = run()
