@@ -13,6 +13,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from daybook.functions.calendar import SEASONS
+from daybook.operators.order import in_key_order, in_listed_order
 from daybook.plans import energy, ingest, models, reports, sales
 from daybook.session import job_dir
 from daybook.sources import landed_csv, tables
@@ -42,15 +44,15 @@ def energy_calendar_enrich(spark: SparkSession, base: str) -> DataFrame:
 
 
 def energy_yearly_means(spark: SparkSession, base: str) -> DataFrame:
-    return energy.yearly_means(energy_current(spark, base))
+    return in_key_order(energy.yearly_means(energy_current(spark, base)), ["site_id", "year"])
 
 
 def energy_month_profile(spark: SparkSession, base: str) -> DataFrame:
-    return energy.month_profile(energy_current(spark, base))
+    return in_key_order(energy.month_profile(energy_current(spark, base)), ["site_id", "month"])
 
 
 def energy_seasonal_means(spark: SparkSession, base: str) -> DataFrame:
-    return energy.seasonal_means(energy_current(spark, base))
+    return in_listed_order(energy.seasonal_means(energy_current(spark, base)), "season", SEASONS, ["site_id"])
 
 
 def energy_season_year(spark: SparkSession, base: str, year: int | None = None) -> DataFrame:
@@ -64,7 +66,7 @@ def energy_heatmap_cells(spark: SparkSession, base: str, lo: int | None = None,
 
 def energy_heatmap_wide(spark: SparkSession, base: str, lo: int | None = None,
                         hi: int | None = None) -> DataFrame:
-    return energy.heatmap_wide(energy_current(spark, base), lo, hi)
+    return in_key_order(energy.heatmap_wide(energy_current(spark, base), lo, hi), ["site_id", "year"])
 
 
 def energy_renewables_stack(spark: SparkSession, base: str, lo: int | None = None,
@@ -92,7 +94,7 @@ def energy_timeseries_long(spark: SparkSession, base: str, lo: int | None = None
 
 
 def energy_year_domain(spark: SparkSession, base: str) -> DataFrame:
-    return energy.year_domain(energy_current(spark, base))
+    return in_key_order(energy.year_domain(energy_current(spark, base)), ["year"])
 
 
 def energy_site_kpis(spark: SparkSession, base: str) -> DataFrame:

@@ -21,16 +21,20 @@ from daybook.operators.latest import latest_per_key
 
 class ChangeLog:
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], schema: StructType,
-                 partitions: Sequence[str] = ()):
+                 partitions: Sequence[str] = (), sort_by: Sequence[str] = ()):
         self.spark = spark
         self.path = path.rstrip("/")
         self.keys = list(keys)
         self.schema = schema
         self.partitions = list(partitions)
+        self.sort_by = list(sort_by)
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         out = rows.select(*self.schema.fieldNames(), *[p for p in self.partitions
                                                        if p not in self.schema.fieldNames()])
+        if self.sort_by:
+            # Clustered files let pushed filters skip row groups by min/max statistics.
+            out = out.sortWithinPartitions(*self.partitions, *self.sort_by)
         (out.withColumn("batch", F.lit(int(batch_id)).cast("bigint")).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy(*self.partitions, "batch")
          .parquet(self.path))

@@ -9,8 +9,8 @@ each micro-batch hands over only the keys it touched, with their new current
 rows. For those keys the batch:
 
 1. looks up their previous current rows in the ``current`` change log, which
-   is partitioned by year and month of the day, so only the months the batch
-   touched are read;
+   is partitioned by year and sorted by day within its files, so only the
+   touched years are listed and only row groups holding touched days are read;
 2. turns "new minus previous" into signed deltas of sums and counts, and adds
    them to the stored sums of the (site, year) and (zone, day) groups they
    belong to; sums are kept as exact decimals, so retracting a corrected value
@@ -105,7 +105,8 @@ class ReadingsTables:
 def readings_tables(spark: SparkSession, root: str) -> ReadingsTables:
     root = root.rstrip("/")
     return ReadingsTables(
-        current=ChangeLog(spark, f"{root}/current", energy.KEY, READING_SCHEMA, partitions=["year", "month"]),
+        current=ChangeLog(spark, f"{root}/current", energy.KEY, READING_SCHEMA, partitions=["year"],
+                          sort_by=["day"]),
         yearly=ChangeLog(spark, f"{root}/yearly_sums", ["site_id", "year"], YEARLY_SUMS_SCHEMA),
         zone_daily=ChangeLog(spark, f"{root}/zone_daily_sums", ["zone_id", "day"], ZONE_SUMS_SCHEMA),
     )
@@ -145,17 +146,17 @@ def _apply_batch(store: ReadingsTables, touched: DataFrame, batch_id: int,
                  sites: DataFrame | None, zones: DataFrame | None) -> None:
     # The batch DataFrame is evaluated once, by this write; everything below
     # reads the written partition back instead of re-running the stateful step.
-    store.current.write(touched.withColumns({"year": F.year("day"), "month": F.month("day")}), batch_id)
+    store.current.write(touched.withColumn("year", F.year("day")), batch_id)
     new = store.current.batch_rows(batch_id)
-    # The months touched by a batch form a short, calendar-bounded list; used
-    # as a static filter it prunes the change log to those partitions.
-    months = [(r.year, r.month) for r in new.select("year", "month").distinct().collect()]
-    if not months:
+    # The days touched by a batch form a calendar-bounded list. As static
+    # filters, the years prune partitions and the days are pushed to the
+    # Parquet reader, which skips row groups of the day-sorted files.
+    days = sorted(r.day for r in new.select("day").distinct().collect())
+    if not days:
         return
-    in_months = F.lit(False)
-    for year, month in months:
-        in_months = in_months | ((F.col("year") == year) & (F.col("month") == month))
-    earlier = store.current.rows().where(in_months & (F.col("batch") < batch_id))
+    years = sorted({d.year for d in days})
+    earlier = store.current.rows().where(F.col("year").isin(years) & F.col("day").isin(days)
+                                         & (F.col("batch") < batch_id))
     previous = energy.current_readings(earlier.join(new.select(*energy.KEY), energy.KEY, "left_semi"))
     deltas = _signed(new, 1).unionByName(_signed(previous, -1))
 
