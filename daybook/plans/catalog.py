@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from daybook.functions.calendar import SEASONS
 from daybook.operators.order import in_key_order, in_listed_order
-from daybook.plans import energy, ingest, models, reports, sales
+from daybook.plans import energy, ingest, models, reports, sales, upsert
 from daybook.session import job_dir
 from daybook.sources import landed_csv, tables
 
@@ -27,8 +27,13 @@ def energy_current(spark: SparkSession, base: str) -> DataFrame:
 
 
 def energy_readings_current(spark: SparkSession, base: str) -> DataFrame:
-    """Merge re-deliveries and corrections into one current reading per site and day."""
-    return energy_current(spark, base)
+    """Upsert all deliveries into the stored current-readings table and return it.
+
+    One current reading per site and day; rerunning over the same deliveries
+    leaves the table unchanged.
+    """
+    root = job_dir(spark, "current_readings", base)
+    return upsert.upsert_readings(spark, tables.energy_daily(spark, base), root)
 
 
 DEFAULT_AS_OF = dt.datetime(2012, 7, 1, tzinfo=dt.timezone.utc)

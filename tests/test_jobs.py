@@ -8,6 +8,7 @@ import os
 import pytest
 from conftest import tables_dir
 from helpers import normalised
+from pyspark.sql import functions as F
 
 from daybook.plans import energy, ingest, reports, sales
 from daybook.sources import tables
@@ -145,3 +146,23 @@ def test_sales_stream_counts_resent_lines_once(spark, scratch):
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(landing)
     start_sales_totals_stream(stream, root).awaitTermination()
     assert [(r.order_date, r.sales, r.lines) for r in daily_totals(spark, root).collect()] == [(day, 15.0, 3)]
+
+
+def test_batch_upsert_of_readings(spark, scratch):
+    from daybook.plans.upsert import upsert_readings
+
+    base = tables_dir("sf0.001")
+    daily = tables.energy_daily(spark, base)
+    expected = normalised(energy.current_readings(daily).collect())
+    cut = daily.agg(F.expr("percentile_approx(unix_micros(received_at), 0.5)")).first()[0]
+    early = daily.where(F.unix_micros("received_at") <= cut)
+    late = daily.where(F.unix_micros("received_at") > cut)
+    # Late deliveries first, then the early ones: older revisions must not win.
+    upsert_readings(spark, late, scratch)
+    # A run that stopped after writing data but before its manifest stays invisible.
+    energy.current_readings(early).withColumn("year", F.year("day")).write.partitionBy("year").parquet(
+        os.path.join(scratch, "data", "run=zzzz-stopped"))
+    table = upsert_readings(spark, early, scratch)
+    assert normalised(table.collect()) == expected
+    again = upsert_readings(spark, daily, scratch)
+    assert normalised(again.collect()) == expected
