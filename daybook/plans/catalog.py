@@ -23,16 +23,21 @@ from daybook.sources import landed_csv, tables
 
 
 def energy_current(spark: SparkSession, base: str) -> DataFrame:
+    """Current readings: one row per site and day, latest revision, NaN as null."""
     return energy.current_readings(tables.energy_daily(spark, base))
 
 
+# Part of the stored table's folder name: a change to the merge rules starts a fresh table.
+CURRENT_TABLE_VERSION = "v1"
+
+
 def energy_readings_current(spark: SparkSession, base: str) -> DataFrame:
     """Upsert all deliveries into the stored current-readings table and return it.
 
     One current reading per site and day; rerunning over the same deliveries
     leaves the table unchanged.
     """
-    root = job_dir(spark, "current_readings", base)
+    root = job_dir(spark, f"current_readings_{CURRENT_TABLE_VERSION}", base)
     return upsert.upsert_readings(spark, tables.energy_daily(spark, base), root)
 
 
@@ -45,112 +50,138 @@ def energy_readings_as_of(spark: SparkSession, base: str, as_of: dt.datetime = D
 
 
 def energy_calendar_enrich(spark: SparkSession, base: str) -> DataFrame:
+    """Current readings with calendar year, month, month name and season."""
     return energy.calendar_enrich(energy_current(spark, base))
 
 
 def energy_yearly_means(spark: SparkSession, base: str) -> DataFrame:
+    """Per site and year: mean daily consumption, wind, solar and supplied wind+solar."""
     return in_key_order(energy.yearly_means(energy_current(spark, base)), ["site_id", "year"])
 
 
 def energy_month_profile(spark: SparkSession, base: str) -> DataFrame:
+    """Per site and month of year: mean of days across all years."""
     return in_key_order(energy.month_profile(energy_current(spark, base)), ["site_id", "month"])
 
 
 def energy_seasonal_means(spark: SparkSession, base: str) -> DataFrame:
+    """Per site and meteorological season: mean consumption, wind and solar, Spring to Winter."""
     return in_listed_order(energy.seasonal_means(energy_current(spark, base)), "season", SEASONS, ["site_id"])
 
 
 def energy_season_year(spark: SparkSession, base: str, year: int | None = None) -> DataFrame:
+    """Per site, year and season (optionally one year): mean consumption, wind and solar."""
     return energy.season_year(energy_current(spark, base), year)
 
 
 def energy_heatmap_cells(spark: SparkSession, base: str, lo: int | None = None,
                          hi: int | None = None) -> DataFrame:
+    """Per site, year and month in a year range: unrounded mean consumption."""
     return energy.heatmap_cells(energy_current(spark, base), lo, hi)
 
 
 def energy_heatmap_wide(spark: SparkSession, base: str, lo: int | None = None,
                         hi: int | None = None) -> DataFrame:
+    """Year-by-month grid of mean consumption per site, columns jan..dec."""
     return in_key_order(energy.heatmap_wide(energy_current(spark, base), lo, hi), ["site_id", "year"])
 
 
 def energy_renewables_stack(spark: SparkSession, base: str, lo: int | None = None,
                             hi: int | None = None) -> DataFrame:
+    """Yearly wind and solar means stacked (solar at the bottom), years without wind left out."""
     return energy.renewables_stack(energy_current(spark, base), lo, hi)
 
 
 def energy_mix_shares(spark: SparkSession, base: str) -> DataFrame:
+    """Per site: wind, solar and the rest of consumption, with each slice's share."""
     return energy.mix_shares(energy_current(spark, base))
 
 
 def energy_wind_solar_split(spark: SparkSession, base: str, lo: int | None = None,
                             hi: int | None = None) -> DataFrame:
+    """Per site in a year range: mean wind and solar, their total and shares."""
     return energy.wind_solar_split(energy_current(spark, base), lo, hi)
 
 
 def energy_value_histogram(spark: SparkSession, base: str, lo: int | None = None, hi: int | None = None,
                            series: Sequence[str] | None = None) -> DataFrame:
+    """Per site and series: days per equal-width bin of daily values."""
     return energy.value_histogram(energy_current(spark, base), lo, hi, series)
 
 
 def energy_timeseries_long(spark: SparkSession, base: str, lo: int | None = None, hi: int | None = None,
                            series: Sequence[str] | None = None) -> DataFrame:
+    """Daily values of the chosen series per site, one row per site, day and series."""
     return energy.timeseries_long(energy_current(spark, base), lo, hi, series)
 
 
 def energy_year_domain(spark: SparkSession, base: str) -> DataFrame:
+    """Calendar years present, with reporting sites and readings per year."""
     return in_key_order(energy.year_domain(energy_current(spark, base)), ["year"])
 
 
 def energy_site_kpis(spark: SparkSession, base: str) -> DataFrame:
+    """Per site: mean and peak consumption, wind and solar, year span and day count."""
     return energy.site_kpis(energy_current(spark, base))
 
 
 def energy_kpi_labels(spark: SparkSession, base: str) -> DataFrame:
+    """Card labels of the per-site key figures."""
     return energy.kpi_labels(energy_site_kpis(spark, base))
 
 
 def energy_site_correlation(spark: SparkSession, base: str) -> DataFrame:
+    """Per site: Pearson correlation matrix of consumption, wind and solar."""
     return energy.site_correlation(energy_current(spark, base))
 
 
 def energy_consumption_quantiles_approx(spark: SparkSession, base: str) -> DataFrame:
+    """Per site: approximate median, 90th and 99th percentile of consumption."""
     return energy.consumption_quantiles(energy_current(spark, base))
 
 
 def energy_sigma_clip(spark: SparkSession, base: str, k: float = 3.0) -> DataFrame:
+    """Per site: mean and spread of consumption after iterative three-sigma clipping."""
     return energy.consumption_sigma_clip(energy_current(spark, base), k)
 
 
 def energy_coverage_gaps(spark: SparkSession, base: str) -> DataFrame:
+    """Per site: reporting window, days present and missing, longest missing run."""
     return energy.coverage_gaps(energy_current(spark, base))
 
 
 def energy_late_deliveries(spark: SparkSession, base: str, lag_days: int = 7) -> DataFrame:
+    """Per site and year: first deliveries that arrived late, and the worst delay."""
     return energy.late_deliveries(tables.energy_daily(spark, base), lag_days)
 
 
 def energy_revision_audit(spark: SparkSession, base: str) -> DataFrame:
+    """Site days whose reading was corrected: first and current consumption."""
     return energy.revision_audit(tables.energy_daily(spark, base))
 
 
 def energy_spike_days(spark: SparkSession, base: str, factor: float = 5.0) -> DataFrame:
+    """Readings far above the site's median daily consumption."""
     return energy.spike_days(energy_current(spark, base), factor)
 
 
 def energy_rolling_week(spark: SparkSession, base: str) -> DataFrame:
+    """Per reading: mean consumption over the seven calendar days ending that day."""
     return energy.rolling_week(energy_current(spark, base))
 
 
 def energy_gap_fill(spark: SparkSession, base: str) -> DataFrame:
+    """Every calendar day of each site's window, gaps filled by straight lines."""
     return energy.gap_fill(energy_current(spark, base))
 
 
 def renewables_growth_rate(spark: SparkSession, base: str) -> DataFrame:
+    """Per site and year: wind and solar means and their change from the year before."""
     return energy.growth_rate(energy_current(spark, base))
 
 
 def energy_site_consistency(spark: SparkSession, base: str) -> DataFrame:
+    """Current readings that contradict their site's record, one row per broken rule."""
     return energy.site_consistency(energy_current(spark, base), tables.sites(spark, base))
 
 
@@ -167,29 +198,35 @@ def energy_validation_review(spark: SparkSession, base: str) -> DataFrame:
 
 
 def national_daily_series(spark: SparkSession, base: str) -> DataFrame:
+    """One pooled daily series over all sites, with sites reporting."""
     return energy.national_daily_series(energy_current(spark, base))
 
 
 def national_yearly_means(spark: SparkSession, base: str) -> DataFrame:
+    """Yearly means of the pooled daily series."""
     return energy.national_yearly_means(national_daily_series(spark, base))
 
 
 def zone_daily_totals(spark: SparkSession, base: str) -> DataFrame:
+    """Per grid zone and day: sums of consumption, wind and solar and sites reporting."""
     return energy.zone_daily_totals(energy_current(spark, base), tables.sites(spark, base),
                                     tables.zones(spark, base))
 
 
 def zone_yearly_means(spark: SparkSession, base: str) -> DataFrame:
+    """Per zone and year: mean site-day consumption, wind and solar, and sites."""
     return energy.zone_yearly_means(energy_current(spark, base), tables.sites(spark, base),
                                     tables.zones(spark, base))
 
 
 def country_yearly_renewable_share(spark: SparkSession, base: str) -> DataFrame:
+    """Per country and year: share of consumption covered by wind and solar."""
     return energy.country_renewable_share(energy_current(spark, base), tables.sites(spark, base),
                                           tables.zones(spark, base))
 
 
 def site_renewable_top(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
+    """Per year: the sites with the highest renewable share."""
     return energy.site_renewable_top(energy_current(spark, base), k)
 
 
@@ -199,6 +236,7 @@ Selection = Sequence[str | None] | None
 
 
 def sales_clean(spark: SparkSession, base: str) -> DataFrame:
+    """Clean sales lines: one row per line_id, NaN money values as null."""
     return sales.clean_lines(tables.order_lines(spark, base))
 
 
@@ -215,6 +253,7 @@ def order_lines_clean(spark: SparkSession, base: str) -> DataFrame:
 
 def sales_filtered_lines(spark: SparkSession, base: str, regions: Selection = None,
                          categories: Selection = None) -> DataFrame:
+    """Clean sales lines in the chosen regions and categories."""
     lines = sales.filtered_lines(sales_clean(spark, base), regions, categories)
     return lines.select(*sales.SELECTED_COLUMNS)
 
@@ -224,93 +263,114 @@ def _selected(spark: SparkSession, base: str, regions: Selection, categories: Se
 
 
 def sales_filter_domains(spark: SparkSession, base: str) -> DataFrame:
+    """Distinct region and category values for the selection lists."""
     return sales.filter_domains(sales_clean(spark, base))
 
 
 def sales_kpis(spark: SparkSession, base: str, regions: Selection = None,
                categories: Selection = None) -> DataFrame:
+    """Total sales, total profit and line count for a selection."""
     return sales.kpis(_selected(spark, base, regions, categories))
 
 
 def sales_kpi_labels(spark: SparkSession, base: str, regions: Selection = None,
                      categories: Selection = None) -> DataFrame:
+    """Dollar and count labels for the headline sales figures."""
     return sales.kpi_labels(sales_kpis(spark, base, regions, categories))
 
 
 def sales_daily_trend(spark: SparkSession, base: str, regions: Selection = None,
                       categories: Selection = None) -> DataFrame:
+    """Total sales per order date for a selection."""
     return sales.daily_trend(_selected(spark, base, regions, categories))
 
 
 def sales_by_category(spark: SparkSession, base: str, regions: Selection = None,
                       categories: Selection = None) -> DataFrame:
+    """Total sales per category for a selection."""
     return sales.by_category(_selected(spark, base, regions, categories))
 
 
 def profit_by_segment(spark: SparkSession, base: str, regions: Selection = None,
                       categories: Selection = None) -> DataFrame:
+    """Net profit per segment for a selection, with shares of the positive total."""
     return sales.profit_by_segment(_selected(spark, base, regions, categories))
 
 
 def sales_correlation(spark: SparkSession, base: str, regions: Selection = None,
                       categories: Selection = None) -> DataFrame:
+    """Correlation matrix of sales, profit and quantity for a selection."""
     return sales.correlation(_selected(spark, base, regions, categories))
 
 
 def sales_monthly_by_region_pivot(spark: SparkSession, base: str, regions: Selection = None,
                                   categories: Selection = None) -> DataFrame:
+    """Year-by-month grid of total sales for a selection."""
     return sales.monthly_pivot(_selected(spark, base, regions, categories))
 
 
 def sales_monthly_region(spark: SparkSession, base: str) -> DataFrame:
+    """Sales, profit and lines per month and region."""
     return sales.monthly_region(sales_clean(spark, base))
 
 
 def sales_yearly_segment_category(spark: SparkSession, base: str) -> DataFrame:
+    """Yearly sales, profit and quantity per segment and category, with margin."""
     return sales.yearly_segment_category(sales_clean(spark, base))
 
 
 def sales_customer_totals(spark: SparkSession, base: str) -> DataFrame:
+    """Per customer: orders, lines, sales, profit, first and last order."""
     return sales.customer_totals(sales_clean(spark, base))
 
 
 def sales_top_products(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
+    """The products with the highest sales in each category."""
     return sales.top_products(sales_clean(spark, base), k)
 
 
 def sales_order_totals(spark: SparkSession, base: str) -> DataFrame:
+    """Per order: customer, date, lines, quantity, sales and profit."""
     return sales.order_totals(sales_clean(spark, base))
 
 
 def sales_loss_share(spark: SparkSession, base: str) -> DataFrame:
+    """Per segment and category: loss-making lines, their loss and share."""
     return sales.loss_share(sales_clean(spark, base))
 
 
 def sales_ship_delay(spark: SparkSession, base: str) -> DataFrame:
+    """Per ship mode and year: mean and largest days from order to shipment."""
     return sales.ship_delay(sales_clean(spark, base))
 
 
 def sales_returns_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Per year and category: returned lines, sales and units."""
     return sales.returns_summary(sales_clean(spark, base))
 
 
 def sales_late_loads(spark: SparkSession, base: str, lag_days: int = 30) -> DataFrame:
+    """Per order month: lines loaded long after the order, and their sales."""
     return sales.late_loads(sales_clean(spark, base), lag_days)
 
 
 def sales_region_spelling(spark: SparkSession, base: str) -> DataFrame:
+    """Region spellings that differ only by case, spaces or accents."""
     return sales.region_spelling(sales_clean(spark, base))
 
 
 def sales_running_total(spark: SparkSession, base: str) -> DataFrame:
+    """Per region: daily sales with a year-to-date running total."""
     return sales.running_total(sales_clean(spark, base))
 
 
 def sales_distinct_customers_approx(spark: SparkSession, base: str) -> DataFrame:
+    """Approximate distinct customers per region and year."""
     return sales.distinct_customers(sales_clean(spark, base))
 
 
 def sales_value_quantiles_approx(spark: SparkSession, base: str) -> DataFrame:
+    """Per category: approximate quartiles and 99th percentile of line sales."""
     return sales.value_quantiles(sales_clean(spark, base))
 
 
@@ -338,14 +398,17 @@ def sales_csv_ingest(spark: SparkSession, base: str) -> DataFrame:
 
 
 def energy_csv_yearly_means(spark: SparkSession, base: str) -> DataFrame:
+    """Per site and year: means over readings loaded from landed CSV files."""
     return ingest.csv_yearly_means(energy_csv_ingest(spark, base))
 
 
 def energy_csv_reconcile(spark: SparkSession, base: str) -> DataFrame:
+    """Loaded CSV consumption against current delivered readings, per site and day."""
     return ingest.csv_reconcile(energy_csv_ingest(spark, base), energy_current(spark, base))
 
 
 def ingested_sales_daily_trend(spark: SparkSession, base: str) -> DataFrame:
+    """Sales and line count per order date over loaded CSV sales lines."""
     return ingest.ingested_daily_trend(sales_csv_ingest(spark, base))
 
 
