@@ -36,7 +36,7 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str],
 def distinct_by_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Keep one row per key where rows sharing a key are exact copies.
 
-    ``dropDuplicates`` is a hash aggregate with a partial step, so copies are
-    removed before the shuffle.
+    ``dropDuplicates`` is a grouped aggregate with a partial step, so copies
+    are removed on the map side before the shuffle.
     """
     return df.dropDuplicates(list(keys))

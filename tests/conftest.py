@@ -32,6 +32,8 @@ def spark():
     session.sparkContext.setLogLevel("ERROR")
     if not (session.conf.get("spark.checkpoint.dir", None) or session.sparkContext.getCheckpointDir()):
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="daybook-tests-"))
+    # Jobs started by tests keep their tables apart from any other environment.
+    session.conf.set("spark.daybook.namespace", f"tests-{os.getpid()}")
     yield session
     session.stop()
 
