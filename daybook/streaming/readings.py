@@ -158,17 +158,21 @@ def _apply_batch(store: ReadingsTables, touched: DataFrame, batch_id: int,
     earlier = store.current.rows().where(F.col("year").isin(years) & F.col("day").isin(days)
                                          & (F.col("batch") < batch_id))
     previous = energy.current_readings(earlier.join(new.select(*energy.KEY), energy.KEY, "left_semi"))
-    deltas = _signed(new, 1).unionByName(_signed(previous, -1))
-
-    yearly = deltas.groupBy("site_id", F.year("day").alias("year")).agg(
-        F.sum("sign").alias("days"), *_delta_sums(energy.MEASURES))
-    store.yearly.write(_add(store.yearly, yearly, ["site_id", "year"], batch_id), batch_id)
-
-    if sites is not None and zones is not None:
-        zoned = deltas.join(energy.site_zones(sites, zones), "site_id")
-        zone_daily = zoned.groupBy("zone_id", "zone_code", "day").agg(
-            F.sum("sign").alias("sites_reporting"), *_delta_sums(energy.THREE))
-        store.zone_daily.write(_add(store.zone_daily, zone_daily, ["zone_id", "day"], batch_id), batch_id)
+    # The deltas feed two tables; keep them for this batch only (a lost block
+    # is recomputed from the written partitions).
+    deltas = _signed(new, 1).unionByName(_signed(previous, -1)).persist()
+    try:
+        yearly = deltas.groupBy("site_id", F.year("day").alias("year")).agg(
+            F.sum("sign").alias("days"), *_delta_sums(energy.MEASURES))
+        store.yearly.write(_add(store.yearly, yearly, ["site_id", "year"], batch_id), batch_id)
+
+        if sites is not None and zones is not None:
+            zoned = deltas.join(energy.site_zones(sites, zones), "site_id")
+            zone_daily = zoned.groupBy("zone_id", "zone_code", "day").agg(
+                F.sum("sign").alias("sites_reporting"), *_delta_sums(energy.THREE))
+            store.zone_daily.write(_add(store.zone_daily, zone_daily, ["zone_id", "day"], batch_id), batch_id)
+    finally:
+        deltas.unpersist()
 
 
 def start_readings_stream(readings: DataFrame, root: str, sites: DataFrame | None = None,
