@@ -5,6 +5,11 @@ would bind columns by position and silently swap reordered headers, and
 inferred types turn a whole column into strings at the first ``NA``. Columns
 are selected by header name instead, missing-value spellings and NaN become
 null, and dates are parsed with an explicit format.
+
+Spark takes the header of a multi-file read from its first file, so these
+readers suit one file, or many files written with the same header. Files
+whose headers differ from one another belong in the line-based load
+(``daybook.sources.landed_csv``), which binds each file to its own header.
 """
 
 from __future__ import annotations
