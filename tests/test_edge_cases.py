@@ -106,6 +106,7 @@ def test_mix_with_renewables_above_consumption(spark):
 
 
 def test_missing_and_reordered_csv_columns(spark, tmp_path):
+    # Made-up files for the test: reordered headers, a quoted thousands separator, NA and NaN.
     p = tmp_path / "e.csv"
     p.write_text('Solar,Date,Wind,Consumption\n1,2010-01-01,NA,"1,000"\n')
     with pytest.raises(Exception):
@@ -122,6 +123,7 @@ def test_missing_and_reordered_csv_columns(spark, tmp_path):
 
 
 def test_unparseable_date_fails_the_read(spark, tmp_path):
+    # Made-up file for the test: a day-first date and a quoted field with doubled quotes.
     p = tmp_path / "s.csv"
     p.write_text('Order Date,Region,Category,Segment,Sales,Profit,Quantity\n31/12/2016,"W, ""x""",C,S,1,1,1\n')
     with pytest.raises(Exception):

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from daybook.plans import energy, sales
 from daybook.sources.csv_files import read_energy_csv, read_sales_csv
 
+# Made-up daily readings for the test: a year without wind, a year without solar,
+# a skipped year, a leap day and all four seasons.
 ENERGY_CSV = """Date,Consumption,Wind,Solar,Wind+Solar
 2009-12-31,1000,,,
 2010-01-01,1200,100,,
@@ -21,6 +23,8 @@ ENERGY_CSV = """Date,Consumption,Wind,Solar,Wind+Solar
 2012-12-31,1300,260,20,280
 """
 
+# Made-up sales lines for the test: US dates, a missing region, a missing segment,
+# a missing profit and a loss-making segment.
 SALES_CSV = """Order Date,Region,Category,Segment,Sales,Profit,Quantity
 11/8/2016,South,Furniture,Consumer,200.5,40,2
 11/8/2016,South,Technology,Consumer,100,-10,1
