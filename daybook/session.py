@@ -9,12 +9,17 @@ from pyspark.sql import SparkSession
 # Settings a job session should carry. Adaptive execution re-plans joins and
 # partition counts from runtime sizes, splits skewed join partitions and turns
 # a sort-merge join into a broadcast join only when the measured side is small.
+# Stream state (current reading per site day, line ids seen) lives in RocksDB,
+# which keeps it on local disk instead of the executor heap; the provider of a
+# stream cannot change once its checkpoint exists, so it is chosen up front.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
