@@ -359,6 +359,11 @@ def sales_region_spelling(spark: SparkSession, base: str) -> DataFrame:
     return sales.region_spelling(sales_clean(spark, base))
 
 
+def sales_region_folded_totals(spark: SparkSession, base: str) -> DataFrame:
+    """Sales, profit and lines per region with spelling variants folded together."""
+    return sales.region_folded_totals(sales_clean(spark, base))
+
+
 def sales_running_total(spark: SparkSession, base: str) -> DataFrame:
     """Per region: daily sales with a year-to-date running total."""
     return sales.running_total(sales_clean(spark, base))

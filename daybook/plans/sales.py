@@ -203,6 +203,22 @@ def region_spelling(clean: DataFrame) -> DataFrame:
     return variants.where(F.col("_spellings") > 1).select("folded", "region", "lines")
 
 
+def region_folded_totals(clean: DataFrame) -> DataFrame:
+    """Sales, profit and line count per region after folding spelling variants together.
+
+    Totals are taken per raw spelling first (a short list), then folded and
+    summed, so the UDF only sees distinct spellings. ``spellings`` counts the
+    raw spellings merged into each folded region.
+    """
+    per_value = (clean.where(F.col("region").isNotNull())
+                 .groupBy("region").agg(F.sum("sales").alias("_s"), F.sum("profit").alias("_p"),
+                                        F.count("*").alias("_n")))
+    folded = per_value.withColumn("folded", fold_text("region"))
+    return folded.groupBy("folded").agg(
+        sum_or_zero("_s").alias("sales"), sum_or_zero("_p").alias("profit"),
+        F.sum("_n").cast("bigint").alias("lines"), F.count("*").alias("spellings"))
+
+
 def monthly_pivot(lines: DataFrame) -> DataFrame:
     """Year-by-month grid of total sales (``jan``..``dec``); a month without lines is null."""
     rows = lines.where(F.col("order_date").isNotNull())

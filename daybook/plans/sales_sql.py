@@ -162,6 +162,15 @@ REGION_SPELLING = _CLEAN + """
 SELECT folded, region, lines FROM (SELECT *, count(*) OVER (PARTITION BY folded) AS n FROM v) WHERE n > 1
 """
 
+REGION_FOLDED_TOTALS = _CLEAN + """
+, v AS (SELECT region, sum(sales) AS s, sum(profit) AS p, count(*) AS n,
+               strip_accents(lower(trim(region))) AS folded
+        FROM clean WHERE region IS NOT NULL GROUP BY region)
+SELECT folded, coalesce(sum(s), 0.0) AS sales, coalesce(sum(p), 0.0) AS profit,
+       CAST(sum(n) AS BIGINT) AS lines, count(*) AS spellings
+FROM v GROUP BY folded
+"""
+
 RUNNING_TOTAL = _CLEAN + """
 , d AS (SELECT region, order_date, coalesce(sum(sales), 0.0) AS sales
         FROM clean WHERE order_date IS NOT NULL AND region IS NOT NULL GROUP BY 1, 2)
@@ -198,5 +207,6 @@ QUERIES = {
     "sales_returns_summary": RETURNS_SUMMARY,
     "sales_late_loads": LATE_LOADS,
     "sales_region_spelling": REGION_SPELLING,
+    "sales_region_folded_totals": REGION_FOLDED_TOTALS,
     "sales_running_total": RUNNING_TOTAL,
 }
