@@ -5,6 +5,12 @@ Each micro-batch writes the rows it changed under its own ``batch=`` partition
 partitions the batch produces, so when Structured Streaming replays a batch
 after a failure, the same rows are written again rather than added twice.
 The table's current state is the newest row per key, taken at read time.
+
+Every ``snapshot_every`` batches the current state is also written whole to
+``<path>_snapshots/batch=<id>``. Reads start from the newest snapshot and add
+only the batches after it, so the cost of a read stays bounded however long
+the stream runs. A snapshot is built without reading itself, so a replayed
+batch rewrites it with the same rows.
 """
 
 from __future__ import annotations
@@ -12,7 +18,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructType
 
@@ -21,39 +27,87 @@ from daybook.operators.latest import latest_per_key
 
 class ChangeLog:
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], schema: StructType,
-                 partitions: Sequence[str] = (), sort_by: Sequence[str] = ()):
+                 partitions: Sequence[str] = (), sort_by: Sequence[str] = (),
+                 derived: dict[str, Column] | None = None, snapshot_every: int | None = None):
+        """``derived`` gives partition columns that are computed from table columns."""
         self.spark = spark
         self.path = path.rstrip("/")
         self.keys = list(keys)
         self.schema = schema
         self.partitions = list(partitions)
         self.sort_by = list(sort_by)
+        self.derived = dict(derived or {})
+        self.snapshot_every = snapshot_every
 
-    def write(self, rows: DataFrame, batch_id: int) -> None:
+    @property
+    def snapshot_path(self) -> str:
+        return f"{self.path}_snapshots"
+
+    def _prepare(self, rows: DataFrame) -> DataFrame:
+        missing = {p: self.derived[p] for p in self.partitions
+                   if p not in rows.columns and p in self.derived}
+        rows = rows.withColumns(missing) if missing else rows
         out = rows.select(*self.schema.fieldNames(), *[p for p in self.partitions
                                                        if p not in self.schema.fieldNames()])
         if self.sort_by:
             # Clustered files let pushed filters skip row groups by min/max statistics.
             out = out.sortWithinPartitions(*self.partitions, *self.sort_by)
-        (out.withColumn("batch", F.lit(int(batch_id)).cast("bigint")).write.mode("overwrite")
+        return out
+
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        """Log the rows ``batch_id`` changed, and take a snapshot when one is due."""
+        (self._prepare(rows).withColumn("batch", F.lit(int(batch_id)).cast("bigint")).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy(*self.partitions, "batch")
          .parquet(self.path))
+        if self.snapshot_every and (batch_id + 1) % self.snapshot_every == 0:
+            state = self.current(before=batch_id + 1, snapshots_before=batch_id)
+            writer = self._prepare(state).write.mode("overwrite")
+            if self.partitions:
+                writer = writer.partitionBy(*self.partitions)
+            writer.parquet(f"{self.snapshot_path}/batch={int(batch_id)}")
+
+    def _empty(self) -> DataFrame:
+        empty = StructType(list(self.schema.fields))
+        for p in self.partitions + ["batch"]:
+            if p not in empty.fieldNames():
+                empty = empty.add(p, LongType() if p == "batch" else IntegerType())
+        return self.spark.createDataFrame([], empty)
 
-    def rows(self) -> DataFrame:
-        """Every logged row with its ``batch`` (and data partitions); empty before the first batch."""
+    def _read(self, path: str) -> DataFrame | None:
         try:
-            return self.spark.read.parquet(self.path)
+            return self.spark.read.parquet(path)
         except AnalysisException:
-            empty = StructType(list(self.schema.fields))
-            for p in self.partitions + ["batch"]:
-                if p not in empty.fieldNames():
-                    empty = empty.add(p, LongType() if p == "batch" else IntegerType())
-            return self.spark.createDataFrame([], empty)
+            return None
+
+    def rows(self, before: int | None = None, snapshots_before: int | None = None) -> DataFrame:
+        """Rows of batches before ``before`` (all when None), starting from the newest usable snapshot.
+
+        Empty before the first batch.
+        """
+        log = self._read(self.path)
+        if log is None:
+            return self._empty()
+        if before is not None:
+            log = log.where(F.col("batch") < before)
+        snapshots = self._read(self.snapshot_path)
+        if snapshots is None:
+            return log
+        limit = snapshots_before if snapshots_before is not None else before
+        # One snapshot id per ``snapshot_every`` batches: a short list.
+        ids = [r.batch for r in snapshots.select("batch").distinct().collect()
+               if limit is None or r.batch < limit]
+        if not ids:
+            return log
+        start = max(ids)
+        base = snapshots.where(F.col("batch") == start).select(*log.columns)
+        return base.unionByName(log.where(F.col("batch") > start))
 
     def batch_rows(self, batch_id: int) -> DataFrame:
-        return self.rows().where(F.col("batch") == int(batch_id))
+        log = self._read(self.path)
+        return self._empty() if log is None else log.where(F.col("batch") == int(batch_id))
 
-    def current(self) -> DataFrame:
+    def current(self, before: int | None = None, snapshots_before: int | None = None) -> DataFrame:
         """Newest row per key (by batch), in the table's own columns."""
-        latest = latest_per_key(self.rows(), self.keys, ["batch"], columns=self.schema.fieldNames())
+        latest = latest_per_key(self.rows(before, snapshots_before), self.keys, ["batch"],
+                                columns=self.schema.fieldNames())
         return latest.select(*self.schema.fieldNames())

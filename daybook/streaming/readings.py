@@ -43,7 +43,6 @@ from pyspark.sql.types import (
 )
 
 from daybook.functions.numeric import nan_to_null, round_scaled
-from daybook.operators.latest import latest_per_key
 from daybook.plans import energy
 from daybook.streaming.changelog import ChangeLog
 
@@ -102,13 +101,18 @@ class ReadingsTables:
             F.when(F.col(f"n_{m}") > 0, F.col(f"sum_{m}").cast("double")).alias(m) for m in energy.THREE])
 
 
-def readings_tables(spark: SparkSession, root: str) -> ReadingsTables:
+SNAPSHOT_EVERY = 20
+
+
+def readings_tables(spark: SparkSession, root: str, snapshot_every: int = SNAPSHOT_EVERY) -> ReadingsTables:
     root = root.rstrip("/")
     return ReadingsTables(
         current=ChangeLog(spark, f"{root}/current", energy.KEY, READING_SCHEMA, partitions=["year"],
-                          sort_by=["day"]),
-        yearly=ChangeLog(spark, f"{root}/yearly_sums", ["site_id", "year"], YEARLY_SUMS_SCHEMA),
-        zone_daily=ChangeLog(spark, f"{root}/zone_daily_sums", ["zone_id", "day"], ZONE_SUMS_SCHEMA),
+                          sort_by=["day"], derived={"year": F.year("day")}, snapshot_every=snapshot_every),
+        yearly=ChangeLog(spark, f"{root}/yearly_sums", ["site_id", "year"], YEARLY_SUMS_SCHEMA,
+                         snapshot_every=snapshot_every),
+        zone_daily=ChangeLog(spark, f"{root}/zone_daily_sums", ["zone_id", "day"], ZONE_SUMS_SCHEMA,
+                             snapshot_every=snapshot_every),
     )
 
 
@@ -128,8 +132,7 @@ def _delta_sums(measures: list[str]) -> list[Column]:
 def _add(log: ChangeLog, deltas: DataFrame, keys: list[str], batch_id: int) -> DataFrame:
     """Stored sums of the groups in ``deltas`` (as of earlier batches) plus the deltas."""
     fields = [f for f in log.schema.fieldNames() if f not in keys]
-    before = latest_per_key(log.rows().where(F.col("batch") < batch_id), keys, ["batch"], columns=log.schema
-                            .fieldNames()).join(deltas.select(*keys), keys, "left_semi")
+    before = log.current(before=batch_id).join(deltas.select(*keys), keys, "left_semi")
     both = before.select(*keys, *fields).unionByName(deltas.select(*keys, *fields))
 
     def combine(f: str) -> Column:
@@ -155,8 +158,7 @@ def _apply_batch(store: ReadingsTables, touched: DataFrame, batch_id: int,
     if not days:
         return
     years = sorted({d.year for d in days})
-    earlier = store.current.rows().where(F.col("year").isin(years) & F.col("day").isin(days)
-                                         & (F.col("batch") < batch_id))
+    earlier = store.current.rows(before=batch_id).where(F.col("year").isin(years) & F.col("day").isin(days))
     previous = energy.current_readings(earlier.join(new.select(*energy.KEY), energy.KEY, "left_semi"))
     # The deltas feed two tables; keep them for this batch only (a lost block
     # is recomputed from the written partitions).
@@ -176,7 +178,8 @@ def _apply_batch(store: ReadingsTables, touched: DataFrame, batch_id: int,
 
 
 def start_readings_stream(readings: DataFrame, root: str, sites: DataFrame | None = None,
-                          zones: DataFrame | None = None, available_now: bool = True) -> StreamingQuery:
+                          zones: DataFrame | None = None, available_now: bool = True,
+                          snapshot_every: int = SNAPSHOT_EVERY) -> StreamingQuery:
     """Start the upsert stream over a streaming DataFrame of ``energy_daily`` rows.
 
     ``root`` holds the checkpoint and the change logs. With ``available_now``
@@ -184,7 +187,7 @@ def start_readings_stream(readings: DataFrame, root: str, sites: DataFrame | Non
     running with the default trigger. Zone-day totals are kept when ``sites``
     and ``zones`` are given.
     """
-    store = readings_tables(readings.sparkSession, root)
+    store = readings_tables(readings.sparkSession, root, snapshot_every)
     rest = [c for c in READING_SCHEMA.fieldNames() if c not in energy.KEY]
     ordering = F.struct(*[F.col(c) for c in energy.VERSION_ORDER])
     touched = readings.groupBy(*energy.KEY).agg(*[F.max_by(c, ordering).alias(c) for c in rest])

@@ -23,8 +23,9 @@ DAILY_TOTALS_SCHEMA = StructType([
 ])
 
 
-def daily_totals_log(spark: SparkSession, root: str) -> ChangeLog:
-    return ChangeLog(spark, f"{root.rstrip('/')}/daily_totals", ["order_date"], DAILY_TOTALS_SCHEMA)
+def daily_totals_log(spark: SparkSession, root: str, snapshot_every: int = 20) -> ChangeLog:
+    return ChangeLog(spark, f"{root.rstrip('/')}/daily_totals", ["order_date"], DAILY_TOTALS_SCHEMA,
+                     snapshot_every=snapshot_every)
 
 
 def daily_totals(spark: SparkSession, root: str) -> DataFrame:

@@ -116,8 +116,9 @@ def test_readings_stream_equals_batch_and_survives_restart(spark, scratch):
 
     def run():
         stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(landing)
-        start_readings_stream(stream, root, sites, zones).awaitTermination()
-        return readings_tables(spark, root)
+        # Snapshots every two batches, so reads start from a snapshot part of the time.
+        start_readings_stream(stream, root, sites, zones, snapshot_every=2).awaitTermination()
+        return readings_tables(spark, root, snapshot_every=2)
 
     store = run()
     _landing(spark, landing, batches[2:], schema)
