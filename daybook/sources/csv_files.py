@@ -82,11 +82,13 @@ def read_energy_csv(spark: SparkSession, path: str, date_format: str = "yyyy-MM-
     cols = [parse_date(_text(raw, "Date"), date_format, "Date", strict).alias("day")]
     for header, name in list(ENERGY_COLUMNS.items())[1:]:
         cols.append(_number(_text(raw, header), DECIMAL_PATTERN, "double", header, strict).alias(name))
-    if "Wind+Solar" in raw.columns:
-        cols.append(_number(_text(raw, "Wind+Solar"), DECIMAL_PATTERN, "double", "Wind+Solar", strict)
-                    .alias("wind_solar"))
-        return raw.select(*cols)
-    return raw.select(*cols).withColumn("wind_solar", F.col("wind") + F.col("solar"))
+    for header, name in ENERGY_OPTIONAL.items():
+        if header in raw.columns:
+            cols.append(_number(_text(raw, header), DECIMAL_PATTERN, "double", header, strict).alias(name))
+    out = raw.select(*cols)
+    if "wind_solar" not in out.columns:
+        out = out.withColumn("wind_solar", F.col("wind") + F.col("solar"))
+    return out
 
 
 def read_sales_csv(spark: SparkSession, path: str, date_format: str = "M/d/yyyy",
