@@ -28,7 +28,7 @@ def energy_current(spark: SparkSession, base: str) -> DataFrame:
 
 
 # Part of the stored table's folder name: a change to the merge rules starts a fresh table.
-CURRENT_TABLE_VERSION = "v1"
+CURRENT_TABLE_VERSION = "v2"
 
 
 def energy_readings_current(spark: SparkSession, base: str) -> DataFrame:

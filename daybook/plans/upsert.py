@@ -69,11 +69,31 @@ def upsert_readings(spark: SparkSession, deliveries: DataFrame, root: str) -> Da
         existing = current_table(spark, root, years)
         rows = incoming if existing is None else incoming.unionByName(existing)
         merged = latest_per_key(rows, energy.KEY, energy.VERSION_ORDER, columns=energy.READING_COLUMNS)
-        run_id = new_run_id()
-        (merged.withColumn("year", F.year("day")).write.mode("overwrite")
-         .partitionBy("year").parquet(f"{root}/data/run={run_id}"))
-        stamp = dt.datetime.now(dt.timezone.utc)
-        spark.createDataFrame([(y, run_id, stamp) for y in years], MANIFEST_SCHEMA) \
-            .write.mode("append").parquet(f"{root}/manifest")
+        merged = merged.withColumn("year", F.year("day")).persist()
+        try:
+            changed = _changed_years(merged, existing)
+            if changed:
+                run_id = new_run_id()
+                (merged.where(F.col("year").isin(changed)).write.mode("overwrite")
+                 .partitionBy("year").parquet(f"{root}/data/run={run_id}"))
+                stamp = dt.datetime.now(dt.timezone.utc)
+                spark.createDataFrame([(y, run_id, stamp) for y in changed], MANIFEST_SCHEMA) \
+                    .write.mode("append").parquet(f"{root}/manifest")
+        finally:
+            merged.unpersist()
     table = current_table(spark, root)
     return table if table is not None else incoming.where(F.lit(False))
+
+
+def _fingerprints(rows: DataFrame) -> dict[int, tuple]:
+    """Per year: row count and an order-independent sum of row hashes (one row per year)."""
+    digest = F.xxhash64(*[F.col(c) for c in energy.READING_COLUMNS]).cast("decimal(38,0)")
+    out = rows.groupBy(F.year("day").alias("_y")).agg(F.count("*").alias("n"), F.sum(digest).alias("h"))
+    return {r._y: (r.n, r.h) for r in out.collect()}
+
+
+def _changed_years(merged: DataFrame, existing: DataFrame | None) -> list[int]:
+    """Years whose merged rows differ from the committed copy, so unchanged years are not rewritten."""
+    new = _fingerprints(merged)
+    old = _fingerprints(existing) if existing is not None else {}
+    return sorted(y for y, fp in new.items() if old.get(y) != fp)

@@ -165,5 +165,8 @@ def test_batch_upsert_of_readings(spark, scratch):
         os.path.join(scratch, "data", "run=zzzz-stopped"))
     table = upsert_readings(spark, early, scratch)
     assert normalised(table.collect()) == expected
+    logged = spark.read.parquet(os.path.join(scratch, "manifest")).count()
     again = upsert_readings(spark, daily, scratch)
     assert normalised(again.collect()) == expected
+    # Nothing changed, so no year was rewritten.
+    assert spark.read.parquet(os.path.join(scratch, "manifest")).count() == logged
