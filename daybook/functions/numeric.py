@@ -9,6 +9,12 @@ Two rounding rules are in use by the reports:
 
 Spark's own ``round`` (half up) and ``bround`` (half even on the shortest
 decimal form) agree with neither, so they are not used for report figures.
+
+Rounded *means* use ``mean_rounded``: the values are summed exactly as
+decimals and sum / count is rounded half to even in integer arithmetic. A
+double sum depends on the order in which partitions are added, which can
+tip a mean that lies exactly halfway (398.025) either way; the exact form
+gives the same figure on every run and on every engine.
 """
 
 from __future__ import annotations
@@ -56,3 +62,44 @@ def sum_or_zero(c: Column | str) -> Column:
 def sum_or_zero_long(c: Column | str) -> Column:
     """Sum of the non-null integer values, 0 when there are none."""
     return F.coalesce(F.sum(col_of(c)), F.lit(0).cast("bigint"))
+
+
+# Measures are taken at this many decimal places when averaged exactly.
+EXACT_SCALE = 10
+
+
+def mean_rounded(c: Column | str, digits: int = 2) -> Column:
+    """Aggregate: mean of the non-null values, rounded half to even at ``digits`` places, exactly.
+
+    The values are summed as decimals (each double taken at its shortest
+    decimal form), and the rounding of sum / count is done in integer
+    arithmetic, so a mean that falls exactly halfway, such as 398.025, always
+    rounds to even (398.02) whatever order the values were added in. Away
+    from such ties the result equals ``rint(avg * 10^digits) / 10^digits``.
+    Null when there are no values.
+    """
+    x = col_of(c)
+    total = F.sum(scaled_whole(x))
+    count = F.count(x).cast("decimal(38,0)")
+    return rounded_ratio(total, count * F.lit(10 ** (EXACT_SCALE - digits)), digits)
+
+
+def scaled_whole(c: Column | str) -> Column:
+    """The value as a whole-number decimal of 10^-EXACT_SCALE units (exact to add up)."""
+    return (col_of(c).cast(f"decimal(38,{EXACT_SCALE})") * F.lit(10**EXACT_SCALE)).cast("decimal(38,0)")
+
+
+def rounded_ratio(numerator: Column, denominator: Column, digits: int) -> Column:
+    """``numerator / denominator / 10^digits`` rounded half to even, for whole-number decimals.
+
+    Null when the denominator is 0 or null.
+    """
+    d = denominator
+    guess = F.floor(F.try_divide(numerator, d)).cast("decimal(38,0)")
+    rest = numerator - guess * d
+    # The decimal division above is rounded, so its floor can be one off; fix it.
+    q = F.when(rest < 0, guess - 1).when(rest >= d, guess + 1).otherwise(guess)
+    r = numerator - q * d
+    up = (r * 2 > d) | ((r * 2 == d) & (F.pmod(q, F.lit(2)) == 1))
+    rounded = F.when(up, q + 1).otherwise(q)
+    return F.when(d > 0, rounded.cast("double") / F.lit(float(10**digits)))

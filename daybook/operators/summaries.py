@@ -8,13 +8,13 @@ partial row per task rather than all of its rows.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.functions.calendar import MONTH_COLUMNS, month_name, season, season_rank
-from daybook.functions.numeric import round_scaled
+from daybook.functions.numeric import mean_rounded
 
 
 def with_calendar(df: DataFrame, day: str = "day") -> DataFrame:
@@ -29,12 +29,13 @@ def with_calendar(df: DataFrame, day: str = "day") -> DataFrame:
 
 
 def grouped_means(df: DataFrame, by: Sequence[str], measures: Sequence[str],
-                  rounding: Callable[[Column], Column] | None = round_scaled) -> DataFrame:
-    """Mean of each measure per group, optionally rounded (default ``rint`` to 2 places)."""
-    aggs = []
-    for m in measures:
-        mean = F.avg(m)
-        aggs.append((rounding(mean) if rounding else mean).alias(m))
+                  rounded: bool = True) -> DataFrame:
+    """Mean of each measure per group; by default rounded half to even at 2 places, exactly.
+
+    Rounded means are computed from decimal sums (see ``mean_rounded``), so a
+    mean that falls exactly halfway rounds the same way on every run.
+    """
+    aggs = [(mean_rounded(m) if rounded else F.avg(m)).alias(m) for m in measures]
     return df.groupBy(*by).agg(*aggs)
 
 

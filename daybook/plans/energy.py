@@ -16,7 +16,14 @@ from pyspark.sql import functions as F
 
 from daybook.functions.calendar import season_rank, utc_date
 from daybook.functions.labels import count_label, thousands, year_span
-from daybook.functions.numeric import nan_to_null, round_exact, round_scaled
+from daybook.functions.numeric import (
+    EXACT_SCALE,
+    mean_rounded,
+    nan_to_null,
+    round_exact,
+    rounded_ratio,
+    scaled_whole,
+)
 from daybook.operators.composition import energy_mix, stack_series, two_way_split
 from daybook.operators.filters import (
     DEFAULT_SERIES,
@@ -70,7 +77,7 @@ def calendar_enrich(current: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- calendar roll-ups
 
 def yearly_means(current: DataFrame) -> DataFrame:
-    """Per site and calendar year, mean of each measure's non-null values, ``rint`` to 2 places.
+    """Per site and calendar year, mean of each measure's non-null values, rounded half to even at 2 places.
 
     ``wind_solar`` averages the supplied column, not wind + solar.
     """
@@ -79,7 +86,7 @@ def yearly_means(current: DataFrame) -> DataFrame:
 
 
 def month_profile(current: DataFrame) -> DataFrame:
-    """Per site and month of year (all years pooled): mean of days, ``rint`` to 2 places."""
+    """Per site and month of year (all years pooled): mean of days, rounded half to even at 2 places."""
     rows = with_calendar(current)
     means = grouped_means(rows, ["site_id", "month", "month_name"], MEASURES)
     return means.select("site_id", "month", "month_name", *MEASURES)
@@ -103,7 +110,7 @@ def season_year(current: DataFrame, year: int | None = None) -> DataFrame:
 def heatmap_cells(current: DataFrame, lo: int | None = None, hi: int | None = None) -> DataFrame:
     """Per site, year and month in ``lo..hi``: the unrounded mean consumption."""
     rows = in_year_range(current, lo, hi).withColumns({"year": F.year("day"), "month": F.month("day")})
-    return grouped_means(rows, ["site_id", "year", "month"], ["consumption"], rounding=None)
+    return grouped_means(rows, ["site_id", "year", "month"], ["consumption"], rounded=False)
 
 
 def heatmap_wide(current: DataFrame, lo: int | None = None, hi: int | None = None) -> DataFrame:
@@ -258,7 +265,7 @@ def gap_fill(current: DataFrame) -> DataFrame:
 def growth_rate(current: DataFrame) -> DataFrame:
     """Per site and year: unrounded mean wind and solar and their change from the previous calendar year."""
     rows = current.withColumn("year", F.year("day"))
-    means = grouped_means(rows, ["site_id", "year"], ["wind", "solar"], rounding=None)
+    means = grouped_means(rows, ["site_id", "year"], ["wind", "solar"], rounded=False)
     out = change_from_previous(means, ["site_id"], "year", ["wind", "solar"])
     return out.select("site_id", "year", "wind", "solar", "wind_growth", "solar_growth")
 
@@ -343,11 +350,9 @@ def national_daily_series(current: DataFrame) -> DataFrame:
 
 
 def national_yearly_means(series: DataFrame) -> DataFrame:
-    """Yearly mean of the pooled daily series, ``rint`` to 2 places, with the day count."""
+    """Yearly mean of the pooled daily series, rounded half to even at 2 places, with the day count."""
     rows = series.withColumn("year", F.year("day"))
-    means = rows.groupBy("year").agg(F.count("*").alias("days"),
-                                     *[round_scaled(F.avg(m)).alias(m) for m in MEASURES])
-    return means
+    return rows.groupBy("year").agg(F.count("*").alias("days"), *[mean_rounded(m).alias(m) for m in MEASURES])
 
 
 def site_zones(sites: DataFrame, zones: DataFrame) -> DataFrame:
@@ -374,12 +379,12 @@ def zone_yearly_means(current: DataFrame, sites: DataFrame, zones: DataFrame) ->
     """
     rows = current.withColumn("year", F.year("day"))
     per_site = rows.groupBy("site_id", "year").agg(
-        *[F.sum(m).alias(f"_s_{m}") for m in THREE], *[F.count(m).alias(f"_n_{m}") for m in THREE])
+        *[F.sum(scaled_whole(m)).alias(f"_s_{m}") for m in THREE], *[F.count(m).alias(f"_n_{m}") for m in THREE])
     joined = per_site.join(site_zones(sites, zones), "site_id")
-    out = joined.groupBy("zone_id", "year").agg(
+    return joined.groupBy("zone_id", "year").agg(
         F.count("*").alias("sites"),
-        *[round_scaled(F.try_divide(F.sum(f"_s_{m}"), F.sum(f"_n_{m}"))).alias(m) for m in THREE])
-    return out
+        *[rounded_ratio(F.sum(f"_s_{m}"), F.sum(f"_n_{m}").cast("decimal(38,0)") * F.lit(10 ** (EXACT_SCALE - 2)),
+                        2).alias(m) for m in THREE])
 
 
 def country_renewable_share(current: DataFrame, sites: DataFrame, zones: DataFrame) -> DataFrame:

@@ -3,8 +3,9 @@
 Each constant states what a report returns as a plain SQL query over the
 stored tables registered as views under their own names. Tests run them in
 DuckDB and compare with the Spark plans. Rounding rules are spelled out the
-same way: ``round_even(x * 100, 0) / 100`` for ``rint`` rounding and
-``printf('%.Nf', x)::DOUBLE`` for rounding the exact binary value.
+same way: rounded means are exact (decimal sums, half-to-even integer
+rounding of sum / count) and ``printf('%.Nf', x)::DOUBLE`` rounds the exact
+binary value.
 """
 
 from __future__ import annotations
@@ -28,8 +29,15 @@ FROM (
 _CUR = f"WITH cur AS ({CURRENT_READINGS})\n"
 
 
-def _rint2(x: str) -> str:
-    return f"round_even(({x}) * 100, 0) / 100"
+def _mean2(x: str) -> str:
+    """Mean of ``x`` rounded half to even at 2 places, exactly (decimal sum, integer rounding)."""
+    total = f"sum(CAST(CAST({x} AS DECIMAL(38,10)) * 10000000000 AS HUGEINT))"
+    d = f"(count({x}) * CAST(100000000 AS HUGEINT))"
+    q0 = f"({total} // {d})"
+    q = f"({q0} - CASE WHEN {total} - {q0} * {d} < 0 THEN 1 ELSE 0 END)"
+    r = f"({total} - {q} * {d})"
+    up = f"(2 * {r} > {d} OR (2 * {r} = {d} AND (({q} % 2) + 2) % 2 = 1))"
+    return f"CASE WHEN count({x}) > 0 THEN CAST({q} + CASE WHEN {up} THEN 1 ELSE 0 END AS DOUBLE) / 100 END"
 
 
 def _exact(x: str, n: int) -> str:
@@ -57,15 +65,15 @@ FROM cur
 
 YEARLY_MEANS = _CUR + f"""
 SELECT site_id, CAST(year(day) AS INTEGER) AS year,
-       {_rint2('avg(consumption)')} AS consumption, {_rint2('avg(wind)')} AS wind,
-       {_rint2('avg(solar)')} AS solar, {_rint2('avg(wind_solar)')} AS wind_solar
+       {_mean2('consumption')} AS consumption, {_mean2('wind')} AS wind,
+       {_mean2('solar')} AS solar, {_mean2('wind_solar')} AS wind_solar
 FROM cur GROUP BY 1, 2
 """
 
 MONTH_PROFILE = _CUR + f"""
 SELECT site_id, CAST(month(day) AS INTEGER) AS month, strftime(min(day), '%b') AS month_name,
-       {_rint2('avg(consumption)')} AS consumption, {_rint2('avg(wind)')} AS wind,
-       {_rint2('avg(solar)')} AS solar, {_rint2('avg(wind_solar)')} AS wind_solar
+       {_mean2('consumption')} AS consumption, {_mean2('wind')} AS wind,
+       {_mean2('solar')} AS solar, {_mean2('wind_solar')} AS wind_solar
 FROM cur GROUP BY 1, 2
 """
 
@@ -77,16 +85,16 @@ _SEASON_RANK = """CAST(CASE season WHEN 'Spring' THEN 1 WHEN 'Summer' THEN 2 WHE
 SEASONAL_MEANS = _CUR + f"""
 SELECT site_id, season, {_SEASON_RANK} AS season_rank, consumption, wind, solar FROM (
   SELECT site_id, {_SEASON} AS season,
-         {_rint2('avg(consumption)')} AS consumption, {_rint2('avg(wind)')} AS wind,
-         {_rint2('avg(solar)')} AS solar
+         {_mean2('consumption')} AS consumption, {_mean2('wind')} AS wind,
+         {_mean2('solar')} AS solar
   FROM cur GROUP BY 1, 2)
 """
 
 SEASON_YEAR = _CUR + f"""
 SELECT site_id, year, season, {_SEASON_RANK} AS season_rank, consumption, wind, solar FROM (
   SELECT site_id, CAST(year(day) AS INTEGER) AS year, {_SEASON} AS season,
-         {_rint2('avg(consumption)')} AS consumption, {_rint2('avg(wind)')} AS wind,
-         {_rint2('avg(solar)')} AS solar
+         {_mean2('consumption')} AS consumption, {_mean2('wind')} AS wind,
+         {_mean2('solar')} AS solar
   FROM cur GROUP BY 1, 2, 3)
 """
 
@@ -109,7 +117,7 @@ GROUP BY 1, 2
 RENEWABLES_STACK = _CUR + f"""
 , y AS (
   SELECT site_id, CAST(year(day) AS INTEGER) AS year,
-         {_rint2('avg(wind)')} AS wind, {_rint2('avg(solar)')} AS solar
+         {_mean2('wind')} AS wind, {_mean2('solar')} AS solar
   FROM cur GROUP BY 1, 2)
 SELECT site_id, year, 'Solar' AS series, solar AS value, 0.0 AS base, coalesce(solar, 0.0) AS top
 FROM y WHERE wind IS NOT NULL
@@ -349,8 +357,8 @@ FROM cur GROUP BY 1
 NATIONAL_YEARLY_MEANS = f"""
 WITH s AS ({NATIONAL_DAILY_SERIES})
 SELECT CAST(year(day) AS INTEGER) AS year, count(*) AS days,
-       {_rint2('avg(consumption)')} AS consumption, {_rint2('avg(wind)')} AS wind,
-       {_rint2('avg(solar)')} AS solar, {_rint2('avg(wind_solar)')} AS wind_solar
+       {_mean2('consumption')} AS consumption, {_mean2('wind')} AS wind,
+       {_mean2('solar')} AS solar, {_mean2('wind_solar')} AS wind_solar
 FROM s GROUP BY 1
 """
 
@@ -367,8 +375,8 @@ FROM zc GROUP BY 1, 2, 3
 
 ZONE_YEARLY_MEANS = _ZONED + f"""
 SELECT zone_id, CAST(year(day) AS INTEGER) AS year, count(DISTINCT site_id) AS sites,
-       {_rint2('avg(consumption)')} AS consumption, {_rint2('avg(wind)')} AS wind,
-       {_rint2('avg(solar)')} AS solar
+       {_mean2('consumption')} AS consumption, {_mean2('wind')} AS wind,
+       {_mean2('solar')} AS solar
 FROM zc GROUP BY 1, 2
 """
 
