@@ -64,29 +64,31 @@ def sum_or_zero_long(c: Column | str) -> Column:
     return F.coalesce(F.sum(col_of(c)), F.lit(0).cast("bigint"))
 
 
-# Measures are taken at this many decimal places when averaged exactly.
-EXACT_SCALE = 10
+# Measures are taken in millionths (6 decimal places) when averaged exactly.
+EXACT_SCALE = 6
 
 
 def mean_rounded(c: Column | str, digits: int = 2) -> Column:
     """Aggregate: mean of the non-null values, rounded half to even at ``digits`` places, exactly.
 
-    The values are summed as decimals (each double taken at its shortest
-    decimal form), and the rounding of sum / count is done in integer
-    arithmetic, so a mean that falls exactly halfway, such as 398.025, always
-    rounds to even (398.02) whatever order the values were added in. Away
-    from such ties the result equals ``rint(avg * 10^digits) / 10^digits``.
+    Each value is taken as a whole number of millionths and summed as a long,
+    which costs about as much as a double sum; sum / count is then rounded
+    half to even once per group in exact decimal arithmetic. A mean that falls
+    exactly halfway, such as 398.025, therefore rounds to even (398.02) in
+    whatever order the values were added. Values are exact to 6 decimal
+    places; a group whose values add up to more than about 9.2e12 overflows
+    the long sum, which ANSI mode reports as an error instead of a wrong mean.
     Null when there are no values.
     """
     x = col_of(c)
-    total = F.sum(scaled_whole(x))
+    total = F.sum(scaled_whole(x)).cast("decimal(38,0)")
     count = F.count(x).cast("decimal(38,0)")
     return rounded_ratio(total, count * F.lit(10 ** (EXACT_SCALE - digits)), digits)
 
 
 def scaled_whole(c: Column | str) -> Column:
-    """The value as a whole-number decimal of 10^-EXACT_SCALE units (exact to add up)."""
-    return (col_of(c).cast(f"decimal(38,{EXACT_SCALE})") * F.lit(10**EXACT_SCALE)).cast("decimal(38,0)")
+    """The value as a whole number of 10^-EXACT_SCALE units (a long, exact to add up)."""
+    return F.rint(col_of(c) * F.lit(10**EXACT_SCALE)).cast("long")
 
 
 def rounded_ratio(numerator: Column, denominator: Column, digits: int) -> Column:

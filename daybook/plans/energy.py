@@ -383,8 +383,9 @@ def zone_yearly_means(current: DataFrame, sites: DataFrame, zones: DataFrame) ->
     joined = per_site.join(site_zones(sites, zones), "site_id")
     return joined.groupBy("zone_id", "year").agg(
         F.count("*").alias("sites"),
-        *[rounded_ratio(F.sum(f"_s_{m}"), F.sum(f"_n_{m}").cast("decimal(38,0)") * F.lit(10 ** (EXACT_SCALE - 2)),
-                        2).alias(m) for m in THREE])
+        *[rounded_ratio(F.sum(f"_s_{m}").cast("decimal(38,0)"),
+                        F.sum(f"_n_{m}").cast("decimal(38,0)") * F.lit(10 ** (EXACT_SCALE - 2)), 2).alias(m)
+          for m in THREE])
 
 
 def country_renewable_share(current: DataFrame, sites: DataFrame, zones: DataFrame) -> DataFrame:

@@ -30,9 +30,9 @@ _CUR = f"WITH cur AS ({CURRENT_READINGS})\n"
 
 
 def _mean2(x: str) -> str:
-    """Mean of ``x`` rounded half to even at 2 places, exactly (decimal sum, integer rounding)."""
-    total = f"sum(CAST(CAST({x} AS DECIMAL(38,10)) * 10000000000 AS HUGEINT))"
-    d = f"(count({x}) * CAST(100000000 AS HUGEINT))"
+    """Mean of ``x`` rounded half to even at 2 places, exactly (sum of millionths, integer rounding)."""
+    total = f"CAST(sum(CAST(round_even({x} * 1000000, 0) AS BIGINT)) AS HUGEINT)"
+    d = f"(count({x}) * CAST(10000 AS HUGEINT))"
     q0 = f"({total} // {d})"
     q = f"({q0} - CASE WHEN {total} - {q0} * {d} < 0 THEN 1 ELSE 0 END)"
     r = f"({total} - {q} * {d})"

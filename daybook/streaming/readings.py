@@ -46,7 +46,7 @@ from daybook.functions.numeric import EXACT_SCALE, nan_to_null, rounded_ratio, s
 from daybook.plans import energy
 from daybook.streaming.changelog import ChangeLog
 
-EXACT = DecimalType(38, EXACT_SCALE)
+EXACT = DecimalType(38, 10)
 
 READING_SCHEMA = StructType([
     StructField("reading_id", LongType()),
@@ -91,7 +91,7 @@ class ReadingsTables:
         """Per site and year: means of non-null values, rounded half to even at 2 places."""
         sums = self.yearly.current().where(F.col("days") > 0)
         return sums.select("site_id", "year", *[
-            rounded_ratio(scaled_whole(F.col(f"sum_{m}")),
+            rounded_ratio(scaled_whole(F.col(f"sum_{m}")).cast("decimal(38,0)"),
                           F.col(f"n_{m}").cast("decimal(38,0)") * F.lit(10 ** (EXACT_SCALE - 2)), 2).alias(m)
             for m in energy.MEASURES])
 
