@@ -230,7 +230,8 @@ def plan_tasks(members: DataFrame, percent: int, block: int = BLOCK_DOCUMENTS) -
     return placed.join(sides, ["area", "block"]).select("doc_id", "area", "first", "second", "side")
 
 
-def group_similar(documents: DataFrame, size: int = SHINGLE_WORDS, percent: int = MIN_PERCENT) -> DataFrame:
+def group_similar(documents: DataFrame, size: int = SHINGLE_WORDS, percent: int = MIN_PERCENT,
+                  block: int = BLOCK_DOCUMENTS) -> DataFrame:
     """(doc_id, n_shingles, component_id) for every row of (doc_id, text).
 
     Documents link when the Jaccard similarity of their sets of ``size``-word runs is at least ``percent``
@@ -252,7 +253,7 @@ def group_similar(documents: DataFrame, size: int = SHINGLE_WORDS, percent: int
     areas = connected_components(neighbour_edges(documents, size, percent)).withColumnsRenamed({"node": "doc_id", "component": "area"})
     members = firsts.join(areas, "doc_id").select("doc_id", "area", "n").distinct()
     several = members.groupBy("area").agg(F.count("*").alias("k")).where("k > 1").select("area")
-    tasks = plan_tasks(members.join(several, "area").checkpoint(), percent).checkpoint()
+    tasks = plan_tasks(members.join(several, "area").checkpoint(), percent, block).checkpoint()
 
     def load(part: dict[str, list]) -> dict:
         return {name: part[name] for name in ("area", "first", "second", "side", "doc_id")} | {
