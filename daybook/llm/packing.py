@@ -10,8 +10,10 @@ from __future__ import annotations
 import os
 import uuid
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import cache
+from unicodedata import normalize
 
 import numpy as np
 import pyarrow as pa
@@ -25,16 +27,62 @@ from daybook.session import shared_dir
 
 SEQUENCE_TOKENS = 2048
 END_ID = 1
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 2_000_000
 TOKEN_COLUMNS = {"part": "long", "doc_id": "long", "part_offset": "long", "n_tokens": "long", "ids": "binary"}
 PIECE_COLUMNS = {"doc_id": "long", "start": "long", "length": "long", "ids_crc32": "long", "doc_tokens": "long",
                  "sequence_id": "long", "offset": "long"}
 
 
+PROBES = ("Word", "Straße", "ÉTÉ", "ñandú")
+
+
+@cache
+def _byte_names() -> dict[int, int]:
+    """How byte-level vocabularies write each byte: as itself if printable, else as the next code from 256."""
+    hidden = [b for b in range(256) if not (33 <= b < 127 or 161 <= b < 173 or 174 <= b)]
+    return {b: 256 + k for k, b in enumerate(hidden)}
+
+
+def _word_ids(tokenizer, words: list[str]) -> list[bytes]:
+    found = tokenizer.encode_batch_fast(words, add_special_tokens=False)
+    return [array("I", x.ids).tobytes() for x in found]
+
+
+def _latin_ids(tokenizer, word: str) -> bytes | None:
+    """Ids of a word of Latin letters alone, which needs no splitting: the merges are applied to it directly."""
+    word = normalize("NFC", word).lower()
+    if not word.isalpha() or max(word) >= "\u0250":
+        return None
+    named = word if word.isascii() else word.encode().decode("latin-1").translate(_byte_names())
+    return array("I", [token.id for token in tokenizer.model.tokenize(named)]).tobytes()
+
+
 @cache
 def _tokenizer(path: str):
+    """The tokenizer, whether it treats Latin words as ``_latin_ids`` does, and the words known so far."""
     from tokenizers import Tokenizer
-    return Tokenizer.from_file(path), {}
+    tokenizer = Tokenizer.from_file(path)
+    return tokenizer, [_latin_ids(tokenizer, word) for word in PROBES] == _word_ids(tokenizer, list(PROBES)), {}
+
+
+def _learn_words(tokenizer, direct: bool, known: dict[bytes, bytes], new: set[bytes]) -> None:
+    """Add the ids of new words. A full stop or comma after a plain word is a token of its own."""
+    rest = []
+    for word in new:
+        stem, mark = (word[:-1], word[-1:]) if word[-1:] in (b".", b",") else (word, b"")
+        ids = None
+        if direct:
+            ids = known.get(stem) if stem.isalpha() else None
+            ids = ids or _latin_ids(tokenizer, stem.decode())
+        if ids is None:
+            rest.append(word)
+        else:
+            known[stem] = ids
+            if mark:
+                if mark not in known:
+                    known[mark] = _word_ids(tokenizer, [mark.decode()])[0]
+                known[word] = ids + known[mark]
+    known.update(zip(rest, _word_ids(tokenizer, [word.decode() for word in rest]), strict=True))
 
 
 def encode(texts: list[str | None], path: str) -> list[np.ndarray]:
@@ -43,15 +91,16 @@ def encode(texts: list[str | None], path: str) -> list[np.ndarray]:
     For tokenizers that drop white space and never join characters across it. The ids of a word then do
     not depend on its neighbours, so each different word is encoded once and remembered.
     """
-    tokenizer, known = _tokenizer(path)
+    tokenizer, direct, known = _tokenizer(path)
     words = [(text or "").encode("utf-8", "replace").split() for text in texts]
     if len(known) > CACHED_WORDS:
         known.clear()
-    new = list({word for row in words for word in row if word not in known})
-    found = tokenizer.encode_batch_fast([word.decode() for word in new], add_special_tokens=False)
-    known.update(zip(new, (np.array(x.ids, np.uint32).tobytes() for x in found), strict=True))
-    end = np.array([END_ID], np.uint32).tobytes()
-    return [np.frombuffer(b"".join([*map(known.__getitem__, row), end]), np.uint32) for row in words]
+    found = [list(map(known.get, row)) for row in words]
+    _learn_words(tokenizer, direct, known, {
+        word for row, ids in zip(words, found, strict=True) for word, x in zip(row, ids, strict=True) if x is None})
+    end = array("I", [END_ID]).tobytes()
+    return [np.frombuffer(b"".join([x or known[word] for word, x in zip(row, ids, strict=True)] + [end]), np.uint32)
+            for row, ids in zip(words, found, strict=True)]
 
 
 def tokenise(documents: DataFrame, path: str) -> DataFrame:
