@@ -64,44 +64,6 @@ def sum_or_zero_long(c: Column | str) -> Column:
     return F.coalesce(F.sum(col_of(c)), F.lit(0).cast("bigint"))
 
 
-# Measures are taken in millionths (6 decimal places) when averaged exactly.
-EXACT_SCALE = 6
-
-
 def mean_rounded(c: Column | str, digits: int = 2) -> Column:
-    """Aggregate: mean of the non-null values, rounded half to even at ``digits`` places, exactly.
-
-    Each value is taken as a whole number of millionths and summed as a long,
-    which costs about as much as a double sum; sum / count is then rounded
-    half to even once per group in exact decimal arithmetic. A mean that falls
-    exactly halfway, such as 398.025, therefore rounds to even (398.02) in
-    whatever order the values were added. Values are exact to 6 decimal
-    places; a group whose values add up to more than about 9.2e12 overflows
-    the long sum, which ANSI mode reports as an error instead of a wrong mean.
-    Null when there are no values.
-    """
-    x = col_of(c)
-    total = F.sum(scaled_whole(x)).cast("decimal(38,0)")
-    count = F.count(x).cast("decimal(38,0)")
-    return rounded_ratio(total, count * F.lit(10 ** (EXACT_SCALE - digits)), digits)
-
-
-def scaled_whole(c: Column | str) -> Column:
-    """The value as a whole number of 10^-EXACT_SCALE units (a long, exact to add up)."""
-    return F.rint(col_of(c) * F.lit(10**EXACT_SCALE)).cast("long")
-
-
-def rounded_ratio(numerator: Column, denominator: Column, digits: int) -> Column:
-    """``numerator / denominator / 10^digits`` rounded half to even, for whole-number decimals.
-
-    Null when the denominator is 0 or null.
-    """
-    d = denominator
-    guess = F.floor(F.try_divide(numerator, d)).cast("decimal(38,0)")
-    rest = numerator - guess * d
-    # The decimal division above is rounded, so its floor can be one off; fix it.
-    q = F.when(rest < 0, guess - 1).when(rest >= d, guess + 1).otherwise(guess)
-    r = numerator - q * d
-    up = (r * 2 > d) | ((r * 2 == d) & (F.pmod(q, F.lit(2)) == 1))
-    rounded = F.when(up, q + 1).otherwise(q)
-    return F.when(d > 0, rounded.cast("double") / F.lit(float(10**digits)))
+    """Aggregate: mean of the non-null values, with ``round_scaled`` applied; null when there are none."""
+    return round_scaled(F.avg(col_of(c)), digits)

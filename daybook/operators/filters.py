@@ -25,7 +25,8 @@ def in_year_range(df: DataFrame, lo: int | None = None, hi: int | None = None,
 def membership(column: str, values: Sequence[str | None] | None) -> Column:
     """``column`` equals a list member exactly, or is null and the list holds None.
 
-    ``None`` as the list means no filter; an empty list keeps nothing.
+    ``None`` as the list means no filter; an empty list keeps nothing. For use in filters, where null
+    counts as no: left plain, the condition reaches the scan.
     """
     if values is None:
         return F.lit(True)
@@ -34,7 +35,7 @@ def membership(column: str, values: Sequence[str | None] | None) -> Column:
     cond = F.col(column).isin(*concrete) if concrete else F.lit(False)
     if len(concrete) < len(values):
         cond = cond | F.col(column).isNull()
-    return F.coalesce(cond, F.lit(False))
+    return cond
 
 
 def select_members(df: DataFrame, selection: dict[str, Sequence[str | None] | None]) -> DataFrame:

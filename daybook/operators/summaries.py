@@ -32,7 +32,7 @@ def grouped_means(df: DataFrame, by: Sequence[str], measures: Sequence[str],
                   rounded: bool = True) -> DataFrame:
     """Mean of each measure per group; by default rounded half to even at 2 places, exactly.
 
-    Rounded means are computed from decimal sums (see ``mean_rounded``), so a
+    Rounded means follow ``mean_rounded``, so a
     mean that falls exactly halfway rounds the same way on every run.
     """
     aggs = [(mean_rounded(m) if rounded else F.avg(m)).alias(m) for m in measures]

@@ -41,12 +41,9 @@ def energy_readings_current(spark: SparkSession, base: str) -> DataFrame:
     return upsert.upsert_readings(spark, tables.energy_daily(spark, base), root)
 
 
-DEFAULT_AS_OF = dt.datetime(2012, 7, 1, tzinfo=dt.timezone.utc)
-
-
-def energy_readings_as_of(spark: SparkSession, base: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Current readings as they stood at ``as_of`` (default 2012-07-01 00:00 UTC)."""
-    return energy.readings_as_of(tables.energy_daily(spark, base), as_of)
+def energy_readings_as_of(spark: SparkSession, base: str, as_of: dt.datetime | None = None) -> DataFrame:
+    """Current readings as they stood at ``as_of``; by default after all deliveries."""
+    return energy.readings_as_of(tables.energy_daily(spark, base), as_of) if as_of else energy_current(spark, base)
 
 
 def energy_calendar_enrich(spark: SparkSession, base: str) -> DataFrame:
@@ -235,9 +232,9 @@ def site_renewable_top(spark: SparkSession, base: str, k: int = 10) -> DataFrame
 Selection = Sequence[str | None] | None
 
 
-def sales_clean(spark: SparkSession, base: str) -> DataFrame:
+def sales_clean(spark: SparkSession, base: str, columns: Sequence[str] | None = None) -> DataFrame:
     """Clean sales lines: one row per line_id, NaN money values as null."""
-    return sales.clean_lines(tables.order_lines(spark, base))
+    return sales.clean_lines(tables.order_lines(spark, base), columns)
 
 
 def order_lines_clean(spark: SparkSession, base: str) -> DataFrame:
@@ -254,12 +251,13 @@ def order_lines_clean(spark: SparkSession, base: str) -> DataFrame:
 def sales_filtered_lines(spark: SparkSession, base: str, regions: Selection = None,
                          categories: Selection = None) -> DataFrame:
     """Clean sales lines in the chosen regions and categories."""
-    lines = sales.filtered_lines(sales_clean(spark, base), regions, categories)
+    lines = sales.filtered_lines(sales_clean(spark, base, sales.SELECTED_COLUMNS), regions, categories)
     return lines.select(*sales.SELECTED_COLUMNS)
 
 
-def _selected(spark: SparkSession, base: str, regions: Selection, categories: Selection) -> DataFrame:
-    return sales.filtered_lines(sales_clean(spark, base), regions, categories)
+def _selected(spark: SparkSession, base: str, regions: Selection, categories: Selection, *needed: str) -> DataFrame:
+    columns = ["line_id", "region", "category", *needed]
+    return sales.filtered_lines(sales_clean(spark, base, columns), regions, categories)
 
 
 def sales_filter_domains(spark: SparkSession, base: str) -> DataFrame:
@@ -270,7 +268,7 @@ def sales_filter_domains(spark: SparkSession, base: str) -> DataFrame:
 def sales_kpis(spark: SparkSession, base: str, regions: Selection = None,
                categories: Selection = None) -> DataFrame:
     """Total sales, total profit and line count for a selection."""
-    return sales.kpis(_selected(spark, base, regions, categories))
+    return sales.kpis(_selected(spark, base, regions, categories, "sales", "profit"))
 
 
 def sales_kpi_labels(spark: SparkSession, base: str, regions: Selection = None,
@@ -282,31 +280,31 @@ def sales_kpi_labels(spark: SparkSession, base: str, regions: Selection = None,
 def sales_daily_trend(spark: SparkSession, base: str, regions: Selection = None,
                       categories: Selection = None) -> DataFrame:
     """Total sales per order date for a selection."""
-    return sales.daily_trend(_selected(spark, base, regions, categories))
+    return sales.daily_trend(_selected(spark, base, regions, categories, "order_date", "sales"))
 
 
 def sales_by_category(spark: SparkSession, base: str, regions: Selection = None,
                       categories: Selection = None) -> DataFrame:
     """Total sales per category for a selection."""
-    return sales.by_category(_selected(spark, base, regions, categories))
+    return sales.by_category(_selected(spark, base, regions, categories, "sales"))
 
 
 def profit_by_segment(spark: SparkSession, base: str, regions: Selection = None,
                       categories: Selection = None) -> DataFrame:
     """Net profit per segment for a selection, with shares of the positive total."""
-    return sales.profit_by_segment(_selected(spark, base, regions, categories))
+    return sales.profit_by_segment(_selected(spark, base, regions, categories, "segment", "profit"))
 
 
 def sales_correlation(spark: SparkSession, base: str, regions: Selection = None,
                       categories: Selection = None) -> DataFrame:
     """Correlation matrix of sales, profit and quantity for a selection."""
-    return sales.correlation(_selected(spark, base, regions, categories))
+    return sales.correlation(_selected(spark, base, regions, categories, "sales", "profit", "quantity"))
 
 
 def sales_monthly_by_region_pivot(spark: SparkSession, base: str, regions: Selection = None,
                                   categories: Selection = None) -> DataFrame:
     """Year-by-month grid of total sales for a selection."""
-    return sales.monthly_pivot(_selected(spark, base, regions, categories))
+    return sales.monthly_pivot(_selected(spark, base, regions, categories, "order_date", "sales"))
 
 
 def sales_monthly_region(spark: SparkSession, base: str) -> DataFrame:

@@ -17,12 +17,11 @@ from pyspark.sql import functions as F
 from daybook.functions.calendar import season_rank, utc_date
 from daybook.functions.labels import count_label, thousands, year_span
 from daybook.functions.numeric import (
-    EXACT_SCALE,
     mean_rounded,
     nan_to_null,
     round_exact,
-    rounded_ratio,
-    scaled_whole,
+    round_scaled,
+    safe_divide,
 )
 from daybook.operators.composition import energy_mix, stack_series, two_way_split
 from daybook.operators.filters import (
@@ -379,13 +378,11 @@ def zone_yearly_means(current: DataFrame, sites: DataFrame, zones: DataFrame) ->
     """
     rows = current.withColumn("year", F.year("day"))
     per_site = rows.groupBy("site_id", "year").agg(
-        *[F.sum(scaled_whole(m)).alias(f"_s_{m}") for m in THREE], *[F.count(m).alias(f"_n_{m}") for m in THREE])
+        *[F.sum(m).alias(f"_s_{m}") for m in THREE], *[F.count(m).alias(f"_n_{m}") for m in THREE])
     joined = per_site.join(site_zones(sites, zones), "site_id")
     return joined.groupBy("zone_id", "year").agg(
         F.count("*").alias("sites"),
-        *[rounded_ratio(F.sum(f"_s_{m}").cast("decimal(38,0)"),
-                        F.sum(f"_n_{m}").cast("decimal(38,0)") * F.lit(10 ** (EXACT_SCALE - 2)), 2).alias(m)
-          for m in THREE])
+        *[round_scaled(safe_divide(F.sum(f"_s_{m}"), F.sum(f"_n_{m}"))).alias(m) for m in THREE])
 
 
 def country_renewable_share(current: DataFrame, sites: DataFrame, zones: DataFrame) -> DataFrame:

@@ -3,8 +3,7 @@
 Each constant states what a report returns as a plain SQL query over the
 stored tables registered as views under their own names. Tests run them in
 DuckDB and compare with the Spark plans. Rounding rules are spelled out the
-same way: rounded means are exact (decimal sums, half-to-even integer
-rounding of sum / count) and ``printf('%.Nf', x)::DOUBLE`` rounds the exact
+same way: means are rounded half to even on the value scaled to hundredths, and ``printf('%.Nf', x)::DOUBLE`` rounds the exact
 binary value.
 """
 
@@ -30,14 +29,8 @@ _CUR = f"WITH cur AS ({CURRENT_READINGS})\n"
 
 
 def _mean2(x: str) -> str:
-    """Mean of ``x`` rounded half to even at 2 places, exactly (sum of millionths, integer rounding)."""
-    total = f"CAST(sum(CAST(round_even({x} * 1000000, 0) AS BIGINT)) AS HUGEINT)"
-    d = f"(count({x}) * CAST(10000 AS HUGEINT))"
-    q0 = f"({total} // {d})"
-    q = f"({q0} - CASE WHEN {total} - {q0} * {d} < 0 THEN 1 ELSE 0 END)"
-    r = f"({total} - {q} * {d})"
-    up = f"(2 * {r} > {d} OR (2 * {r} = {d} AND (({q} % 2) + 2) % 2 = 1))"
-    return f"CASE WHEN count({x}) > 0 THEN CAST({q} + CASE WHEN {up} THEN 1 ELSE 0 END AS DOUBLE) / 100 END"
+    """Mean of ``x``, scaled to hundredths and rounded half to even."""
+    return f"round_even(avg({x}) * 100, 0) / 100"
 
 
 def _exact(x: str, n: int) -> str:
@@ -50,7 +43,7 @@ SELECT site_id, day, reading_id, revision, make_timestamp(epoch_us(received_at))
 FROM (
   SELECT *, row_number() OVER (PARTITION BY site_id, day
                                ORDER BY revision DESC, received_at DESC, reading_id DESC) AS rn
-  FROM energy_daily WHERE received_at <= TIMESTAMPTZ '2012-07-01 00:00:00+00'
+  FROM energy_daily
 ) WHERE rn = 1
 """
 

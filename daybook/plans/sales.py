@@ -36,8 +36,15 @@ CORRELATED = ["sales", "profit", "quantity"]
 Selection = Sequence[str | None] | None
 
 
-def clean_lines(order_lines: DataFrame) -> DataFrame:
-    """One row per line_id (copies dropped), NaN sales or profit turned into null."""
+def clean_lines(order_lines: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """One row per line_id (copies dropped), NaN sales or profit turned into null.
+
+    With ``columns``, which must hold line_id, only these are read. Copies are equal in every column, so
+    distinct rows then do the same, and later filters on any of them reach the scan.
+    """
+    if columns is not None:
+        return order_lines.select(*columns).distinct().select(
+            *[nan_to_null(c).alias(c) if c in ("sales", "profit") else F.col(c) for c in columns])
     kept = distinct_by_key(order_lines, ["line_id"])
     return kept.select(*[nan_to_null(c).alias(c) if c in ("sales", "profit") else F.col(c)
                          for c in LINE_COLUMNS])

@@ -26,7 +26,10 @@ from pyspark.sql import functions as F
 # Cell texts that mean "missing" (compared after trimming white space).
 MISSING_TOKENS = ["", "NA", "NaN", "n/a", "null"]
 
-SPLIT_OUTSIDE_QUOTES = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# A comma and the cell after it: plain text and quoted parts, never given back once read, so a line costs
+# time in proportion to its length.
+CELL_PATTERN = r',((?:[^",]++|"(?:[^"]++|"")*+"?+)*+)'
+WHITE_SPACE = " \t\n\r\f\v\u00a0"
 DECIMAL_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
 INTEGER_PATTERN = r"^[+-]?\d+$"
 ISO_DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}$"
@@ -52,7 +55,7 @@ SALES_LAYOUT = CsvLayout(
 
 def split_cells(line: Column) -> Column:
     """Array of unquoted cells of one CSV line (trailing empty cells kept)."""
-    raw = F.split(line, SPLIT_OUTSIDE_QUOTES, -1)
+    raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(CELL_PATTERN), F.lit(1))
     return F.transform(raw, unquote)
 
 
@@ -62,8 +65,12 @@ def unquote(cell: Column) -> Column:
     return F.when(quoted, F.regexp_replace(inner, '""', '"')).otherwise(cell)
 
 
+def trimmed(cell: Column) -> Column:
+    return F.trim(cell, F.lit(WHITE_SPACE))
+
+
 def missing_to_null(cell: Column) -> Column:
-    return F.when(~F.trim(cell).isin(*MISSING_TOKENS), cell)
+    return F.when(~trimmed(cell).isin(*MISSING_TOKENS), cell)
 
 
 def _field(name: str) -> str:
@@ -102,19 +109,19 @@ def _cell(name: str) -> Column:
 
 
 def _decimal(name: str) -> tuple[Column, Column]:
-    text = F.trim(_cell(name))
+    text = trimmed(_cell(name))
     ok = text.isNull() | text.rlike(DECIMAL_PATTERN)
     return F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("double")), ok
 
 
 def _integer(name: str) -> tuple[Column, Column]:
-    text = F.trim(_cell(name))
-    ok = text.isNull() | text.rlike(INTEGER_PATTERN)
-    return F.when(text.rlike(INTEGER_PATTERN), text.try_cast("bigint")), ok
+    text = trimmed(_cell(name))
+    value = F.when(text.rlike(INTEGER_PATTERN), text.try_cast("bigint"))
+    return value, text.isNull() | value.isNotNull()
 
 
 def _date(name: str, pattern: str, fmt: str) -> tuple[Column, Column]:
-    text = F.trim(_cell(name))
+    text = trimmed(_cell(name))
     value = F.when(text.rlike(pattern), F.try_to_date(text, fmt))
     return value, value.isNotNull()
 

@@ -42,7 +42,7 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from daybook.functions.numeric import EXACT_SCALE, nan_to_null, rounded_ratio, scaled_whole
+from daybook.functions.numeric import nan_to_null, round_scaled, safe_divide
 from daybook.plans import energy
 from daybook.streaming.changelog import ChangeLog
 
@@ -88,11 +88,10 @@ class ReadingsTables:
         return energy.current_readings(self.current.rows())
 
     def yearly_means(self) -> DataFrame:
-        """Per site and year: means of non-null values, rounded half to even at 2 places."""
+        """Per site and year: means of non-null values, rounded to 2 places."""
         sums = self.yearly.current().where(F.col("days") > 0)
         return sums.select("site_id", "year", *[
-            rounded_ratio(scaled_whole(F.col(f"sum_{m}")).cast("decimal(38,0)"),
-                          F.col(f"n_{m}").cast("decimal(38,0)") * F.lit(10 ** (EXACT_SCALE - 2)), 2).alias(m)
+            round_scaled(safe_divide(F.col(f"sum_{m}").cast("double"), f"n_{m}")).alias(m)
             for m in energy.MEASURES])
 
     def zone_daily_totals(self) -> DataFrame:
