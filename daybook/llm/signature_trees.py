@@ -1,14 +1,16 @@
 """Exact Jaccard self-join of documents on word n-grams, with signature trees.
 
-1. Route. Each set of n-grams is cut into parts by hash, one more than the differences that similar sets
-   can have. Two similar sets therefore agree on a whole part, and documents that share a part are put into
-   one neighbourhood. Sizes fall into ranges, each with its own number of parts.
+1. Route. Each set of n-grams is cut into parts by hash, a quarter more than the differences that similar
+   sets can have. Two similar sets therefore agree on that surplus of parts at least. Documents that share
+   fewer parts with all others together are done; the rest fall into neighbourhoods by the parts they share.
+   Sizes fall into ranges, each with its own number of parts.
 2. Join. A neighbourhood is a tree: its nodes hold the combined token bitmaps and the size range of all
    documents below. Two trees, or a tree and itself, are descended together, and a pair of nodes is left as
    soon as their largest possible overlap is too small. What remains at the leaves is compared exactly.
 3. Merge. Links within and between trees give the components.
 
-A neighbourhood of any size is cut into blocks by document size; blocks meet only if their sizes allow.
+A neighbourhood of any size is cut into blocks by document size, each with a bounded number of n-grams;
+blocks meet only if their sizes allow.
 """
 
 from __future__ import annotations
@@ -41,13 +43,14 @@ from daybook.session import ensure_checkpoint_dir
 SHINGLE_WORDS = 5
 MIN_PERCENT = 80
 RANGE_RATIO = 1.5
-BLOCK_DOCUMENTS = 2000
+BLOCK_SHINGLES = 1_000_000
 FLUSH_KEYS = 2_000_000
 FANOUT = 8
 PAIRS_AT_ONCE = 50_000
-SET_COLUMNS = {"doc_id": "long", "n_shingles": "long", "content": "binary"}
+SET_COLUMNS = {"doc_id": "long", "n_shingles": "long", "needed": "long", "content": "binary"}
 KEY_COLUMNS = {"bucket": "long", "keys": "binary", "docs": "binary"}
 EDGE_COLUMNS = {"a": "long", "b": "long"}
+SHARED_COLUMNS = EDGE_COLUMNS | {"n": "long"}
 
 
 def shingle_set(text: str | None, size: int) -> np.ndarray:
@@ -60,13 +63,23 @@ def size_range(n: int) -> int:
     return int(np.log(n) / np.log(RANGE_RATIO))
 
 
+def part_counts(level: int, percent: int) -> tuple[int, int]:
+    """Parts for a range of sizes, and how many of them can differ between similar sets."""
+    differences = 2 * (int(RANGE_RATIO ** (level + 1)) + 1) * (100 - percent) // (100 + percent)
+    return differences + 1 + differences // 4, differences
+
+
+def needed_parts(n: int, percent: int) -> int:
+    """Parts that a set of ``n`` shares with any similar one, at the least."""
+    parts, differences = part_counts(size_range(n), percent)
+    return parts - differences
+
+
 def part_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
     """Keys of a set's parts, one of which any similar set must share."""
     n, keys = len(shingles), []
     for level in range(size_range(n), size_range(100 * n // percent) + 1):
-        largest = int(RANGE_RATIO ** (level + 1)) + 1
-        differences = 2 * largest * (100 - percent) // (100 + percent)
-        parts = differences + 1 + differences // 4
+        parts, differences = part_counts(level, percent)
         part = ((shingles >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
         first = np.flatnonzero(np.r_[True, part[1:] != part[:-1]])
         named = np.add.reduceat(mix(shingles), first)
@@ -81,17 +94,17 @@ def part_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
 
 
 def _share(keys: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct keys with their smallest document, and edges from that to the key's other documents."""
+    """Distinct keys with their smallest document, and edges from that to the others with the number of keys."""
     order = np.lexsort((docs, keys))
     keys, docs = keys[order], docs[order]
     new = np.r_[True, keys[1:] != keys[:-1]] if len(keys) else np.empty(0, bool)
     hub = docs[np.flatnonzero(new)][np.cumsum(new) - 1] if len(keys) else docs
-    edges = np.unique(np.stack([hub, docs], axis=1)[hub != docs], axis=0)
-    return keys[new], docs[new], edges
+    edges, counts = np.unique(np.stack([hub, docs], axis=1)[hub != docs], axis=0, return_counts=True)
+    return keys[new], docs[new], np.column_stack([edges, counts])
 
 
 def neighbour_edges(documents: DataFrame, size: int, percent: int) -> DataFrame:
-    """Edges (a, b) that connect all documents sharing a part; a frequent part costs one entry per task."""
+    """Edges (a, b, n) that connect all documents sharing a part; a frequent part costs one entry per task."""
     buckets = bucket_count(documents.sparkSession)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -120,16 +133,16 @@ def neighbour_edges(documents: DataFrame, size: int, percent: int) -> DataFrame:
         yield flush()
 
     def meet(rows: dict[str, list]) -> dict:
-        found = [unpack_numbers(docs).reshape(-1, 2) for keys, docs in zip(rows["keys"], rows["docs"], strict=True) if not keys]
+        found = [unpack_numbers(docs).reshape(-1, 3) for keys, docs in zip(rows["keys"], rows["docs"], strict=True) if not keys]
         sent = [(np.frombuffer(keys, np.uint64), unpack_numbers(docs))
                 for keys, docs in zip(rows["keys"], rows["docs"], strict=True) if keys]
         if sent:
             found.append(_share(*(np.concatenate(x) for x in zip(*sent, strict=True)))[2])
         edges = np.concatenate(found)
-        return {"a": edges[:, 0], "b": edges[:, 1]}
+        return {"a": edges[:, 0], "b": edges[:, 1], "n": edges[:, 2]}
 
     sent = documents.where("doc_id IS NOT NULL").select("doc_id", "text").mapInArrow(send, schema_ddl(KEY_COLUMNS))
-    return map_groups(sent, ["bucket"], meet, EDGE_COLUMNS)
+    return map_groups(sent, ["bucket"], meet, SHARED_COLUMNS)
 
 
 class SignatureTree:
@@ -137,10 +150,11 @@ class SignatureTree:
 
     def __init__(self, sets: list[np.ndarray], width: int) -> None:
         sizes = np.array([len(s) for s in sets])
-        bitmaps = np.zeros((len(sets), width), bool)
+        bits = np.empty((len(sets), width // 64), np.uint64)
         for k, shingles in enumerate(sets):
-            bitmaps[k, (shingles & np.uint64(width - 1)).astype(np.int64)] = True
-        bits = np.packbits(bitmaps, axis=1).view(np.uint64)
+            bitmap = np.zeros(width, bool)
+            bitmap[(shingles & np.uint64(width - 1)).astype(np.int64)] = True
+            bits[k] = np.packbits(bitmap).view(np.uint64)
         # Tokens of a set beyond one per bit: so much the bitmaps can understate an overlap.
         excess = sizes - np.bitwise_count(bits).sum(axis=1, dtype=np.int64)
         self.levels = [(bits, sizes, excess)]
@@ -212,14 +226,14 @@ def linked_pairs(sets: list[np.ndarray], split: int | None, percent: int) -> Ite
         a, b = a[open_pairs], b[open_pairs]
 
 
-def plan_tasks(members: DataFrame, percent: int, block: int = BLOCK_DOCUMENTS) -> DataFrame:
+def plan_tasks(members: DataFrame, percent: int, block: int = BLOCK_SHINGLES) -> DataFrame:
     """(doc_id, area, first, second, side): the pairs of blocks that each document of (doc_id, area, n) takes part in."""
     sizes = members.groupBy("area", "n").agg(F.count("*").alias("same"))
     by_size = Window.partitionBy("area").orderBy("n")
-    starts = sizes.withColumn("before", F.sum("same").over(by_size) - F.col("same"))
+    starts = sizes.withColumn("before", F.sum(F.col("same") * F.col("n")).over(by_size) - F.col("same") * F.col("n"))
     placed = members.join(starts, ["area", "n"]).select(
         "doc_id", "area", "n", (F.floor(F.col("before") / block)
-                                + F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("same") / block))).alias("block"))
+                                + F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("same") * F.col("n") / block))).alias("block"))
     blocks = placed.groupBy("area", "block").agg(F.min("n").alias("low"), F.max("n").alias("high"))
     one, two = blocks.alias("one"), blocks.alias("two")
     pairs = (one.join(two, (F.col("one.area") == F.col("two.area")) & (F.col("one.block") <= F.col("two.block"))
@@ -231,7 +245,7 @@ def plan_tasks(members: DataFrame, percent: int, block: int = BLOCK_DOCUMENTS) -
 
 
 def group_similar(documents: DataFrame, size: int = SHINGLE_WORDS, percent: int = MIN_PERCENT,
-                  block: int = BLOCK_DOCUMENTS) -> DataFrame:
+                  block: int = BLOCK_SHINGLES) -> DataFrame:
     """(doc_id, n_shingles, component_id) for every row of (doc_id, text).
 
     Documents link when the Jaccard similarity of their sets of ``size``-word runs is at least ``percent``
@@ -245,13 +259,21 @@ def group_similar(documents: DataFrame, size: int = SHINGLE_WORDS, percent: int
     def describe(part: dict[str, list]) -> dict:
         sets = [shingle_set(text, size) for text in part["text"]]
         return {"doc_id": part["doc_id"], "n_shingles": [len(s) for s in sets],
+                "needed": [needed_parts(len(s), percent) if len(s) else None for s in sets],
                 "content": [xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets]}
 
     described = map_slices(documents, describe, SET_COLUMNS).checkpoint()
     firsts = (described.where("content IS NOT NULL AND doc_id IS NOT NULL").groupBy("content")
-              .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n")))
-    areas = connected_components(neighbour_edges(documents, size, percent)).withColumnsRenamed({"node": "doc_id", "component": "area"})
-    members = firsts.join(areas, "doc_id").select("doc_id", "area", "n").distinct()
+              .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"), F.first("needed").alias("needed")))
+    edges = neighbour_edges(documents, size, percent).groupBy("a", "b").agg(F.sum("n").alias("n")).checkpoint()
+    shared = (edges.select(F.col("a").alias("doc_id"), F.col("n").alias("parts"))
+              .unionByName(edges.select(F.col("b").alias("doc_id"), F.col("n").alias("parts")))
+              .groupBy("doc_id").agg(F.sum("parts").alias("parts")))
+    open_ones = firsts.join(shared, "doc_id").where("parts >= needed").select("doc_id", "n").checkpoint()
+    # A key's smallest document holds its others together, whether or not it can be similar to them itself.
+    near = edges.select("a", "b").join(open_ones.select(F.col("doc_id").alias("b")), "b", "left_semi")
+    areas = connected_components(near).withColumnsRenamed({"node": "doc_id", "component": "area"})
+    members = open_ones.join(areas, "doc_id").select("doc_id", "area", "n").distinct()
     several = members.groupBy("area").agg(F.count("*").alias("k")).where("k > 1").select("area")
     tasks = plan_tasks(members.join(several, "area").checkpoint(), percent, block).checkpoint()
 

@@ -37,7 +37,7 @@ def test_components(spark):
     assert found == want
 
 
-@pytest.mark.parametrize(("size", "percent", "block"), [(3, 90, 2000), (5, 80, 2000), (2, 60, 7)])
+@pytest.mark.parametrize(("size", "percent", "block"), [(3, 90, 1_000_000), (5, 80, 1_000_000), (2, 60, 500)])
 def test_similar_documents(spark, size, percent, block):
     rng = random.Random(size)
     texts = []
