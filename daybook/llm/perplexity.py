@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.llm.char_models import count_grams, fit, gram_keys
-from daybook.llm.texts import covered, hash_all, map_slices, split_words, window_hashes
+from daybook.llm.texts import covered, hash_all, map_slices, small_enough, split_words, window_hashes
 from daybook.session import ensure_checkpoint_dir
 
 SPACE = b" \t\n\v\f\r"
@@ -82,7 +82,7 @@ def apply_quality_rules(documents: DataFrame) -> DataFrame:
              .select("language", (F.col("q")[0] - FENCE * (F.col("q")[1] - F.col("q")[0])).alias("lowest"),
                      (F.col("q")[1] + FENCE * (F.col("q")[1] - F.col("q")[0])).alias("highest")))
     inside = F.col("log_perplexity").between(F.col("lowest") - F.col("tolerance"), F.col("highest") + F.col("tolerance"))
-    return (judged.join(bands, "language", "left")
+    return (judged.join(small_enough(bands), "language", "left")
             .select("doc_id", *COUNTS, "base_failed",
                     (~F.col("base_failed") & F.coalesce(inside, F.lit(False))).alias("kept"),
                     "language", "log_perplexity", "tolerance", "lowest", "highest"))
