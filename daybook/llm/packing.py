@@ -27,7 +27,7 @@ from daybook.session import shared_dir
 
 SEQUENCE_TOKENS = 2048
 END_ID = 1
-CACHED_WORDS = 2_000_000
+CACHED_WORDS = 500_000
 TOKEN_COLUMNS = {"part": "long", "doc_id": "long", "part_offset": "long", "n_tokens": "long", "ids": "binary"}
 PIECE_COLUMNS = {"doc_id": "long", "start": "long", "length": "long", "ids_crc32": "long", "doc_tokens": "long",
                  "sequence_id": "long", "offset": "long"}

@@ -1,8 +1,8 @@
 """Exact Jaccard self-join of documents on word n-grams, with signature trees.
 
 1. Route. Each set of n-grams is cut into parts by hash, a quarter more than the differences that similar
-   sets can have. Two similar sets therefore agree on that surplus of parts at least. Documents that share
-   fewer parts with all others together are done; the rest fall into neighbourhoods by the parts they share.
+   sets can have. Two similar sets therefore agree on that surplus of parts at least, some of them perhaps
+   empty. Documents that share fewer with all others together are done; the rest fall into neighbourhoods by the parts they share.
    Sizes fall into ranges, each with its own number of parts.
 2. Join. A neighbourhood is a tree: its nodes hold the combined token bitmaps and the size range of all
    documents below. Two trees, or a tree and itself, are descended together, and a pair of nodes is left as
@@ -44,7 +44,7 @@ SHINGLE_WORDS = 5
 MIN_PERCENT = 80
 RANGE_RATIO = 1.5
 BLOCK_SHINGLES = 1_000_000
-FLUSH_KEYS = 2_000_000
+FLUSH_KEYS = 1_000_000
 FANOUT = 8
 PAIRS_AT_ONCE = 50_000
 SET_COLUMNS = {"doc_id": "long", "n_shingles": "long", "needed": "long", "content": "binary"}
@@ -69,18 +69,30 @@ def part_counts(level: int, percent: int) -> tuple[int, int]:
     return differences + 1 + differences // 4, differences
 
 
-def needed_parts(n: int, percent: int) -> int:
-    """Parts that a set of ``n`` shares with any similar one, at the least."""
-    parts, differences = part_counts(size_range(n), percent)
-    return parts - differences
+def part_of(shingles: np.ndarray, parts: int) -> np.ndarray:
+    return ((shingles >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
+
+
+def levels_of(n: int, percent: int) -> range:
+    """Size ranges in which a set of ``n`` meets similar ones: its own, and those its larger partners are in."""
+    return range(size_range(n), size_range(100 * n // percent) + 1)
+
+
+def needed_parts(shingles: np.ndarray, percent: int) -> int:
+    """Keys that a set shares with any similar one, at the least; parts empty in both have none."""
+    needed = []
+    for level in levels_of(len(shingles), percent):
+        parts, differences = part_counts(level, percent)
+        needed.append(len(np.unique(part_of(shingles, parts))) - differences)
+    return max(1, min(needed))
 
 
 def part_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
     """Keys of a set's parts, one of which any similar set must share."""
     n, keys = len(shingles), []
-    for level in range(size_range(n), size_range(100 * n // percent) + 1):
+    for level in levels_of(n, percent):
         parts, differences = part_counts(level, percent)
-        part = ((shingles >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
+        part = part_of(shingles, parts)
         first = np.flatnonzero(np.r_[True, part[1:] != part[:-1]])
         named = np.add.reduceat(mix(shingles), first)
         if parts - len(first) >= parts - differences:
@@ -259,7 +271,7 @@ def group_similar(documents: DataFrame, size: int = SHINGLE_WORDS, percent: int
     def describe(part: dict[str, list]) -> dict:
         sets = [shingle_set(text, size) for text in part["text"]]
         return {"doc_id": part["doc_id"], "n_shingles": [len(s) for s in sets],
-                "needed": [needed_parts(len(s), percent) if len(s) else None for s in sets],
+                "needed": [needed_parts(s, percent) if len(s) else None for s in sets],
                 "content": [xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets]}
 
     described = map_slices(documents, describe, SET_COLUMNS).checkpoint()

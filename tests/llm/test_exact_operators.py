@@ -60,6 +60,18 @@ def test_similar_documents(spark, size, percent, block):
     assert {row.doc_id: row.n_shingles for row in found} == {k: len(s) for k, s in enumerate(sets)}
 
 
+@pytest.mark.parametrize("percent", [60, 80, 90])
+def test_similar_sets_share_the_keys_they_must(percent):
+    rng = np.random.default_rng(percent)
+    for _ in range(4000):
+        union = np.unique(rng.integers(0, 1 << 64, int(np.exp(rng.uniform(0, 7))) + 1, np.uint64))
+        apart = rng.permutation(len(union))[:len(union) * (100 - percent) // 100]
+        cut = rng.integers(0, len(apart) + 1)
+        one, two = np.delete(union, apart[:cut]), np.delete(union, apart[cut:])
+        shared = len(np.intersect1d(signature_trees.part_keys(one, percent), signature_trees.part_keys(two, percent)))
+        assert shared >= max(signature_trees.needed_parts(x, percent) for x in (one, two))
+
+
 def test_repeated_passages(spark):
     rng = random.Random(3)
     passages = [[f"p{rng.randint(0, 5)}" for _ in range(rng.randint(5, 60))] for _ in range(6)] + [["same"] * 45, ["a", "b"] * 30]
