@@ -282,8 +282,10 @@ def group_similar(documents: DataFrame, size: int = SHINGLE_WORDS, percent: int
               .unionByName(edges.select(F.col("b").alias("doc_id"), F.col("n").alias("parts")))
               .groupBy("doc_id").agg(F.sum("parts").alias("parts")))
     open_ones = firsts.join(shared, "doc_id").where("parts >= needed").select("doc_id", "n").checkpoint()
-    # A key's smallest document holds its others together, whether or not it can be similar to them itself.
-    near = edges.select("a", "b").join(open_ones.select(F.col("doc_id").alias("b")), "b", "left_semi")
+    # A key's smallest document, in its task and over all, holds the others together even if it is done itself.
+    ends = open_ones.select(F.col("doc_id").alias("b"))
+    hubs = edges.join(ends, "b", "left_semi").select(F.col("a").alias("b"))
+    near = edges.select("a", "b").join(ends.unionByName(hubs).distinct(), "b", "left_semi")
     areas = connected_components(near).withColumnsRenamed({"node": "doc_id", "component": "area"})
     members = open_ones.join(areas, "doc_id").select("doc_id", "area", "n").distinct()
     several = members.groupBy("area").agg(F.count("*").alias("k")).where("k > 1").select("area")
