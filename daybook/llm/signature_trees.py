@@ -47,6 +47,8 @@ BLOCK_SHINGLES = 1_000_000
 FLUSH_KEYS = 1_000_000
 FANOUT = 8
 PAIRS_AT_ONCE = 50_000
+NODE_PAIRS = 4_096
+BITMAP_BITS = 1 << 27
 SET_COLUMNS = {"doc_id": "long", "n_shingles": "long", "needed": "long", "content": "binary"}
 KEY_COLUMNS = {"bucket": "long", "keys": "binary", "docs": "binary"}
 EDGE_COLUMNS = {"a": "long", "b": "long"}
@@ -205,37 +207,57 @@ def linked_pairs(sets: list[np.ndarray], split: int | None, percent: int) -> Ite
 
     Pairs that earlier links already connect are not compared again.
     """
+    # Fewer bits than tokens only make the bound looser, so many sets beside a long one stay within memory.
     width = max(256, 1 << int(np.ceil(np.log2(8 * max(map(len, sets))))))
+    while width > 256 and width * len(sets) > BITMAP_BITS:
+        width //= 2
     left = SignatureTree(sets[:split], width)
     right = left if split is None else SignatureTree(sets[split:], width)
     shift = 0 if split is None else split
-    top = max(len(left.levels), len(right.levels)) - 1
-    a = b = np.zeros(1, np.int64)
-    for k in range(top, -1, -1):
+    label = np.arange(len(sets))
+
+    def joined(k: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """Which pairs of nodes hold only documents that are connected already."""
+        ends = []
+        for nodes, labels in ((a, label[:split]), (b, label[shift:])):
+            starts = np.arange(0, len(labels), FANOUT ** k)
+            ends += [np.minimum.reduceat(labels, starts)[nodes], np.maximum.reduceat(labels, starts)[nodes]]
+        return np.logical_and.reduce([ends[0] == end for end in ends[1:]])
+
+    def below(tree: SignatureTree, nodes: np.ndarray, k: int) -> tuple[np.ndarray, int]:
+        return (nodes[:, None] * FANOUT + np.arange(FANOUT), FANOUT) if k < len(tree.levels) else (nodes[:, None], 1)
+
+    # Depth first and a few pairs at a time: waiting pairs stay few, and early links spare later comparisons.
+    waiting = [(max(len(left.levels), len(right.levels)) - 1, np.zeros(1, np.int64), np.zeros(1, np.int64))]
+    while waiting:
+        k, a, b = waiting.pop()
+        if len(a) > NODE_PAIRS:
+            waiting.append((k, a[NODE_PAIRS:], b[NODE_PAIRS:]))
+            a, b = a[:NODE_PAIRS], b[:NODE_PAIRS]
+        apart = ~joined(k, a, b)
+        a, b = a[apart], b[apart]
         keep = _possible(left, right, k, a, b, percent)
         a, b = a[keep], b[keep]
         if k:
-            def below(tree: SignatureTree, nodes: np.ndarray, k: int = k) -> tuple[np.ndarray, int]:
-                return (nodes[:, None] * FANOUT + np.arange(FANOUT), FANOUT) if k < len(tree.levels) else (nodes[:, None], 1)
-            (x, n), (y, m) = below(left, a), below(right, b)
+            (x, n), (y, m) = below(left, a, k), below(right, b, k)
             a, b = np.repeat(x, m, axis=1).ravel(), np.tile(y, (1, n)).ravel()
             inside = (a < len(left.level(k - 1)[1])) & (b < len(right.level(k - 1)[1]))
             if split is None:
                 inside &= a <= b
-            a, b = a[inside], b[inside]
-    label = np.arange(len(sets))
-    b = b + shift
-    a, b = a[a != b], b[a != b]
-    while len(a):
-        for x, y in zip(a[:64], b[:64], strict=True):
-            if label[x] != label[y]:
-                shared = len(np.intersect1d(sets[x], sets[y], assume_unique=True))
-                if 100 * shared >= percent * (len(sets[x]) + len(sets[y]) - shared):
-                    label[label == label[y]] = label[x]
-                    yield int(x), int(y)
-        a, b = a[64:], b[64:]
-        open_pairs = label[a] != label[b]
-        a, b = a[open_pairs], b[open_pairs]
+            if inside.any():
+                waiting.append((k - 1, a[inside], b[inside]))
+            continue
+        b = b + shift
+        while len(a):
+            for x, y in zip(a[:64], b[:64], strict=True):
+                if label[x] != label[y]:
+                    shared = len(np.intersect1d(sets[x], sets[y], assume_unique=True))
+                    if 100 * shared >= percent * (len(sets[x]) + len(sets[y]) - shared):
+                        label[label == label[y]] = label[x]
+                        yield int(x), int(y)
+            a, b = a[64:], b[64:]
+            open_pairs = label[a] != label[b]
+            a, b = a[open_pairs], b[open_pairs]
 
 
 def plan_tasks(members: DataFrame, percent: int, block: int = BLOCK_SHINGLES) -> DataFrame:
