@@ -2,7 +2,8 @@
 
 Each function takes a session and the folder holding the tables
 (``<base>/<table>.parquet``) plus optional parameters, and returns a lazy
-DataFrame with the report's columns in order. These are the entry points a
+DataFrame with the report's columns in order. Reports over readings or sales
+lines also take one CSV file (``...csv``) instead of the folder. These are the entry points a
 scheduler or notebook calls; the plan modules hold the logic.
 """
 
@@ -12,33 +13,48 @@ import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from daybook.functions.calendar import SEASONS
+from daybook.operators.filters import in_year_range
 from daybook.operators.order import in_key_order, in_listed_order
-from daybook.plans import energy, ingest, models, reports, sales, upsert
-from daybook.session import job_dir
-from daybook.sources import landed_csv, tables
+from daybook.plans import customers, energy, file_reports, grid, ingest, models, reports, sales, upsert
+from daybook.session import ensure_checkpoint_dir, job_dir
+from daybook.sources import csv_files, inputs, landed_csv, tables
+from daybook.sources.ledger import LoadLedger
 
 # ---------------------------------------------------------------- energy
 
 
 def energy_current(spark: SparkSession, base: str) -> DataFrame:
-    """Current readings: one row per site and day, latest revision, NaN as null."""
+    """Current readings: one row per site and day, latest revision, NaN as null. A CSV file is site 0."""
+    if csv_files.is_csv(base):
+        return csv_files.read_energy_csv(spark, base).withColumn("site_id", F.lit(0).cast("bigint"))
     return energy.current_readings(tables.energy_daily(spark, base))
 
 
+def _current_once(spark: SparkSession, base: str, *columns: str, lo: int | None = None, hi: int | None = None) -> DataFrame:
+    """A few columns of current readings, kept in the shared folder for reports that pass over them several times."""
+    ensure_checkpoint_dir(spark)
+    return in_year_range(energy_current(spark, base), lo, hi).select("site_id", "day", *columns).checkpoint()
+
+
 # Part of the stored table's folder name: a change to the merge rules starts a fresh table.
-CURRENT_TABLE_VERSION = "v2"
+CURRENT_TABLE_VERSION = "v3"
 
 
 def energy_readings_current(spark: SparkSession, base: str) -> DataFrame:
-    """Upsert all deliveries into the stored current-readings table and return it.
+    """Upsert new deliveries into the stored current-readings table and return it.
 
-    One current reading per site and day; rerunning over the same deliveries
-    leaves the table unchanged.
+    One current reading per site and day. Only files that came since the last run are merged; when
+    earlier files were replaced, the table is built anew.
     """
+    def merge(folder: str, files: list[str]) -> None:
+        upsert.upsert_readings(spark, spark.read.parquet(*files), folder)
+
     root = job_dir(spark, f"current_readings_{CURRENT_TABLE_VERSION}", base)
-    return upsert.upsert_readings(spark, tables.energy_daily(spark, base), root)
+    table = upsert.current_table(spark, inputs.follow(spark, root, [tables.table_path(base, "energy_daily")], merge))
+    return energy_current(spark, base).limit(0) if table is None else table
 
 
 def energy_readings_as_of(spark: SparkSession, base: str, as_of: dt.datetime | None = None) -> DataFrame:
@@ -51,19 +67,23 @@ def energy_calendar_enrich(spark: SparkSession, base: str) -> DataFrame:
     return energy.calendar_enrich(energy_current(spark, base))
 
 
-def energy_yearly_means(spark: SparkSession, base: str) -> DataFrame:
+def energy_yearly_means(spark: SparkSession, base: str, lo: int | None = None, hi: int | None = None,
+                        series: Sequence[str] | None = None) -> DataFrame:
     """Per site and year: mean daily consumption, wind, solar and supplied wind+solar."""
-    return in_key_order(energy.yearly_means(energy_current(spark, base)), ["site_id", "year"])
+    return in_key_order(energy.yearly_means(in_year_range(energy_current(spark, base), lo, hi), series), ["site_id", "year"])
 
 
-def energy_month_profile(spark: SparkSession, base: str) -> DataFrame:
+def energy_month_profile(spark: SparkSession, base: str, lo: int | None = None, hi: int | None = None,
+                         series: Sequence[str] | None = None) -> DataFrame:
     """Per site and month of year: mean of days across all years."""
-    return in_key_order(energy.month_profile(energy_current(spark, base)), ["site_id", "month"])
+    return in_key_order(energy.month_profile(in_year_range(energy_current(spark, base), lo, hi), series), ["site_id", "month"])
 
 
-def energy_seasonal_means(spark: SparkSession, base: str) -> DataFrame:
+def energy_seasonal_means(spark: SparkSession, base: str, lo: int | None = None, hi: int | None = None,
+                          series: Sequence[str] | None = None) -> DataFrame:
     """Per site and meteorological season: mean consumption, wind and solar, Spring to Winter."""
-    return in_listed_order(energy.seasonal_means(energy_current(spark, base)), "season", SEASONS, ["site_id"])
+    means = energy.seasonal_means(in_year_range(energy_current(spark, base), lo, hi), series)
+    return in_listed_order(means, "season", SEASONS, ["site_id"])
 
 
 def energy_season_year(spark: SparkSession, base: str, year: int | None = None) -> DataFrame:
@@ -89,9 +109,9 @@ def energy_renewables_stack(spark: SparkSession, base: str, lo: int | None = Non
     return energy.renewables_stack(energy_current(spark, base), lo, hi)
 
 
-def energy_mix_shares(spark: SparkSession, base: str) -> DataFrame:
+def energy_mix_shares(spark: SparkSession, base: str, lo: int | None = None, hi: int | None = None) -> DataFrame:
     """Per site: wind, solar and the rest of consumption, with each slice's share."""
-    return energy.mix_shares(energy_current(spark, base))
+    return energy.mix_shares(in_year_range(energy_current(spark, base), lo, hi))
 
 
 def energy_wind_solar_split(spark: SparkSession, base: str, lo: int | None = None,
@@ -103,7 +123,8 @@ def energy_wind_solar_split(spark: SparkSession, base: str, lo: int | None = Non
 def energy_value_histogram(spark: SparkSession, base: str, lo: int | None = None, hi: int | None = None,
                            series: Sequence[str] | None = None) -> DataFrame:
     """Per site and series: days per equal-width bin of daily values."""
-    return energy.value_histogram(energy_current(spark, base), lo, hi, series)
+    current = _current_once(spark, base, *energy.MEASURES, lo=lo, hi=hi)
+    return energy.value_histogram(current, series=series)
 
 
 def energy_timeseries_long(spark: SparkSession, base: str, lo: int | None = None, hi: int | None = None,
@@ -117,9 +138,10 @@ def energy_year_domain(spark: SparkSession, base: str) -> DataFrame:
     return in_key_order(energy.year_domain(energy_current(spark, base)), ["year"])
 
 
-def energy_site_kpis(spark: SparkSession, base: str) -> DataFrame:
+def energy_site_kpis(spark: SparkSession, base: str, lo: int | None = None, hi: int | None = None,
+                     series: Sequence[str] | None = None) -> DataFrame:
     """Per site: mean and peak consumption, wind and solar, year span and day count."""
-    return energy.site_kpis(energy_current(spark, base))
+    return energy.site_kpis(in_year_range(energy_current(spark, base), lo, hi), series)
 
 
 def energy_kpi_labels(spark: SparkSession, base: str) -> DataFrame:
@@ -159,7 +181,7 @@ def energy_revision_audit(spark: SparkSession, base: str) -> DataFrame:
 
 def energy_spike_days(spark: SparkSession, base: str, factor: float = 5.0) -> DataFrame:
     """Readings far above the site's median daily consumption."""
-    return energy.spike_days(energy_current(spark, base), factor)
+    return energy.spike_days(_current_once(spark, base, "consumption"), factor)
 
 
 def energy_rolling_week(spark: SparkSession, base: str) -> DataFrame:
@@ -169,7 +191,7 @@ def energy_rolling_week(spark: SparkSession, base: str) -> DataFrame:
 
 def energy_gap_fill(spark: SparkSession, base: str) -> DataFrame:
     """Every calendar day of each site's window, gaps filled by straight lines."""
-    return energy.gap_fill(energy_current(spark, base))
+    return energy.gap_fill(_current_once(spark, base, "consumption"))
 
 
 def renewables_growth_rate(spark: SparkSession, base: str) -> DataFrame:
@@ -227,25 +249,52 @@ def site_renewable_top(spark: SparkSession, base: str, k: int = 10) -> DataFrame
     return energy.site_renewable_top(energy_current(spark, base), k)
 
 
+def energy_capacity_factors(spark: SparkSession, base: str) -> DataFrame:
+    """Per site, month and source: the share of installed wind or solar capacity that was used."""
+    return grid.capacity_factors(energy_current(spark, base), tables.sites(spark, base))
+
+
+def energy_late_deliveries_local(spark: SparkSession, base: str, lag_days: int = 7) -> DataFrame:
+    """Late first deliveries, trial readings included, by the local calendar of each site's zone."""
+    columns = ["reading_id", "site_id", "day", "revision", "received_at"]
+    deliveries = tables.energy_daily(spark, base).select(columns).unionByName(tables.energy_trial(spark, base).select(columns))
+    return grid.late_deliveries_local(deliveries, tables.sites(spark, base), tables.zones(spark, base), lag_days)
+
+
+def zone_mix_shares(spark: SparkSession, base: str) -> DataFrame:
+    """Per grid zone and year: mean daily wind, solar and the rest of consumption, with shares."""
+    return grid.zone_mix_shares(zone_daily_totals(spark, base))
+
+
+def zone_low_renewable_spells(spark: SparkSession, base: str, max_share: float = 0.1) -> DataFrame:
+    """Spells of consecutive days on which wind and solar cover little of a zone's consumption."""
+    return grid.low_renewable_spells(zone_daily_totals(spark, base), max_share)
+
+
+def country_daily_files(spark: SparkSession, base: str) -> DataFrame:
+    """Write one daily CSV file per country, in the layout the energy file loads expect; returns their lines."""
+    days = grid.country_days(energy_current(spark, base), tables.sites(spark, base), tables.zones(spark, base))
+    return reports.write_country_files(spark, days, job_dir(spark, "country_files", base))
+
+
 # ---------------------------------------------------------------- sales
 
 Selection = Sequence[str | None] | None
 
 
 def sales_clean(spark: SparkSession, base: str, columns: Sequence[str] | None = None) -> DataFrame:
-    """Clean sales lines: one row per line_id, NaN money values as null."""
+    """Clean sales lines: one row per line_id, NaN money values as null. Every line of a CSV file counts."""
+    if csv_files.is_csv(base):
+        return csv_files.read_sales_csv(spark, base)
     return sales.clean_lines(tables.order_lines(spark, base), columns)
 
 
 def order_lines_clean(spark: SparkSession, base: str) -> DataFrame:
     """Remove re-sent copies and normalise NaN money values; writes the clean table and reads it back.
 
-    The table is written to the same folder on every run (overwritten), so a
-    rerun gives the same table.
+    Each run writes a new folder and then switches readers to it, so tables returned earlier stay readable.
     """
-    path = f"{job_dir(spark, 'order_lines_clean', base)}/clean_lines"
-    sales_clean(spark, base).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return reports.write_table(spark, sales_clean(spark, base), job_dir(spark, "order_lines_clean", base), "clean_lines")
 
 
 def sales_filtered_lines(spark: SparkSession, base: str, regions: Selection = None,
@@ -377,17 +426,32 @@ def sales_value_quantiles_approx(spark: SparkSession, base: str) -> DataFrame:
     return sales.value_quantiles(sales_clean(spark, base))
 
 
+def sales_customer_retention(spark: SparkSession, base: str) -> DataFrame:
+    """Per year of first order and later year: customers who ordered again and what they spent."""
+    return customers.retention(sales_clean(spark, base, ["line_id", "customer_code", "order_date", "sales"]))
+
+
+def sales_product_pairs(spark: SparkSession, base: str, min_orders: int = 1) -> DataFrame:
+    """Products bought together: orders holding both and how far that exceeds chance."""
+    lines = sales_clean(spark, base, ["line_id", "order_code", "product_code", "quantity"])
+    return customers.product_pairs(lines, min_orders)
+
+
 # ---------------------------------------------------------------- landed CSV files
 
 # Part of the load folder name: a change to the parsing rules gets a fresh
 # ledger instead of trusting files loaded under the old rules.
-LANDED_LOAD_VERSION = "v1"
+LANDED_LOAD_VERSION = "v2"
 
 
 def landed_tables(spark: SparkSession, base: str) -> ingest.LandedTables:
     """Run the landed-file load for ``base`` into the shared folder; return the committed tables."""
+    def load(folder: str, files: list[str]) -> None:
+        ingest.load_landed_files(spark, tables.landed_files(spark, base), tables.landed_lines(spark, base), folder)
+
     root = job_dir(spark, f"landed_csv_{LANDED_LOAD_VERSION}", base)
-    return ingest.load_landed_files(spark, tables.landed_files(spark, base), tables.landed_lines(spark, base), root)
+    landed = [tables.table_path(base, name) for name in ("landed_files", "landed_lines")]
+    return ingest.committed_tables(LoadLedger(spark, inputs.follow(spark, root, landed, load)))
 
 
 def energy_csv_ingest(spark: SparkSession, base: str) -> DataFrame:
@@ -410,6 +474,19 @@ def energy_csv_reconcile(spark: SparkSession, base: str) -> DataFrame:
     return ingest.csv_reconcile(energy_csv_ingest(spark, base), energy_current(spark, base))
 
 
+def energy_csv_report(spark: SparkSession, base: str, lo: int | None = None, hi: int | None = None,
+                      series: Sequence[str] | None = None) -> DataFrame:
+    """The full energy report from landed CSV files: every summary for one year range and series list."""
+    root = job_dir(spark, "energy_csv_report", base)
+    return reports.refresh_file_report(spark, energy_csv_ingest(spark, base), root, lo, hi, series)["summaries"]
+
+
+def energy_series_backfill(spark: SparkSession, base: str) -> DataFrame:
+    """One daily series per site: delivered readings, with landed CSV files filling what they lack."""
+    merged = file_reports.backfill(energy_current(spark, base), energy_csv_ingest(spark, base))
+    return reports.write_table(spark, merged, job_dir(spark, "energy_series", base), "series")
+
+
 def ingested_sales_daily_trend(spark: SparkSession, base: str) -> DataFrame:
     """Sales and line count per order date over loaded CSV sales lines."""
     return ingest.ingested_daily_trend(sales_csv_ingest(spark, base))
@@ -471,12 +548,12 @@ def order_loss_classifier(spark: SparkSession, base: str) -> DataFrame:
 
 def site_profile_clusters(spark: SparkSession, base: str, k: int = 4) -> DataFrame:
     """Sites grouped by the shape of their month-of-year consumption profile."""
-    return models.site_clusters(energy_current(spark, base), k)
+    return models.site_clusters(_current_once(spark, base, "consumption"), k)
 
 
 def consumption_forecast(spark: SparkSession, base: str, horizon: int = 28) -> DataFrame:
     """Each site's daily consumption forecast for the next ``horizon`` days."""
-    return models.consumption_forecast(energy_current(spark, base), horizon)
+    return models.consumption_forecast(_current_once(spark, base, "consumption"), horizon)
 
 
 def energy_daily_anomaly_model(spark: SparkSession, base: str, threshold: float = 6.0) -> DataFrame:

@@ -75,27 +75,27 @@ def calendar_enrich(current: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- calendar roll-ups
 
-def yearly_means(current: DataFrame) -> DataFrame:
+def yearly_means(current: DataFrame, series: Sequence[str] | None = None) -> DataFrame:
     """Per site and calendar year, mean of each measure's non-null values, rounded half to even at 2 places.
 
     ``wind_solar`` averages the supplied column, not wind + solar.
     """
     rows = current.withColumn("year", F.year("day"))
-    return grouped_means(rows, ["site_id", "year"], MEASURES)
+    return grouped_means(rows, ["site_id", "year"], check_series(series, default=MEASURES))
 
 
-def month_profile(current: DataFrame) -> DataFrame:
+def month_profile(current: DataFrame, series: Sequence[str] | None = None) -> DataFrame:
     """Per site and month of year (all years pooled): mean of days, rounded half to even at 2 places."""
     rows = with_calendar(current)
-    means = grouped_means(rows, ["site_id", "month", "month_name"], MEASURES)
-    return means.select("site_id", "month", "month_name", *MEASURES)
+    return grouped_means(rows, ["site_id", "month", "month_name"], check_series(series, default=MEASURES))
 
 
-def seasonal_means(current: DataFrame) -> DataFrame:
+def seasonal_means(current: DataFrame, series: Sequence[str] | None = None) -> DataFrame:
     """Per site and meteorological season (all years pooled), with ``season_rank`` 1 Spring .. 4 Winter."""
     rows = with_calendar(current)
-    means = grouped_means(rows, ["site_id", "season"], THREE)
-    return means.select("site_id", "season", season_rank("season").alias("season_rank"), *THREE)
+    chosen = check_series(series)
+    means = grouped_means(rows, ["site_id", "season"], chosen)
+    return means.select("site_id", "season", season_rank("season").alias("season_rank"), *chosen)
 
 
 def season_year(current: DataFrame, year: int | None = None) -> DataFrame:
@@ -169,11 +169,11 @@ def year_domain(current: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- key figures
 
-def site_kpis(current: DataFrame) -> DataFrame:
+def site_kpis(current: DataFrame, series: Sequence[str] | None = None) -> DataFrame:
     """Per site: mean and peak of each measure (exactly rounded to 1 place), year span and day count."""
     aggs = []
-    for m, short in (("consumption", "consumption"), ("wind", "wind"), ("solar", "solar")):
-        aggs += [round_exact(F.avg(m), 1).alias(f"avg_{short}"), round_exact(F.max(m), 1).alias(f"max_{short}")]
+    for m in check_series(series):
+        aggs += [round_exact(F.avg(m), 1).alias(f"avg_{m}"), round_exact(F.max(m), 1).alias(f"max_{m}")]
     aggs += [F.min(F.year("day")).alias("year_start"), F.max(F.year("day")).alias("year_end"),
              F.count("*").alias("total_days")]
     return current.groupBy("site_id").agg(*aggs)

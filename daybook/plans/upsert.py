@@ -20,7 +20,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType, TimestampType
@@ -28,23 +27,17 @@ from pyspark.sql.types import IntegerType, StringType, StructField, StructType,
 from daybook.operators.latest import latest_per_key
 from daybook.plans import energy
 from daybook.sources.ledger import new_run_id
+from daybook.sources.tables import stored
 
 MANIFEST_SCHEMA = StructType([
     StructField("year", IntegerType()), StructField("run", StringType()), StructField("written_at", TimestampType()),
 ])
 
 
-def _manifest(spark: SparkSession, root: str) -> DataFrame | None:
-    try:
-        return spark.read.schema(MANIFEST_SCHEMA).parquet(f"{root}/manifest")
-    except AnalysisException:
-        return None
-
-
 def current_table(spark: SparkSession, root: str, years: list[int] | None = None) -> DataFrame | None:
     """The committed current readings (optionally only some years); None before the first upsert."""
     root = root.rstrip("/")
-    manifest = _manifest(spark, root)
+    manifest = stored(spark, f"{root}/manifest", MANIFEST_SCHEMA)
     if manifest is None:
         return None
     if years is not None:

@@ -30,6 +30,10 @@ SALES_COLUMNS = {"Order Date": "order_date", "Region": "region", "Category": "ca
                  "Segment": "segment", "Sales": "sales", "Profit": "profit", "Quantity": "quantity"}
 
 
+def is_csv(path: str) -> bool:
+    return path.lower().endswith((".csv", ".csv.gz"))
+
+
 class MissingColumnsError(ValueError):
     def __init__(self, path: str, missing: Sequence[str]):
         super().__init__(f"{path}: missing required column(s) {', '.join(missing)}")

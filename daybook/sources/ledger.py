@@ -18,11 +18,12 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from daybook.sources.tables import stored
+
 LEDGER = "ledger"
 
 
@@ -39,13 +40,8 @@ class LoadLedger:
         return f"{self.root}/{name}"
 
     def _read(self, name: str, schema: StructType | None = None) -> DataFrame | None:
-        try:
-            reader = self.spark.read
-            if schema is not None:
-                reader = reader.schema(StructType(schema.fields + [StructField("run", StringType())]))
-            return reader.parquet(self.path(name))
-        except AnalysisException:
-            return None
+        with_run = None if schema is None else StructType(schema.fields + [StructField("run", StringType())])
+        return stored(self.spark, self.path(name), with_run)
 
     def entries(self) -> DataFrame | None:
         """Committed ledger rows (``input_id``, ``kind``, ``rows``, ``run``), or None before the first run."""

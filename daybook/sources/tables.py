@@ -8,11 +8,12 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-ENERGY_TABLES = ("energy_daily", "sites", "zones")
-SALES_TABLES = ("order_lines",)
-LANDED_TABLES = ("landed_files", "landed_lines")
+# What Spark reports for a folder that is missing or holds no finished file yet.
+NOTHING_WRITTEN = {"PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"}
 
 
 def table_path(base: str, name: str) -> str:
@@ -23,6 +24,20 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base, name))
 
 
+def stored(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame | None:
+    """The Parquet table a job keeps at ``path``, or None before its first write. Other errors are raised."""
+    try:
+        return (spark.read.schema(schema) if schema is not None else spark.read).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() in NOTHING_WRITTEN:
+            return None
+        raise
+
+
+def energy_trial(spark: SparkSession, base: str) -> DataFrame:
+    return read_table(spark, base, "energy_trial")
+
+
 def energy_daily(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "energy_daily")
 

@@ -17,12 +17,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructType
 
 from daybook.operators.latest import latest_per_key
+from daybook.sources.tables import stored
 
 
 class ChangeLog:
@@ -73,23 +73,17 @@ class ChangeLog:
                 empty = empty.add(p, LongType() if p == "batch" else IntegerType())
         return self.spark.createDataFrame([], empty)
 
-    def _read(self, path: str) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(path)
-        except AnalysisException:
-            return None
-
     def rows(self, before: int | None = None, snapshots_before: int | None = None) -> DataFrame:
         """Rows of batches before ``before`` (all when None), starting from the newest usable snapshot.
 
         Empty before the first batch.
         """
-        log = self._read(self.path)
+        log = stored(self.spark, self.path)
         if log is None:
             return self._empty()
         if before is not None:
             log = log.where(F.col("batch") < before)
-        snapshots = self._read(self.snapshot_path)
+        snapshots = stored(self.spark, self.snapshot_path)
         if snapshots is None:
             return log
         limit = snapshots_before if snapshots_before is not None else before
@@ -103,7 +97,7 @@ class ChangeLog:
         return base.unionByName(log.where(F.col("batch") > start))
 
     def batch_rows(self, batch_id: int) -> DataFrame:
-        log = self._read(self.path)
+        log = stored(self.spark, self.path)
         return self._empty() if log is None else log.where(F.col("batch") == int(batch_id))
 
     def current(self, before: int | None = None, snapshots_before: int | None = None) -> DataFrame:
