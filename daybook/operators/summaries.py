@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daybook.functions.calendar import MONTH_COLUMNS, month_name, season, season_rank
+from daybook.functions.calendar import MONTH_COLUMNS, month_name, season
 from daybook.functions.numeric import mean_rounded
 
 
@@ -55,7 +55,3 @@ def value_domains(df: DataFrame, dimensions: Sequence[str]) -> DataFrame:
     """Distinct values of each dimension as ``(dimension, value)``, nulls included."""
     stacked = df.unpivot([], [F.col(d).cast("string").alias(d) for d in dimensions], "dimension", "value")
     return stacked.distinct()
-
-
-def with_season_rank(df: DataFrame, column: str = "season") -> DataFrame:
-    return df.withColumn("season_rank", season_rank(column))
