@@ -10,11 +10,7 @@ Two rounding rules are in use by the reports:
 Spark's own ``round`` (half up) and ``bround`` (half even on the shortest
 decimal form) agree with neither, so they are not used for report figures.
 
-Rounded *means* use ``mean_rounded``: the values are summed exactly as
-decimals and sum / count is rounded half to even in integer arithmetic. A
-double sum depends on the order in which partitions are added, which can
-tip a mean that lies exactly halfway (398.025) either way; the exact form
-gives the same figure on every run and on every engine.
+Rounded *means* use ``mean_rounded``: ``round_scaled`` on the mean of the doubles.
 """
 
 from __future__ import annotations

@@ -100,8 +100,13 @@ class ChangeLog:
         log = stored(self.spark, self.path)
         return self._empty() if log is None else log.where(F.col("batch") == int(batch_id))
 
-    def current(self, before: int | None = None, snapshots_before: int | None = None) -> DataFrame:
-        """Newest row per key (by batch), in the table's own columns."""
-        latest = latest_per_key(self.rows(before, snapshots_before), self.keys, ["batch"],
+    def current(self, before: int | None = None, snapshots_before: int | None = None,
+                where: Column | None = None) -> DataFrame:
+        """Newest row per key (by batch), in the table's own columns.
+
+        ``where`` narrows the rows that are read; a key's rows must all pass it or all fail it.
+        """
+        rows = self.rows(before, snapshots_before)
+        latest = latest_per_key(rows if where is None else rows.where(where), self.keys, ["batch"],
                                 columns=self.schema.fieldNames())
         return latest.select(*self.schema.fieldNames())

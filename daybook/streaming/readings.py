@@ -110,9 +110,9 @@ def readings_tables(spark: SparkSession, root: str, snapshot_every: int = SNAPSH
         current=ChangeLog(spark, f"{root}/current", energy.KEY, READING_SCHEMA, partitions=["year"],
                           sort_by=["day"], derived={"year": F.year("day")}, snapshot_every=snapshot_every),
         yearly=ChangeLog(spark, f"{root}/yearly_sums", ["site_id", "year"], YEARLY_SUMS_SCHEMA,
-                         snapshot_every=snapshot_every),
+                         partitions=["year"], snapshot_every=snapshot_every),
         zone_daily=ChangeLog(spark, f"{root}/zone_daily_sums", ["zone_id", "day"], ZONE_SUMS_SCHEMA,
-                             snapshot_every=snapshot_every),
+                             partitions=["year"], derived={"year": F.year("day")}, snapshot_every=snapshot_every),
     )
 
 
@@ -129,10 +129,13 @@ def _delta_sums(measures: list[str]) -> list[Column]:
     return out
 
 
-def _add(log: ChangeLog, deltas: DataFrame, keys: list[str], batch_id: int) -> DataFrame:
-    """Stored sums of the groups in ``deltas`` (as of earlier batches) plus the deltas."""
+def _add(log: ChangeLog, deltas: DataFrame, keys: list[str], batch_id: int, years: list[int]) -> DataFrame:
+    """Stored sums of the groups in ``deltas`` (as of earlier batches) plus the deltas.
+
+    The deltas fall into ``years``, so only those partitions of the stored sums are read.
+    """
     fields = [f for f in log.schema.fieldNames() if f not in keys]
-    before = log.current(before=batch_id).join(deltas.select(*keys), keys, "left_semi")
+    before = log.current(before=batch_id, where=F.col("year").isin(years)).join(deltas.select(*keys), keys, "left_semi")
     both = before.select(*keys, *fields).unionByName(deltas.select(*keys, *fields))
 
     def combine(f: str) -> Column:
@@ -166,13 +169,13 @@ def _apply_batch(store: ReadingsTables, touched: DataFrame, batch_id: int,
     try:
         yearly = deltas.groupBy("site_id", F.year("day").alias("year")).agg(
             F.sum("sign").alias("days"), *_delta_sums(energy.MEASURES))
-        store.yearly.write(_add(store.yearly, yearly, ["site_id", "year"], batch_id), batch_id)
+        store.yearly.write(_add(store.yearly, yearly, ["site_id", "year"], batch_id, years), batch_id)
 
         if sites is not None and zones is not None:
             zoned = deltas.join(energy.site_zones(sites, zones), "site_id")
             zone_daily = zoned.groupBy("zone_id", "zone_code", "day").agg(
                 F.sum("sign").alias("sites_reporting"), *_delta_sums(energy.THREE))
-            store.zone_daily.write(_add(store.zone_daily, zone_daily, ["zone_id", "day"], batch_id), batch_id)
+            store.zone_daily.write(_add(store.zone_daily, zone_daily, ["zone_id", "day"], batch_id, years), batch_id)
     finally:
         deltas.unpersist()
 
