@@ -13,7 +13,7 @@ rows. For those keys the batch:
    touched years are listed and only row groups holding touched days are read;
 2. turns "new minus previous" into signed deltas of sums and counts, and adds
    them to the stored sums of the (site, year) and (zone, day) groups they
-   belong to; sums are kept as exact decimals, so retracting a corrected value
+   belong to, reading only the touched years; sums are kept as exact decimals, so retracting a corrected value
    leaves no rounding residue;
 3. appends the new current rows, the updated yearly sums and the updated
    zone-day sums to their change logs under the batch's own partition.
