@@ -2,14 +2,22 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from daybook.llm.texts import MULTIPLIER, hash_all, map_slices, mix, split_words, window_hashes
 from daybook.session import ensure_checkpoint_dir
 
 MAX_RATIO = 0.1
 MIN_PAGES = 5
 BROADCAST_LINES = 500_000
+RUN_WORDS = 5
+# Two pages count as copies when all minima of a band agree: nearly sure from 80 % alike, rare below 40 %.
+BANDS, BAND_ROWS = 8, 4
+SEEDS = mix(np.arange(1, BANDS * BAND_ROWS + 1, dtype=np.uint64)) | np.uint64(1)
+RUNS_AT_ONCE = 4096
+PAGE_COLUMNS = {"host": "string", "page": "long", "lines": "array<long>", "bands": "array<long>"}
 
 
 def _line_hashes():
@@ -17,14 +25,47 @@ def _line_hashes():
     return F.transform(F.split("text", "\n", -1), lambda x: F.when(F.trim(x, F.lit(" \t\r")) != "", F.xxhash64(F.trim(x, F.lit(" \t\r")))))
 
 
+def page_bands(text: str) -> np.ndarray:
+    """One key for each band of a text's smallest hashes of word runs; near copies share most of them."""
+    words = hash_all(split_words(text))
+    runs = window_hashes(words, max(1, min(RUN_WORDS, len(words))))
+    least = np.full(len(SEEDS), np.iinfo(np.uint64).max)
+    for start in range(0, len(runs), RUNS_AT_ONCE):
+        np.minimum(least, (runs[start:start + RUNS_AT_ONCE, None] * SEEDS).min(axis=0), out=least)
+    keys = np.arange(BANDS, dtype=np.uint64)
+    for values in least.reshape(BANDS, BAND_ROWS).T:
+        keys = mix(keys * MULTIPLIER + values)
+    return keys.view(np.int64)
+
+
+def distinct_pages(documents: DataFrame) -> DataFrame:
+    """(host, page, lines) of the pages of (host, text) that are no copy or near copy of another page of their host.
+
+    A page stands for its copies if it is the smallest in each of its bands. Every group of copies has such a
+    page, as its smallest one always is.
+    """
+    def describe(part: dict[str, list]) -> dict:
+        return {name: part[name] for name in ("host", "page", "lines")} | {"bands": [page_bands(text) for text in part["text"]]}
+
+    hashed = documents.select("host", F.xxhash64("text").alias("page"), "text",
+                              F.array_distinct(F.filter(_line_hashes(), F.isnotnull)).alias("lines"))
+    pages = map_slices(hashed, describe, PAGE_COLUMNS).dropDuplicates(["host", "page"]).checkpoint()
+    first = (pages.select("host", "page", F.explode("bands").alias("band")).groupBy("host", "band").agg(F.min("page").alias("page"))
+             .groupBy("host", "page").agg(F.count("*").alias("bands")).where(F.col("bands") == BANDS))
+    return pages.select("host", "page", "lines").join(first.select("host", "page"), ["host", "page"])
+
+
 def boilerplate_lines(documents: DataFrame, max_ratio: float = MAX_RATIO, min_pages: int = MIN_PAGES) -> DataFrame:
     """(host, line) of every line that stands on more than ``max_ratio`` of its host's pages, and on ``min_pages``.
 
-    A host has few of them, as each takes up a set share of all its pages' lines.
+    Copies and near copies of a page count once, in the line's pages and in the host's, so that a text that is
+    copied often does not turn into boilerplate. A host has few such lines, as each takes up a set share of all
+    its pages' lines.
     """
-    lines = (documents.select("host", F.explode(F.array_distinct(F.filter(_line_hashes(), F.isnotnull))).alias("line"))
+    pages = distinct_pages(documents).checkpoint()
+    lines = (pages.select("host", F.explode("lines").alias("line"))
              .groupBy("host", "line").agg(F.count("*").alias("pages")).where(F.col("pages") >= min_pages))
-    totals = documents.groupBy("host").agg(F.count("*").alias("host_pages"))
+    totals = pages.groupBy("host").agg(F.count("*").alias("host_pages"))
     return (lines.join(totals, "host").where(F.col("pages") > max_ratio * F.col("host_pages"))
             .select("host", "line", "pages", "host_pages"))
 
@@ -35,7 +76,7 @@ def drop_site_lines(documents: DataFrame, host: str = "source", max_ratio: float
 
     Adds ``lines_total`` and ``lines_dropped``. Lines are compared without the blanks around them, and a
     line counts once per page. Pages without a host form one host of their own. A null text stays null
-    with no lines; an empty one stays empty. Repeated rows count as separate pages.
+    with no lines; an empty one stays empty. Copies and near copies of a page count as one page.
     """
     spark = documents.sparkSession
     ensure_checkpoint_dir(spark)

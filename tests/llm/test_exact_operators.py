@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from daybook.llm import decontamination, hilbert_shards, packing, recompression, signature_trees, site_lines
 from daybook.llm.components import connected_components
 
@@ -162,6 +163,26 @@ def test_shards_are_even_and_gapless(spark):
     assert all(a[1] <= b[0] for a, b in zip(edges, edges[1:], strict=False))
 
 
+@pytest.mark.parametrize("edited", [False, True])
+def test_a_page_copied_by_a_third_of_its_site_stays_readable(spark, edited):
+    rng = random.Random(5)
+
+    def lines(count):
+        return [" ".join(f"w{rng.randrange(5000)}" for _ in range(12)) for _ in range(count)]
+
+    story, rows = lines(12), []
+    for k in range(300):
+        text = list(story) if k % 3 == 0 else lines(6)
+        if k % 3 == 0 and edited:
+            text[rng.randrange(12)] += f" edit{k}"
+        rows.append((k, "\n".join(["Home | About", *text]), "en", "news", 0))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    cleaned = corpus_pipeline.drop_boilerplate_lines(spark, docs, "").checkpoint()
+    assert {row.doc_id: row.text for row in cleaned.collect()} == {k: text.removeprefix("Home | About\n") for k, text, *_ in rows}
+    kept = corpus_pipeline.keep_one_of_similar(spark, cleaned, "").select("doc_id").collect()
+    assert sorted(row.doc_id for row in kept) == [0] + [k for k in range(300) if k % 3]
+
+
 def test_site_lines_go_only_where_their_site_repeats_them(spark):
     rows = [(k, f"own line {k}\n Home | About \n\nlast {k}", "shop") for k in range(40)]
     rows += [(100 + k, "Home | About\nmore" if k == 0 else f"text {k}", "blog") for k in range(40)]
