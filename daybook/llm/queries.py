@@ -55,7 +55,7 @@ def toxicity_scores(spark: SparkSession, base: str) -> DataFrame:
 
 
 def documents_without_site_lines(spark: SparkSession, base: str) -> DataFrame:
-    """Every document without the lines that its source repeats on more than a tenth of its pages."""
+    """Every document without the lines that its source repeats on many different pages."""
     return (drop_site_lines(read_table(spark, base, "documents"))
             .select("doc_id", "source", "lines_total", "lines_dropped", "text"))
 

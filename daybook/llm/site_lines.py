@@ -1,4 +1,4 @@
-"""Boilerplate lines: drop what too many pages of the same host repeat."""
+"""Boilerplate lines: drop what too many pages of the same host, or of many small hosts, repeat."""
 
 from __future__ import annotations
 
@@ -6,11 +6,12 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daybook.llm.texts import MULTIPLIER, hash_all, map_slices, mix, split_words, window_hashes
+from daybook.llm.texts import MULTIPLIER, hash_all, map_slices, mix, small_enough, split_words, window_hashes
 from daybook.session import ensure_checkpoint_dir
 
-MAX_RATIO = 0.1
-MIN_PAGES = 5
+MAX_RATIO = 0.005
+MIN_PAGES = 3
+MIN_HOSTS = 5
 BROADCAST_LINES = 500_000
 RUN_WORDS = 5
 # Two pages count as copies when all minima of a band agree: nearly sure from 80 % alike, rare below 40 %.
@@ -38,41 +39,54 @@ def page_bands(text: str) -> np.ndarray:
     return keys.view(np.int64)
 
 
-def distinct_pages(documents: DataFrame) -> DataFrame:
-    """(host, page, lines) of the pages of (host, text) that are no copy or near copy of another page of their host.
-
-    A page stands for its copies if it is the smallest in each of its bands. Every group of copies has such a
-    page, as its smallest one always is.
-    """
+def describe_pages(documents: DataFrame) -> DataFrame:
+    """(host, page, lines, bands) of every different text of a host in (host, text)."""
     def describe(part: dict[str, list]) -> dict:
         return {name: part[name] for name in ("host", "page", "lines")} | {"bands": [page_bands(text) for text in part["text"]]}
 
-    hashed = documents.select("host", F.xxhash64("text").alias("page"), "text",
+    hashed = documents.select("host", F.xxhash64("host", "text").alias("page"), "text",
                               F.array_distinct(F.filter(_line_hashes(), F.isnotnull)).alias("lines"))
-    pages = map_slices(hashed, describe, PAGE_COLUMNS).dropDuplicates(["host", "page"]).checkpoint()
-    first = (pages.select("host", "page", F.explode("bands").alias("band")).groupBy("host", "band").agg(F.min("page").alias("page"))
-             .groupBy("host", "page").agg(F.count("*").alias("bands")).where(F.col("bands") == BANDS))
-    return pages.select("host", "page", "lines").join(first.select("host", "page"), ["host", "page"])
+    return map_slices(hashed, describe, PAGE_COLUMNS).dropDuplicates(["page"])
+
 
+def without_copies(pages: DataFrame, *within: str) -> DataFrame:
+    """(host, lines) of the pages that are no copy or near copy of another page with the same ``within``.
 
-def boilerplate_lines(documents: DataFrame, max_ratio: float = MAX_RATIO, min_pages: int = MIN_PAGES) -> DataFrame:
+    A page stands for its copies if it is the smallest in each of its bands. Every group of copies has such a
+    page, as its smallest one always is.
+    """
+    first = (pages.select(*within, "page", F.explode("bands").alias("band")).groupBy(*within, "band").agg(F.min("page").alias("page"))
+             .groupBy("page").agg(F.count("*").alias("bands")).where(F.col("bands") == BANDS).select("page"))
+    return pages.select("page", "host", "lines").join(first, "page").select("host", "lines")
+
+
+def boilerplate_lines(documents: DataFrame, max_ratio: float = MAX_RATIO, min_pages: int = MIN_PAGES,
+                      min_hosts: int = MIN_HOSTS) -> DataFrame:
     """(host, line) of every line that stands on more than ``max_ratio`` of its host's pages, and on ``min_pages``.
 
-    Copies and near copies of a page count once, in the line's pages and in the host's, so that a text that is
-    copied often does not turn into boilerplate. A host has few such lines, as each takes up a set share of all
-    its pages' lines.
+    Hosts with too few pages for that ratio are also judged together: a line goes from all of them if it stands
+    on more than ``max_ratio`` of their pages, and on ``min_hosts`` hosts. Copies and near copies of a page count
+    once, in the line's pages and in the total, so that a text that is copied often does not turn into
+    boilerplate. A host has few such lines, as each takes up a set share of all its pages' lines.
     """
-    pages = distinct_pages(documents).checkpoint()
-    lines = (pages.select("host", F.explode("lines").alias("line"))
-             .groupBy("host", "line").agg(F.count("*").alias("pages")).where(F.col("pages") >= min_pages))
-    totals = pages.groupBy("host").agg(F.count("*").alias("host_pages"))
-    return (lines.join(totals, "host").where(F.col("pages") > max_ratio * F.col("host_pages"))
-            .select("host", "line", "pages", "host_pages"))
+    pages = describe_pages(documents).checkpoint()
+    own = without_copies(pages, "host").checkpoint()
+    totals = own.groupBy("host").agg(F.count("*").alias("host_pages")).checkpoint()
+    repeated = (own.select("host", F.explode("lines").alias("line")).groupBy("host", "line").agg(F.count("*").alias("pages"))
+                .where(F.col("pages") >= min_pages).join(totals, "host").where(F.col("pages") > max_ratio * F.col("host_pages")))
+
+    few = pages.join(small_enough(totals.where(max_ratio * F.col("host_pages") < min_pages).select("host")), "host", "left_semi")
+    together = without_copies(few).checkpoint()
+    shared = (together.select("host", F.explode("lines").alias("line")).groupBy("line", "host").agg(F.count("*").alias("pages"))
+              .groupBy("line").agg(F.count("*").alias("hosts"), F.sum("pages").alias("pages"))
+              .where((F.col("hosts") >= min_hosts) & (F.col("pages") > max_ratio * together.count())).select("line").checkpoint())
+    spread = few.select("host", F.explode("lines").alias("line")).join(small_enough(shared), "line", "left_semi")
+    return repeated.select("host", "line").unionByName(spread.select("host", "line")).distinct()
 
 
 def drop_site_lines(documents: DataFrame, host: str = "source", max_ratio: float = MAX_RATIO,
-                    min_pages: int = MIN_PAGES) -> DataFrame:
-    """Rewrite ``text`` without the lines that its host repeats; all other columns stay as they are.
+                    min_pages: int = MIN_PAGES, min_hosts: int = MIN_HOSTS) -> DataFrame:
+    """Rewrite ``text`` without its host's boilerplate lines; all other columns stay as they are.
 
     Adds ``lines_total`` and ``lines_dropped``. Lines are compared without the blanks around them, and a
     line counts once per page. Pages without a host form one host of their own. A null text stays null
@@ -81,7 +95,7 @@ def drop_site_lines(documents: DataFrame, host: str = "source", max_ratio: float
     spark = documents.sparkSession
     ensure_checkpoint_dir(spark)
     pages = documents.select(F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host"), "text").where("text IS NOT NULL")
-    common = boilerplate_lines(pages, max_ratio, min_pages).select("host", "line").checkpoint()
+    common = boilerplate_lines(pages, max_ratio, min_pages, min_hosts).checkpoint()
     found = common.groupBy("host").agg(F.collect_list("line").alias("__common"))
     # Few lines per host, but any number of hosts: sent to every task only up to a fixed number of lines.
     if common.count() <= BROADCAST_LINES:

@@ -183,6 +183,24 @@ def test_a_page_copied_by_a_third_of_its_site_stays_readable(spark, edited):
     assert sorted(row.doc_id for row in kept) == [0] + [k for k in range(300) if k % 3]
 
 
+def test_rare_site_lines_go_from_large_and_small_sites(spark):
+    rng = random.Random(6)
+
+    def lines(count):
+        return [" ".join(f"w{rng.randrange(5000)}" for _ in range(12)) for _ in range(count)]
+
+    mirrored = lines(5)
+    rows = [(["Subscribe now"] if k % 50 == 0 else []) + lines(4) + (["Said once or twice"] if k in (7, 8) else []) for k in range(700)]
+    rows = [("large", text) for text in rows]
+    for k in range(12):
+        rows += [(f"small{k}", [*lines(4), *(["All rights reserved"] if n == 0 else [])]) for n in range(8)]
+        rows.append((f"small{k}", mirrored))
+    docs = spark.createDataFrame([(k, "\n".join(text), site) for k, (site, text) in enumerate(rows)], "doc_id long, text string, source string")
+    found = {row.doc_id: row.text for row in site_lines.drop_site_lines(docs).collect()}
+    gone = {"Subscribe now", "All rights reserved"}
+    assert found == {k: "\n".join(line for line in text if line not in gone) for k, (_, text) in enumerate(rows)}
+
+
 def test_site_lines_go_only_where_their_site_repeats_them(spark):
     rows = [(k, f"own line {k}\n Home | About \n\nlast {k}", "shop") for k in range(40)]
     rows += [(100 + k, "Home | About\nmore" if k == 0 else f"text {k}", "blog") for k in range(40)]
