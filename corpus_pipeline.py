@@ -17,7 +17,7 @@ from daybook.llm.language_id import keep_identified, learn_languages
 from daybook.llm.packing import pack
 from daybook.llm.signature_trees import group_similar
 from daybook.llm.site_lines import drop_site_lines
-from daybook.llm.texts import without_documents
+from daybook.llm.texts import small_enough, without_documents
 from daybook.session import shared_dir
 from daybook.sources.tables import read_table
 
@@ -33,8 +33,19 @@ def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents that are at least 80 % alike in five-word runs, keep the one with the smallest id."""
-    return without_documents(docs, group_similar(docs).where("doc_id <> component_id")).select(docs.columns)
+    """Of documents that are at least 80 % alike in five-word runs, keep the one with the smallest id.
+
+    Ids may repeat or be missing: rows are told apart by a number of their own, stored with them because it
+    could change when the input is read again. Different texts with the same id all stay; a document without
+    an id is kept only if none of its group has one.
+    """
+    folder = f"{shared_dir(spark).rstrip('/')}/numbered-{uuid.uuid4().hex}"
+    docs.withColumn("__row", F.monotonically_increasing_id()).write.parquet(folder)
+    rows = spark.read.parquet(folder)
+    groups = group_similar(rows.select(F.col("__row").alias("doc_id"), "text")).select(F.col("doc_id").alias("__row"), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "__row"))
+    kept = groups.join(rows.select("__row", "doc_id"), "__row").groupBy("component_id").agg(first.alias("first")).select("first.__row")
+    return rows.join(small_enough(kept.checkpoint()), "__row", "left_semi").select(docs.columns)
 
 
 def drop_benchmark_quotes(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

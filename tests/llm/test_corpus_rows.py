@@ -93,3 +93,11 @@ def test_pipeline_keeps_columns_and_packs_what_is_left(spark):
         before = docs.count()
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, base)
     assert packed.select("doc_id").distinct().count() == before
+
+
+def test_one_of_similar_stays_where_ids_repeat_or_are_missing(spark):
+    one, two, three, four = (" ".join(f"{name}{k}" for k in range(60)) for name in "abcd")
+    rows = [(None, one), (5, one), (5, one), (2, one + " end"), (2, one + " end"), (7, two), (7, three), (None, four), (None, four)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [(row.doc_id, row.text) for row in corpus_pipeline.keep_one_of_similar(spark, docs, "").collect()]
+    assert sorted(kept, key=str) == sorted([(2, one + " end"), (7, two), (7, three), (None, four)], key=str)
