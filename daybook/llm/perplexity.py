@@ -16,7 +16,7 @@ WINDOW = 8
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
 FENCE = 2.0
-SAMPLING_ERRORS = 2.0
+SAMPLING_ERRORS = 1.0
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 COLUMNS = {"doc_id": "long", **dict.fromkeys(COUNTS, "long"), "language": "string", "log_perplexity": "double",
            "tolerance": "double"}
@@ -50,7 +50,7 @@ def apply_quality_rules(documents: DataFrame) -> DataFrame:
     A modified Kneser-Ney model of characters is counted per language over all documents. A text is
     kept if it has 20 words or more, at most 30 % of them in repeated runs, and a log perplexity within
     its language's band: the quartiles of the documents that pass the first rules, widened by twice
-    their distance and twice the sampling error of a text of that length. Documents without a language form a group of their own. A null or empty text
+    their distance and the sampling error of a text of that length. Documents without a language form a group of their own. A null or empty text
     has no words and fails; repeated rows are judged alike; other columns are ignored.
     """
     ensure_checkpoint_dir(documents.sparkSession)

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
 import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from daybook.llm import char_models, language_id, perplexity
 from daybook.llm.texts import split_words
@@ -79,3 +81,14 @@ def test_bands_reject_text_unlike_its_language(spark, corpus):
     kept = {row.doc_id: row.kept for row in perplexity.apply_quality_rules(frame).collect()}
     assert not kept[900] and not kept[901]
     assert sum(kept.values()) >= 0.97 * len(corpus[0])
+
+
+def test_rows_of_loose_words_are_rejected_and_clean_texts_kept(spark):
+    base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    docs = spark.read.parquet(f"{base}/documents.parquet")
+    loose = (F.col("quality") == 0) & (F.size(F.split("text", r" \| ")) > 5)
+    judged = (perplexity.apply_quality_rules(docs).where("language = 'en' AND NOT base_failed").select("doc_id", "kept")
+              .join(docs, "doc_id").join(spark.read.parquet(f"{base}/labels.parquet"), "doc_id"))
+    rejected = (~F.col("kept")).cast("int")
+    junk, clean = judged.agg(F.avg(F.when(loose, rejected)), F.avg(F.when(F.col("quality") == 1, rejected))).first()
+    assert junk > 0.8 and clean < 0.01
