@@ -16,10 +16,12 @@ from daybook.llm.signature_trees import group_similar
 from daybook.llm.site_lines import drop_site_lines
 from daybook.llm.texts import remainder_of
 from daybook.llm.toxicity import score_toxicity
+from daybook.llm.url_filter import ALLOW, BLOCK, Rule, filter_urls
 from daybook.sources.tables import read_table
 
 LABEL_FOLDS, HELD_OUT_LABELS = 4, 2
 LANGUAGE_FOLDS, HELD_OUT_LANGUAGES = 5, 0
+SITE_RULES = (Rule("net", "/", BLOCK), Rule("example.net", "/en/", ALLOW), Rule("example.com", "/de/", BLOCK), Rule("org", "/fr/", ALLOW))
 
 
 def held_out(folds: int, fold: int) -> Column:
@@ -84,3 +86,9 @@ def document_languages(spark: SparkSession, base: str) -> DataFrame:
     model = learn_languages(documents.where(~held_out(LANGUAGE_FOLDS, HELD_OUT_LANGUAGES)))
     return (predict_languages(documents, model)
             .select("doc_id", held_out(LANGUAGE_FOLDS, HELD_OUT_LANGUAGES).alias("held_out"), "lang_pred", "score", "accepted"))
+
+
+def judged_urls(spark: SparkSession, base: str) -> DataFrame:
+    """Whether each page's address is allowed, by rule or by how it reads."""
+    return (filter_urls(read_table(spark, base, "pages").select("page_id", "url"), SITE_RULES)
+            .select("page_id", "host", "path", "rule", "verdict", "score"))
