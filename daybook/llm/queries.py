@@ -14,6 +14,7 @@ from daybook.llm.quality_gam import learn_quality, score_quality
 from daybook.llm.recompression import remove_repeats
 from daybook.llm.signature_trees import group_similar
 from daybook.llm.site_lines import drop_site_lines
+from daybook.llm.source_audit import audit_sources
 from daybook.llm.texts import remainder_of
 from daybook.llm.toxicity import score_toxicity
 from daybook.llm.url_filter import ALLOW, BLOCK, Rule, filter_urls
@@ -92,3 +93,8 @@ def judged_urls(spark: SparkSession, base: str) -> DataFrame:
     """Whether each page's address is allowed, by rule or by how it reads."""
     return (filter_urls(read_table(spark, base, "pages").select("page_id", "url"), SITE_RULES)
             .select("page_id", "host", "path", "rule", "verdict", "score"))
+
+
+def source_vocabulary(spark: SparkSession, base: str) -> DataFrame:
+    """How far each language's sources lie apart in their words, and the words that set each one off."""
+    return audit_sources(read_table(spark, base, "documents"))
