@@ -17,7 +17,6 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,7 +32,6 @@ CHUNK_CHARS = 200_000
 BINS = 2_000
 WIDEST = 10.0
 COUNT_COLUMNS = {"gram": "long", "context": "long", "allowed": "long", "blocked": "long"}
-CHUNK_COLUMNS = {"chunk": "long", "address": "binary"}
 ASKED_COLUMNS = {"chunk": "long", "gram": "long"}
 SCORE_COLUMNS = {"address": "binary", "score": "double"}
 STATISTICS = ("seen", "total", "kinds")
@@ -133,18 +131,10 @@ def log_ratios(addresses: list[bytes], keys: np.ndarray, statistics: dict[str, n
 
 
 def in_chunks(addresses: DataFrame, chars: int = CHUNK_CHARS) -> DataFrame:
-    """(chunk, address): neighbouring rows together, about ``chars`` characters to a chunk."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chunk, filled = TaskContext.get().partitionId() << 33, 0
-        for rows in slices(batches):
-            chunks = []
-            for address in rows["address"]:
-                if filled > chars:
-                    chunk, filled = chunk + 1, 0
-                chunks.append(chunk)
-                filled += len(address) + 1
-            yield to_batch(rows | {"chunk": chunks}, CHUNK_COLUMNS)
-    return addresses.select("address").mapInArrow(run, schema_ddl(CHUNK_COLUMNS)).checkpoint()
+    """(chunk, address), about ``chars`` characters to a chunk, however the addresses are stored."""
+    total = addresses.agg(F.sum(F.length("address") + 1)).first()[0] or 0
+    chunk = F.pmod(F.xxhash64(F.lit("chunk"), "address"), F.lit(-(-total // chars) or 1))
+    return addresses.select(chunk.alias("chunk"), "address").repartition("chunk").checkpoint()
 
 
 def score_addresses(addresses: DataFrame, model: DataFrame) -> DataFrame:
@@ -153,11 +143,10 @@ def score_addresses(addresses: DataFrame, model: DataFrame) -> DataFrame:
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in slices(batches, 4096):
-            chunk = np.array(rows["chunk"])
-            for one in np.unique(chunk):
-                grams, _, _ = address_grams([a for a, c in zip(rows["address"], rows["chunk"], strict=True) if c == one])
+            for chunk in set(rows["chunk"]):
+                grams, _, _ = address_grams([a for a, c in zip(rows["address"], rows["chunk"], strict=True) if c == chunk])
                 keys = np.unique(np.r_[0, grams.ravel()])
-                yield to_batch({"chunk": np.full(len(keys), one), "gram": keys}, ASKED_COLUMNS)
+                yield to_batch({"chunk": np.full(len(keys), chunk), "gram": keys}, ASKED_COLUMNS)
 
     def score(chunk: pa.Table, known: pa.Table) -> pa.Table:
         known = known.sort_by("gram")
@@ -167,7 +156,7 @@ def score_addresses(addresses: DataFrame, model: DataFrame) -> DataFrame:
         ratios = log_ratios(addresses, keys, found) if len(keys) and addresses else np.zeros(len(addresses))
         return pa.table({"address": chunk.column("address"), "score": pa.array(ratios, pa.float64())})
 
-    asked = chunks.mapInArrow(ask, schema_ddl(ASKED_COLUMNS)).join(model, "gram").dropDuplicates(["chunk", "gram"])
+    asked = chunks.mapInArrow(ask, schema_ddl(ASKED_COLUMNS)).distinct().join(model, "gram")
     return chunks.groupBy("chunk").cogroup(asked.groupBy("chunk")).applyInArrow(score, schema_ddl(SCORE_COLUMNS))
 
 
