@@ -33,7 +33,7 @@ PIECE_COLUMNS = {"doc_id": "long", "start": "long", "length": "long", "ids_crc32
                  "sequence_id": "long", "offset": "long"}
 
 
-PROBES = ("Word", "Straße", "ÉTÉ", "ñandú")
+PROBES = ("Word", "Straße", "ÉTÉ", "ñandú", "E\u0301t", "ABC-Def.", "\u0130I")
 
 
 @cache
@@ -50,65 +50,68 @@ def _word_ids(tokenizer, words: list[str]) -> list[bytes]:
 
 def _latin_ids(tokenizer, word: str) -> bytes | None:
     """Ids of a word of Latin letters alone, which needs no splitting: the merges are applied to it directly."""
-    word = normalize("NFC", word).lower()
-    if not word.isalpha() or max(word) >= "\u0250":
+    if not word.isalpha():
         return None
-    named = word if word.isascii() else word.encode().decode("latin-1").translate(_byte_names())
-    return array("I", [token.id for token in tokenizer.model.tokenize(named)]).tobytes()
+    if not word.isascii():
+        word = normalize("NFC", word).lower()
+        if max(word) >= "\u0250" or not word.isalpha():
+            return None
+        word = word.encode().decode("latin-1").translate(_byte_names())
+    return array("I", [token.id for token in tokenizer.model.tokenize(word)]).tobytes()
 
 
 @cache
 def _tokenizer(path: str):
-    """The tokenizer, whether it treats Latin words as ``_latin_ids`` does, and the words known so far."""
+    """The tokenizer, and whether case means nothing to it and Latin words go by ``_latin_ids``."""
     from tokenizers import Tokenizer
     tokenizer = Tokenizer.from_file(path)
-    return tokenizer, [_latin_ids(tokenizer, word) for word in PROBES] == _word_ids(tokenizer, list(PROBES)), {}
+    folded = [word.encode().lower().decode() for word in PROBES]
+    expected = _word_ids(tokenizer, list(PROBES))
+    plain = _word_ids(tokenizer, folded) == expected and all(
+        _latin_ids(tokenizer, word) in (None, ids) for word, ids in zip(folded, expected, strict=True))
+    return tokenizer, plain
 
 
-def _learn_words(tokenizer, direct: bool, known: dict[bytes, bytes], new: set[bytes]) -> None:
+def _learn_words(tokenizer, plain: bool, known: dict[bytes, bytes], new: set[bytes]) -> None:
     """Add the ids of new words. A full stop or comma after a plain word is a token of its own."""
     rest = []
+    marks = dict(zip((b".", b","), _word_ids(tokenizer, [".", ","]), strict=True))
     for word in new:
-        stem, mark = (word[:-1], word[-1:]) if word[-1:] in (b".", b",") else (word, b"")
-        ids = None
-        if direct:
-            ids = known.get(stem) if stem.isalpha() else None
-            ids = ids or _latin_ids(tokenizer, stem.decode())
+        mark = word[-1:]
+        stem = word[:-1] if mark in marks else word
+        ids = known.get(stem) if plain and stem.isalpha() else None
+        if ids is None and plain:
+            ids = _latin_ids(tokenizer, stem.decode())
         if ids is None:
             rest.append(word)
         else:
-            known[stem] = ids
-            if mark:
-                if mark not in known:
-                    known[mark] = _word_ids(tokenizer, [mark.decode()])[0]
-                known[word] = ids + known[mark]
+            known[word] = ids + marks[mark] if mark in marks else ids
     known.update(zip(rest, _word_ids(tokenizer, [word.decode() for word in rest]), strict=True))
 
 
-def encode(texts: list[str | None], path: str) -> list[np.ndarray]:
+def encode(texts: list[str | None], path: str, known: dict[bytes, bytes]) -> list[np.ndarray]:
     """Ids of whole texts, each closed by ``END_ID``; null counts as empty.
 
     For tokenizers that drop white space and never join characters across it. The ids of a word then do
-    not depend on its neighbours, so each different word is encoded once and remembered.
+    not depend on its neighbours, so each different word is encoded once and remembered in ``known``.
     """
-    tokenizer, direct, known = _tokenizer(path)
-    words = [(text or "").encode("utf-8", "replace").split() for text in texts]
+    tokenizer, plain = _tokenizer(path)
+    words = [(text or "").encode("utf-8", "replace") for text in texts]
+    words = [(text.lower() if plain else text).split() for text in words]
     if len(known) > CACHED_WORDS:
         known.clear()
-    found = [list(map(known.get, row)) for row in words]
-    _learn_words(tokenizer, direct, known, {
-        word for row, ids in zip(words, found, strict=True) for word, x in zip(row, ids, strict=True) if x is None})
+    _learn_words(tokenizer, plain, known, set().union(*words).difference(known))
     end = array("I", [END_ID]).tobytes()
-    return [np.frombuffer(b"".join([x or known[word] for word, x in zip(row, ids, strict=True)] + [end]), np.uint32)
-            for row, ids in zip(words, found, strict=True)]
+    return [np.frombuffer(b"".join(map(known.__getitem__, row)) + end, np.uint32) for row in words]
 
 
 def tokenise(documents: DataFrame, path: str) -> DataFrame:
     """Ids of every document with its partition and its place in that partition's stream."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, offset = TaskContext.get().partitionId(), 0
+        known: dict[bytes, bytes] = {}
         for rows in slices(batches):
-            ids = encode(rows["text"], path)
+            ids = encode(rows["text"], path, known)
             lengths = np.array([len(x) for x in ids], np.int64)
             starts = offset + np.cumsum(lengths) - lengths
             offset += int(lengths.sum())

@@ -10,11 +10,13 @@ import zlib
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 from tokenizers import Tokenizer
 
 import corpus_pipeline
 from daybook.llm import decontamination, hilbert_shards, packing, recompression, signature_trees, site_lines
 from daybook.llm.components import connected_components
+from daybook.session import ensure_checkpoint_dir
 
 
 def merged(nodes, links):
@@ -61,6 +63,28 @@ def test_similar_documents(spark, size, percent, block):
     assert {row.doc_id: row.n_shingles for row in found} == {k: len(s) for k, s in enumerate(sets)}
 
 
+def test_near_copies_are_sent_in_proportion_to_their_number(spark):
+    ensure_checkpoint_dir(spark)
+
+    def rows_sent(copies):
+        # A made-up group of near copies: any two of them that meet are linked. Twenty others are like none.
+        sent = []
+
+        def compare(tasks):
+            tasks = tasks.checkpoint()
+            sent.append(tasks.count())
+            group = Window.partitionBy("area", "first", "second")
+            return (tasks.where("doc_id >= 20").withColumn("a", F.min("doc_id").over(group)).select("a", F.col("doc_id").alias("b")).where("a <> b"))
+
+        members = spark.range(copies).selectExpr("id AS doc_id", "7L AS area", "100 + id % 20 AS n")
+        links = signature_trees.join_members(members, compare, 80, block=4000)
+        assert {row.component for row in connected_components(links).collect()} == {20}
+        return sum(sent)
+
+    few, many = rows_sent(600), rows_sent(2400)
+    assert many < 4.5 * few
+
+
 @pytest.mark.parametrize("percent", [60, 80, 90])
 def test_similar_sets_share_the_keys_they_must(percent):
     rng = np.random.default_rng(percent)
@@ -112,6 +136,18 @@ def test_packing_returns_every_token_once(spark):
     assert all(a[0] * 64 + a[1] + a[2] == b[0] * 64 + b[1] for a, b in zip(stream, stream[1:], strict=False))
 
 
+def test_word_by_word_ids_equal_those_of_whole_texts():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    rng = random.Random(8)
+    # Made-up texts of characters that tokenizers treat in special ways: marks, joined accents, odd case pairs, other scripts.
+    alphabet = ["a", "B", "the", "ING", "e\u0301", "É", "İ", "I\u0307", "ß", "ẞ", "ﬁ", "ſ", "K", "ª", "ñ", ".", ",", "'", "'S", "’", "-", "9", "½", "東",
+                "\u200b", "\u00ad", "\u00a0", "\x85", "\x1c", " ", " ", " ", "\n", "<|endoftext|>", "\U0001f600", "\u0300", "ǅ", "µ"]
+    texts = ["".join(rng.choices(alphabet, k=rng.randint(1, 30))) for _ in range(4000)]
+    found = packing.encode(texts, path, {})
+    whole = Tokenizer.from_file(path).encode_batch_fast(texts, add_special_tokens=False)
+    assert [x.tolist() for x in found] == [[*x.ids, packing.END_ID] for x in whole]
+
+
 def edit_distance(item: str, text: str) -> int:
     """Fewest edits between ``item`` and any stretch of ``text``."""
     row = [0] * (len(text) + 1)
