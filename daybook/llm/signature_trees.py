@@ -9,13 +9,14 @@
    soon as their largest possible overlap is too small. What remains at the leaves is compared exactly.
 3. Merge. Links within and between trees give the components.
 
-A neighbourhood of any size is cut into blocks by document size, each with a bounded number of n-grams;
-blocks meet only if their sizes allow.
+A neighbourhood of any size is cut into blocks by document size, each with a bounded number of n-grams. Blocks
+are first joined each with itself, then through one document of each, which connects a group of near copies
+however many blocks it fills. Only blocks with documents that are not connected by then meet, if their sizes allow.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -44,6 +45,7 @@ SHINGLE_WORDS = 5
 MIN_PERCENT = 80
 RANGE_RATIO = 1.5
 BLOCK_SHINGLES = 1_000_000
+MIXED = -1
 FLUSH_KEYS = 1_000_000
 FANOUT = 8
 PAIRS_AT_ONCE = 50_000
@@ -260,22 +262,62 @@ def linked_pairs(sets: list[np.ndarray], split: int | None, percent: int) -> Ite
             a, b = a[open_pairs], b[open_pairs]
 
 
-def plan_tasks(members: DataFrame, percent: int, block: int = BLOCK_SHINGLES) -> DataFrame:
-    """(doc_id, area, first, second, side): the pairs of blocks that each document of (doc_id, area, n) takes part in."""
-    sizes = members.groupBy("area", "n").agg(F.count("*").alias("same"))
-    by_size = Window.partitionBy("area").orderBy("n")
+def split_blocks(members: DataFrame, block: int = BLOCK_SHINGLES) -> DataFrame:
+    """(doc_id, area, lane, n, block): each area's rows in blocks by size, no two lanes in the same one."""
+    sizes = members.groupBy("area", "lane", "n").agg(F.count("*").alias("same"))
+    by_size = Window.partitionBy("area", "lane").orderBy("n")
     starts = sizes.withColumn("before", F.sum(F.col("same") * F.col("n")).over(by_size) - F.col("same") * F.col("n"))
-    placed = members.join(starts, ["area", "n"]).select(
-        "doc_id", "area", "n", (F.floor(F.col("before") / block)
-                                + F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("same") * F.col("n") / block))).alias("block"))
-    blocks = placed.groupBy("area", "block").agg(F.min("n").alias("low"), F.max("n").alias("high"))
+    placed = members.join(starts, ["area", "lane", "n"]).select(
+        "doc_id", "area", "lane", "n", (F.floor(F.col("before") / block)
+                                        + F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("same") * F.col("n") / block))).alias("part"))
+    numbers = placed.select("area", "lane", "part").distinct().withColumn(
+        "block", F.row_number().over(Window.partitionBy("area").orderBy("lane", "part")).cast("long"))
+    return placed.join(numbers, ["area", "lane", "part"]).drop("part").checkpoint()
+
+
+def alone(placed: DataFrame) -> DataFrame:
+    """(doc_id, area, first, second, side): every block joined with itself."""
+    return placed.select("doc_id", "area", F.col("block").alias("first"), F.col("block").alias("second"), F.lit(0).alias("side"))
+
+
+def pairwise(placed: DataFrame, percent: int) -> DataFrame:
+    """As ``alone``, for every two blocks of an area whose sizes allow, unless they are of one lane that is connected already."""
+    blocks = placed.groupBy("area", "lane", "block").agg(F.min("n").alias("low"), F.max("n").alias("high"))
     one, two = blocks.alias("one"), blocks.alias("two")
-    pairs = (one.join(two, (F.col("one.area") == F.col("two.area")) & (F.col("one.block") <= F.col("two.block"))
+    pairs = (one.join(two, (F.col("one.area") == F.col("two.area")) & (F.col("one.block") < F.col("two.block"))
+                      & ((F.col("one.lane") != F.col("two.lane")) | (F.col("one.lane") == MIXED))
                       & (100 * F.col("one.high") >= percent * F.col("two.low")) & (100 * F.col("two.high") >= percent * F.col("one.low")))
              .select(F.col("one.area").alias("area"), F.col("one.block").alias("first"), F.col("two.block").alias("second")))
-    sides = pairs.select("*", F.col("first").alias("block"), F.lit(0).alias("side")).unionByName(
-        pairs.where("first <> second").select("*", F.col("second").alias("block"), F.lit(1).alias("side")))
-    return placed.join(sides, ["area", "block"]).select("doc_id", "area", "first", "second", "side")
+    sides = pairs.select("*", F.explode(F.array(F.struct(F.col("first").alias("block"), F.lit(0).alias("side")),
+                                                F.struct(F.col("second").alias("block"), F.lit(1).alias("side")))).alias("x"))
+    return placed.join(sides.select("area", "first", "second", "x.*"), ["area", "block"]).select("doc_id", "area", "first", "second", "side")
+
+
+def join_members(members: DataFrame, compare: Callable[[DataFrame], DataFrame], percent: int, block: int = BLOCK_SHINGLES) -> DataFrame:
+    """Links that connect all similar documents of (doc_id, area, n); ``compare`` finds those within given pairs of blocks."""
+    placed = split_blocks(members.withColumn("lane", F.lit(MIXED)), block)
+    links = compare(alone(placed)).checkpoint()
+    several = placed.groupBy("area").agg(F.max("block").alias("blocks")).where("blocks > 1").select("area").checkpoint()
+    if several.isEmpty():
+        return links
+
+    def labelled(links: DataFrame) -> DataFrame:
+        labels = connected_components(links).withColumnsRenamed({"node": "doc_id", "component": "label"})
+        return (placed.join(several, "area", "left_semi").join(labels, "doc_id", "left")
+                .withColumn("label", F.coalesce("label", "doc_id")).checkpoint())
+
+    # One document stands for the largest group of each block.
+    groups = labelled(links).groupBy("area", "block", "label").agg(F.count("*").alias("k"), F.min(F.struct("doc_id", "n")).alias("first"))
+    chosen = groups.groupBy("area", "block").agg(F.max_by("first", F.struct("k", "label")).alias("first")).select("area", "first.*")
+    chosen = split_blocks(chosen.withColumn("lane", F.lit(MIXED)), block)
+    links = links.unionByName(compare(alone(chosen))).unionByName(compare(pairwise(chosen, percent))).checkpoint()
+
+    # A group that fills a block gets blocks of its own, which need not meet each other.
+    known = labelled(links)
+    large = known.groupBy("area", "label").agg(F.sum("n").alias("size")).where(F.col("size") > block).select("area", "label", F.col("label").alias("lane"))
+    rest = split_blocks(known.select("doc_id", "area", "n", "label").join(large, ["area", "label"], "left")
+                        .withColumn("lane", F.coalesce("lane", F.lit(MIXED))).drop("label"), block)
+    return links.unionByName(compare(alone(rest.where(F.col("lane") == MIXED)))).unionByName(compare(pairwise(rest, percent)))
 
 
 def group_similar(documents: DataFrame, size: int = SHINGLE_WORDS, percent: int = MIN_PERCENT,
@@ -311,7 +353,6 @@ def group_similar(documents: DataFrame, size: int = SHINGLE_WORDS, percent: int
     areas = connected_components(near).withColumnsRenamed({"node": "doc_id", "component": "area"})
     members = open_ones.join(areas, "doc_id").select("doc_id", "area", "n").distinct()
     several = members.groupBy("area").agg(F.count("*").alias("k")).where("k > 1").select("area")
-    tasks = plan_tasks(members.join(several, "area").checkpoint(), percent, block).checkpoint()
 
     def load(part: dict[str, list]) -> dict:
         return {name: part[name] for name in ("area", "first", "second", "side", "doc_id")} | {
@@ -326,9 +367,12 @@ def group_similar(documents: DataFrame, size: int = SHINGLE_WORDS, percent: int
         pairs = list(linked_pairs(sets, split, percent)) if len(sets) > 1 else []
         return {"a": [ids[x] for x, _ in pairs], "b": [ids[y] for _, y in pairs]}
 
-    loaded = map_slices(documents.join(small_enough(tasks), "doc_id"), load, {
-        "area": "long", "first": "long", "second": "long", "side": "int", "doc_id": "long", "shingles": "binary"})
-    links = map_groups(loaded, ["area", "first", "second"], link, EDGE_COLUMNS)
+    def compare(tasks: DataFrame) -> DataFrame:
+        loaded = map_slices(documents.join(small_enough(tasks.checkpoint()), "doc_id"), load, {
+            "area": "long", "first": "long", "second": "long", "side": "int", "doc_id": "long", "shingles": "binary"})
+        return map_groups(loaded, ["area", "first", "second"], link, EDGE_COLUMNS)
+
+    links = join_members(members.join(several, "area"), compare, percent, block)
     linked = connected_components(links).withColumnRenamed("node", "first_id")
     named = (firsts.select("content", F.col("doc_id").alias("first_id")).join(linked, "first_id", "left")
              .select("content", F.coalesce("component", "first_id").alias("component")))
