@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -244,3 +245,32 @@ def test_site_lines_go_only_where_their_site_repeats_them(spark):
         spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
     assert found[3].text == "own line 3\n\nlast 3" and (found[3].lines_total, found[3].lines_dropped) == (4, 1)
     assert found[100].text == "Home | About\nmore" and found[100].lines_dropped == 0
+
+
+def test_site_lines_equal_a_plain_count(spark):
+    rng = random.Random(9)
+    # Made-up pages that are no copies of each other: many lines of their own, and some that the site repeats more or less often.
+    rows = []
+    for k in range(400):
+        own = [" ".join(f"w{rng.randrange(10**6)}" for _ in range(8)) for _ in range(12)]
+        repeated = [f"{'a longer line that comes back' if n % 2 else 'heading'} {n}" for n in range(30) if rng.random() < n / 150]
+        rows.append((k, "\n".join(rng.sample(own + repeated, len(own + repeated))), "big" if k % 4 else "other"))
+    found = {row.doc_id: row.text for row in site_lines.drop_site_lines(
+        spark.createDataFrame(rows, "doc_id long, text string, source string"), max_ratio=0.03).collect()}
+    for site in ("big", "other"):
+        pages = {k: text.split("\n") for k, text, name in rows if name == site}
+        on = Counter(line for lines in pages.values() for line in set(lines))
+        gone = {line for line, n in on.items() if n >= 3 and n > (0.03 if len(line.split()) > 3 else 0.09) * len(pages)}
+        assert {k: found[k] for k in pages} == {k: "\n".join(line for line in lines if line not in gone) for k, lines in pages.items()}
+        assert 10 < len(gone) < 28
+
+
+def test_pages_alike_through_boilerplate_keep_what_is_their_own(spark):
+    # Made-up site: every page has the same twenty lines and one of its own; the last holds nothing else.
+    shared = [" ".join(f"menu{n}-{k}" for k in range(10)) for n in range(20)]
+    own = [" ".join(f"page{k}-{n}" for n in range(12)) for k in range(200)]
+    rows = [(k, "\n".join([*shared, line]), "en", "shop", 0) for k, line in enumerate(own)] + [(200, "\n".join(shared), "en", "shop", 0)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    cleaned = corpus_pipeline.drop_boilerplate_lines(spark, docs, "").checkpoint()
+    assert {row.doc_id: row.text for row in cleaned.collect()} == dict(enumerate([*own, "\n".join(shared)]))
+    assert corpus_pipeline.keep_one_of_similar(spark, cleaned, "").count() == 201
