@@ -18,6 +18,8 @@ from daybook.llm.texts import MULTIPLIER, map_slices, mix
 Q = 10
 EDIT_RATE = 0.08
 BLOCK_CHARS = 4_000_000
+HITS_AT_ONCE = 2_000_000
+OUTSIDE = 0x110000
 COLUMNS = {"doc_id": "long", "item_id": "long", "doc_start": "long", "doc_end": "long", "edits": "long", "similarity": "double"}
 
 
@@ -66,6 +68,7 @@ class ItemIndex:
     offsets: np.ndarray
     seen: np.ndarray
     shift: np.uint64
+    reach: int
 
 
 def index_items(items: list[tuple[int, str]]) -> ItemIndex | None:
@@ -84,7 +87,8 @@ def index_items(items: list[tuple[int, str]]) -> ItemIndex | None:
     seen[joined >> shift] = True
     return ItemIndex([i for i, _ in kept], [c for _, c in kept], budgets, lengths - Q + 1 - budgets * Q, joined[order],
                      np.repeat(np.arange(len(kept)), [len(g) for g in grams])[order],
-                     np.concatenate([np.arange(len(g)) for g in grams])[order], seen, shift)
+                     np.concatenate([np.arange(len(g)) for g in grams])[order], seen, shift,
+                     int((lengths + budgets).max()))
 
 
 def align(item: np.ndarray, text: np.ndarray, low: int, high: int, anchored: bool = False) -> tuple[int, int]:
@@ -109,6 +113,32 @@ def align(item: np.ndarray, text: np.ndarray, low: int, high: int, anchored: boo
     return int(cost[best]), len(item) + low + best
 
 
+def first_places(codes: np.ndarray, reach: int) -> np.ndarray:
+    """For each q-gram, whether it stands among other characters than at any place before, ``reach`` to either side.
+
+    An item quoted at a place that repeats an earlier one is quoted there as well, so only these q-grams matter.
+    """
+    around = np.pad(codes, reach, constant_values=OUTSIDE)
+    _, first = np.unique(qgrams(around, 2 * reach + Q), return_index=True)
+    found = np.zeros(len(codes) - Q + 1, bool)
+    found[first] = True
+    return found
+
+
+def count_bands(at: np.ndarray, first: np.ndarray, count: np.ndarray, index: ItemIndex) -> tuple[np.ndarray, np.ndarray]:
+    """(keys, counts) of shared q-grams for each item and bin of diagonals, a bounded number of matches at a time."""
+    found = []
+    part = np.cumsum(count) // HITS_AT_ONCE
+    for start, end in zip(edges := [0, *(np.flatnonzero(np.diff(part)) + 1), len(at)], edges[1:], strict=False):
+        own = count[start:end]
+        hits = np.repeat(first[start:end] - np.cumsum(own) + own, own) + np.arange(own.sum())
+        items = index.items[hits]
+        bins = (np.repeat(at[start:end], own) - index.offsets[hits]) // (index.budgets[items] + 1) + (1 << 31)
+        found.append(np.unique((items << 33) | bins, return_counts=True))
+    keys, where = np.unique(np.concatenate([k for k, _ in found]), return_inverse=True)
+    return keys, np.bincount(where, np.concatenate([n for _, n in found])).astype(np.int64)
+
+
 def find_items(text: str | None, index: ItemIndex) -> list[tuple[int, int, int, int, float]]:
     """(item_id, start, end, edits, similarity) of each item quoted in a text, at its closest place."""
     codes = fold(text) if text else np.empty(0, np.uint32)
@@ -118,22 +148,22 @@ def find_items(text: str | None, index: ItemIndex) -> list[tuple[int, int, int,
         return []
     first = np.searchsorted(index.grams, grams[at])
     count = np.searchsorted(index.grams, grams[at], "right") - first
+    if count.sum() > HITS_AT_ONCE // 10:
+        count[~first_places(codes, index.reach)[at]] = 0
     at, first, count = at[count > 0], first[count > 0], count[count > 0]
-    hits = np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
-    items = index.items[hits]
-    width = index.budgets[items] + 1
-    bins = (np.repeat(at, count) - index.offsets[hits]) // width + (1 << 31)
-    keys, counts = np.unique((items << 33) | bins, return_counts=True)
-    if not len(keys):
+    if not len(at):
         return []
+    keys, counts = count_bands(at, first, count, index)
     # A band is a bin and the next one, so any k + 1 neighbouring diagonals lie in one band.
     pairs = counts + np.append(np.where(keys[1:] == keys[:-1] + 1, counts[1:], 0), 0)
-    owner = keys >> 33
+    keys = keys[pairs >= index.needed[keys >> 33]]
     best: dict[int, tuple[int, int, int]] = {}
-    for key, item in zip(keys[pairs >= index.needed[owner]], owner[pairs >= index.needed[owner]], strict=True):
+    # Bands next to each other are aligned as one.
+    for run in np.split(keys, np.flatnonzero(np.diff(keys) != 1) + 1) if len(keys) else []:
+        item = int(run[0] >> 33)
         budget, quoted = int(index.budgets[item]), index.codes[item]
-        low = (int(key & ((1 << 33) - 1)) - (1 << 31)) * (budget + 1)
-        edits, end = align(quoted, codes, low - budget, low + 2 * budget + 1 + budget)
+        low, high = (int(key & ((1 << 33) - 1)) - (1 << 31) for key in (run[0], run[-1]))
+        edits, end = align(quoted, codes, low * (budget + 1) - budget, (high + 2) * (budget + 1) - 1 + budget)
         if edits <= budget and (item not in best or (edits, end) < best[item][:2]):
             stretch = codes[max(0, end - len(quoted) - budget):end][::-1]
             _, size = align(quoted[::-1], stretch, -budget, budget, anchored=True)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import time
 import zlib
 from collections import Counter
 
@@ -180,6 +181,19 @@ def test_quoted_items(spark):
         assert edit_distance(items[i], texts[d][row.doc_start:row.doc_end].lower()) == row.edits
 
 
+@pytest.mark.parametrize("pattern", ["-", "-=", "+----"])
+def test_items_in_very_long_runs(pattern):
+    # Made-up items with ruled lines, as tables in plain text have them, against a text that is one long ruled line.
+    items = [(k, f"total {k} " + (pattern * 40)[:20 + k % 40]) for k in range(200)] + [(200, (pattern * 40)[:40])]
+    index = decontamination.index_items(items)
+    text = "x" + pattern * (100_000 // len(pattern)) + "total 7 " + pattern * 60
+    began = time.process_time()
+    found = {item: (start, end, edits) for item, start, end, edits, _ in decontamination.find_items(text, index)}
+    assert time.process_time() - began < 30
+    assert found[7] == (100_001, 100_001 + len(items[7][1]), 0)
+    assert found[200] == (1, 41, 0)
+
+
 def test_curve_visits_every_cell_by_single_steps(spark):
     cells = spark.range(1 << 9).selectExpr("int(id % 8) AS x", "int(id / 8) % 8 AS y", "int(id / 64) AS z")
     rows = cells.select("x", "y", "z", hilbert_shards.hilbert_index([F.col(c) for c in "xyz"], 3).alias("h")).orderBy("h").collect()
