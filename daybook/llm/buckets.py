@@ -42,15 +42,18 @@ def unpack_numbers(data: bytes) -> np.ndarray:
 
 
 def map_groups(df: DataFrame, keys: list[str], function: Callable[[dict[str, list]], dict], columns: dict[str, str],
-               order: tuple[str, ...] = ()) -> DataFrame:
-    """Apply ``function`` to all rows of each group. Groups follow one another through a task, so small ones are cheap."""
+               order: tuple[str, ...] = (), spread: int = 1) -> DataFrame:
+    """Apply ``function`` to all rows of each group. Groups follow one another through a task, so small ones are cheap.
+
+    ``spread`` times as many partitions as usual keep the tasks small where rows are few but large.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for part in slices(batches) for row in zip(*part.values(), strict=True))
+        rows = (row for part in slices(batches, 16) for row in zip(*part.values(), strict=True))
         at = [df_columns.index(key) for key in keys]
         for _, group in groupby(rows, lambda row: tuple(row[k] for k in at)):
             out = function(dict(zip(df_columns, map(list, zip(*group, strict=True)), strict=True)))
             if len(next(iter(out.values()))):
                 yield to_batch(out, columns)
     df_columns = df.columns
-    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = spread * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return df.repartition(partitions, *keys).sortWithinPartitions(*keys, *order).mapInArrow(run, schema_ddl(columns))

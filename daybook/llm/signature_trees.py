@@ -158,7 +158,7 @@ def neighbour_edges(documents: DataFrame, size: int, percent: int) -> DataFrame:
         return {"a": edges[:, 0], "b": edges[:, 1], "n": edges[:, 2]}
 
     sent = documents.where("doc_id IS NOT NULL").select("doc_id", "text").mapInArrow(send, schema_ddl(KEY_COLUMNS))
-    return map_groups(sent, ["bucket"], meet, SHARED_COLUMNS)
+    return map_groups(sent, ["bucket"], meet, SHARED_COLUMNS, spread=2)
 
 
 class SignatureTree:
