@@ -232,6 +232,18 @@ def zone_daily_totals(spark: SparkSession, base: str) -> DataFrame:
                                     tables.zones(spark, base))
 
 
+def zone_storage_need(spark: SparkSession, base: str) -> DataFrame:
+    """Per grid zone: the store that would let it run on wind and solar alone, and the spell that needs it."""
+    current, sites = _current_once(spark, base, *energy.THREE), tables.sites(spark, base)
+    totals = energy.zone_daily_totals(current, sites, tables.zones(spark, base))
+    return grid.storage_need(totals, energy.spike_days(current).join(sites.select("site_id", "zone_id"), "site_id"))
+
+
+def energy_report_restatement(spark: SparkSession, base: str, delay_days: int = 31) -> DataFrame:
+    """Yearly means as first published against today's, with the readings behind the difference."""
+    return energy.report_restatement(tables.energy_daily(spark, base), delay_days)
+
+
 def zone_yearly_means(spark: SparkSession, base: str) -> DataFrame:
     """Per zone and year: mean site-day consumption, wind and solar, and sites."""
     return energy.zone_yearly_means(energy_current(spark, base), tables.sites(spark, base),
@@ -431,6 +443,16 @@ def sales_customer_retention(spark: SparkSession, base: str) -> DataFrame:
     return customers.retention(sales_clean(spark, base, ["line_id", "customer_code", "order_date", "sales"]))
 
 
+def sales_customer_scores(spark: SparkSession, base: str) -> DataFrame:
+    """Score every customer from 1 to 5 by how recently, how often and for how much they bought."""
+    return customers.scores(sales_clean(spark, base, ["line_id", "customer_code", "order_code", "order_date", "sales"]))
+
+
+def sales_next_products(spark: SparkSession, base: str, top: int = 10) -> DataFrame:
+    """Products to suggest to each customer: those that most often share an order with what they have."""
+    return customers.next_products(sales_clean(spark, base, ["line_id", "customer_code", "order_code", "product_code", "quantity"]), top)
+
+
 def sales_product_pairs(spark: SparkSession, base: str, min_orders: int = 1) -> DataFrame:
     """Products bought together: orders holding both and how far that exceeds chance."""
     lines = sales_clean(spark, base, ["line_id", "order_code", "product_code", "quantity"])
@@ -441,7 +463,7 @@ def sales_product_pairs(spark: SparkSession, base: str, min_orders: int = 1) ->
 
 # Part of the load folder name: a change to the parsing rules gets a fresh
 # ledger instead of trusting files loaded under the old rules.
-LANDED_LOAD_VERSION = "v2"
+LANDED_LOAD_VERSION = "v3"
 
 
 def landed_tables(spark: SparkSession, base: str) -> ingest.LandedTables:
@@ -514,9 +536,7 @@ def landed_rejected_files(spark: SparkSession, base: str) -> DataFrame:
 def landed_file_report(spark: SparkSession, base: str) -> DataFrame:
     """Per landed file: header check and data, loaded and bad line counts."""
     files, lines = tables.landed_files(spark, base), tables.landed_lines(spark, base)
-    energy_rows = ingest.energy_csv_rows(files, lines)
-    sales_rows = ingest.sales_csv_rows(files, lines)
-    return landed_csv.file_report(files, lines, energy_rows, sales_rows)
+    return landed_csv.file_report(files, lines, ingest.parsed_lines(files, lines))
 
 
 # ---------------------------------------------------------------- report refreshes
@@ -526,7 +546,7 @@ def energy_report_refresh(spark: SparkSession, base: str, lo: int | None = None,
                           series: Sequence[str] | None = None) -> DataFrame:
     """Refresh every energy summary table for the parameters; return the per-site key figures."""
     root = job_dir(spark, "energy_report", base)
-    written = reports.refresh_energy_report(spark, tables.energy_daily(spark, base), root, lo, hi, series)
+    written = reports.refresh_current_report(spark, energy_current(spark, base), root, lo, hi, series)
     return written["site_kpis"]
 
 

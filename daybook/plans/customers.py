@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from daybook.functions.numeric import sum_or_zero
 
+RANK_BLOCK = 10_000
+
 
 def retention(clean: DataFrame) -> DataFrame:
     """Per year of first order and each later year: customers still ordering and what they spent.
@@ -47,3 +49,54 @@ def product_pairs(clean: DataFrame, min_orders: int = 1) -> DataFrame:
     lift = F.col("orders").cast("double") * all_orders / (F.col("orders_a").cast("double") * F.col("orders_b"))
     return pairs.join(orders_a, "product_a").join(orders_b, "product_b").select(
         "product_a", "product_b", "orders", "orders_a", "orders_b", lift.alias("lift"))
+
+
+def count_worse(figures: DataFrame) -> DataFrame:
+    """(figure, v, worse): for each different whole value of a figure in (figure, v), how many rows are lower.
+
+    Values are counted first and then summed up in blocks of neighbouring values, so no task sorts all customers.
+    """
+    counts = figures.groupBy("figure", "v").agg(F.count("*").alias("n")).withColumn("block", F.floor(F.col("v") / RANK_BLOCK))
+    totals = counts.groupBy("figure", "block").agg(F.sum("n").alias("in_block"))
+    before = F.sum("in_block").over(Window.partitionBy("figure").orderBy("block")) - F.col("in_block")
+    inside = F.sum("n").over(Window.partitionBy("figure", "block").orderBy("v")) - F.col("n")
+    return (counts.withColumn("inside", inside).join(totals.select("figure", "block", before.alias("before")), ["figure", "block"])
+            .select("figure", "v", (F.col("inside") + F.col("before")).alias("worse")))
+
+
+def scores(clean: DataFrame) -> DataFrame:
+    """Per customer: days since the last order, number of orders and sales, each scored from 1 (worst) to 5.
+
+    A score is 1 and the whole part of five times the share of customers who do worse. Lines without an order
+    date do not count.
+    """
+    dated = clean.where(F.col("order_date").isNotNull())
+    # Orders are counted in two steps, so a very large customer is spread over tasks.
+    orders = (dated.groupBy("customer_code", "order_code").agg(F.max("order_date").alias("last"), F.sum("sales").alias("sales"))
+              .groupBy("customer_code").agg(F.max("last").alias("last"), F.count("order_code").alias("orders"), sum_or_zero("sales").alias("sales")))
+    latest, customers = orders.agg(F.max("last"), F.count("*")).first()
+    figures = orders.select("customer_code", F.date_diff(F.lit(latest), "last").alias("days_since"), "orders", "sales")
+    values = {"recency": -F.col("days_since"), "frequency": F.col("orders"), "value": F.round(F.round("sales", 2) * 100)}
+    long = figures.select("*", F.inline(F.array(*[
+        F.struct(F.lit(name).alias("figure"), v.cast("bigint").alias("v")) for name, v in values.items()])))
+    scored = long.join(count_worse(long), ["figure", "v"])
+    score = (1 + F.floor(5 * F.col("worse") / F.lit(customers))).cast("int")
+    return scored.groupBy("customer_code", "days_since", "orders", "sales").agg(
+        *[F.max(F.when(F.col("figure") == name, score)).alias(name) for name in values])
+
+
+def next_products(clean: DataFrame, top: int = 10) -> DataFrame:
+    """The ``top`` products a customer lacks that most often share an order with those the customer has.
+
+    Returned lines (negative quantity) do not count. A product's score adds up the orders that hold it together
+    with each product of the customer; equal scores go by product code.
+    """
+    bought = clean.where(F.coalesce("quantity", F.lit(0)) >= 0)
+    held = bought.select("order_code", "product_code").distinct()
+    together = (held.join(held.withColumnRenamed("product_code", "other"), "order_code").where("product_code <> other")
+                .groupBy("product_code", "other").agg(F.count("*").alias("orders")))
+    has = bought.select("customer_code", "product_code").distinct()
+    scored = (has.join(together, "product_code").groupBy("customer_code", F.col("other").alias("product_code"))
+              .agg(F.sum("orders").alias("score")).join(has, ["customer_code", "product_code"], "left_anti"))
+    place = F.row_number().over(Window.partitionBy("customer_code").orderBy(F.desc("score"), "product_code"))
+    return scored.withColumn("place", place).where(F.col("place") <= top).select("customer_code", "place", "product_code", "score")

@@ -67,6 +67,27 @@ def readings_as_of(daily: DataFrame, as_of: dt.datetime) -> DataFrame:
     return current_readings(daily.where(F.col("received_at") <= F.lit(as_of)))
 
 
+def report_restatement(daily: DataFrame, delay_days: int = 31) -> DataFrame:
+    """Per site, year and measure: the mean published ``delay_days`` after the year's end, and the one of today.
+
+    The published report knew what had been received by then, UTC. ``new_days`` had no value yet, and
+    ``changed_days`` had another one or have lost it. Both means are added up from the same rows in one pass, so
+    a year in which no day differs has a change of exactly 0.
+    """
+    published_on = F.unix_date(F.make_date(F.year("day") + 1, F.lit(1), F.lit(1))) + delay_days
+    known = daily.where(F.unix_micros("received_at") <= published_on.cast("bigint") * 86_400_000_000)
+    before = current_readings(known).select(*KEY, F.struct(*THREE).alias("before"))
+    now = current_readings(daily).select(*KEY, F.struct(*THREE).alias("now"))
+    days = now.join(before, KEY, "left").select("site_id", F.year("day").alias("year"), F.inline(F.array(*[F.struct(
+        F.lit(m).alias("measure"), F.col(f"before.{m}").alias("old"), F.col(f"now.{m}").alias("new")) for m in THREE])))
+    new, old = F.col("new"), F.col("old")
+    return (days.where(new.isNotNull() | old.isNotNull()).groupBy("site_id", "year", "measure").agg(
+        mean_rounded("old").alias("published"), mean_rounded("new").alias("current"),
+        F.count_if(old.isNull()).alias("new_days"), F.count_if(old.isNotNull() & ~old.eqNullSafe(new)).alias("changed_days"))
+        .select("site_id", "year", "measure", "published", "current", (F.col("current") - F.col("published")).alias("change"),
+                "new_days", "changed_days"))
+
+
 def calendar_enrich(current: DataFrame) -> DataFrame:
     """Current readings with year, month, month_name and season of their day."""
     return with_calendar(current).select(

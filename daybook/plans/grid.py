@@ -75,6 +75,35 @@ def low_renewable_spells(totals: DataFrame, max_share: float = 0.1) -> DataFrame
     return spells.drop("run").withColumn("share", F.col("renewables") / F.col("consumption"))
 
 
+def storage_need(totals: DataFrame, spikes: DataFrame, least: float = 0.001) -> DataFrame:
+    """Per zone: the smallest store that, full at the start, carries it through on wind and solar alone.
+
+    Wind and solar are scaled to cover consumption over all days. The store must hold the largest sum of daily
+    shortfalls over any run of days: at each day, the running sum less its lowest value before. Days without all
+    three totals, and those on which ``spikes`` lists a reading of the zone, are skipped.
+    """
+    renewables = F.col("wind") + F.col("solar")
+    days = (totals.where(F.col("consumption").isNotNull() & renewables.isNotNull())
+            .join(spikes.select("zone_id", "day").distinct(), ["zone_id", "day"], "left_anti")
+            .select("zone_id", "zone_code", "day", "consumption", renewables.alias("renewables")))
+    scales = (days.groupBy("zone_id").agg(F.count("*").alias("days"), F.sum("consumption").alias("used"), F.sum("renewables").alias("made"))
+              .where("used > 0 AND made > 0").select("zone_id", "days", (F.col("used") / F.col("made")).alias("scale"), (F.col("used") / F.col("days")).alias("mean")))
+    in_order = Window.partitionBy("zone_id").orderBy("day")
+    through = F.sum(F.col("consumption") - F.col("scale") * F.col("renewables")).over(in_order)
+    summed = days.join(scales, "zone_id").withColumn("through", through)
+    runs = (summed.withColumn("before", F.coalesce(F.lag("through").over(in_order), F.lit(0.0)))
+            .withColumn("start", F.min(F.struct("before", F.col("day").alias("first_day"))).over(in_order))
+            .withColumn("need", F.col("through") - F.col("start.before")))
+    # Of equal needs the run that starts first, then the shortest.
+    order = F.struct("need", -F.unix_date("start.first_day"), -F.unix_date("day"))
+    worst = runs.groupBy("zone_id", "zone_code", "days", "scale", "mean").agg(
+        F.max_by(F.struct("need", "start.first_day", F.col("day").alias("last_day")), order).alias("run"))
+    real = F.col("run.need") >= least
+    need = F.when(real, F.col("run.need")).otherwise(0.0)
+    return worst.select("zone_id", "zone_code", "days", "scale", need.alias("storage_gwh"), (need / F.col("mean")).alias("storage_days"),
+                        F.when(real, F.col("run.first_day")).alias("first_day"), F.when(real, F.col("run.last_day")).alias("last_day"))
+
+
 def _number_text(value: Column) -> Column:
     """Three decimals, no thousands separators, and no sign on zero."""
     return F.regexp_replace(F.regexp_replace(F.format_number(value, 3), ",", ""), r"^-(0\.000)$", "$1")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from daybook.plans.energy_sql import CURRENT_READINGS, ZONE_DAILY_TOTALS
+from daybook.plans.energy_sql import CURRENT_READINGS, SPIKE_DAYS, ZONE_DAILY_TOTALS
 from daybook.plans.sales_sql import CLEAN_LINES
 
 CAPACITY_FACTORS = f"""
@@ -95,7 +95,65 @@ SELECT product_a, product_b, orders, a.n AS orders_a, b.n AS orders_b,
 FROM pairs JOIN held a ON a.product_code = product_a JOIN held b ON b.product_code = product_b
 """
 
+ZONE_STORAGE_NEED = f"""
+WITH days AS (
+  SELECT zone_id, zone_code, day, consumption AS c, wind + solar AS r FROM ({ZONE_DAILY_TOTALS}) t
+  WHERE consumption IS NOT NULL AND wind + solar IS NOT NULL AND NOT EXISTS (
+    SELECT 1 FROM ({SPIKE_DAYS}) p JOIN sites s USING (site_id) WHERE s.zone_id = t.zone_id AND p.day = t.day)),
+sums AS (
+  SELECT d.*, n, k, m, sum(c - k * r) OVER (PARTITION BY zone_id ORDER BY day) AS p FROM days d JOIN (
+    SELECT zone_id, count(*) AS n, sum(c) / sum(r) AS k, avg(c) AS m FROM days GROUP BY 1 HAVING sum(c) > 0 AND sum(r) > 0) USING (zone_id)),
+edges AS (SELECT *, coalesce(lag(p) OVER (PARTITION BY zone_id ORDER BY day), 0) AS b FROM sums),
+worst AS (
+  SELECT a.zone_id, a.zone_code, a.n, a.k, a.m, a.day AS first_day, z.day AS last_day, z.p - a.b AS need
+  FROM edges a JOIN edges z ON a.zone_id = z.zone_id AND a.day <= z.day
+  QUALIFY row_number() OVER (PARTITION BY a.zone_id ORDER BY round(z.p - a.b, 9) DESC, a.day, z.day) = 1)
+SELECT zone_id, zone_code, n AS days, k AS scale, CASE WHEN need >= 0.001 THEN need ELSE 0 END AS storage_gwh,
+       CASE WHEN need >= 0.001 THEN need ELSE 0 END / m AS storage_days,
+       CASE WHEN need >= 0.001 THEN first_day END AS first_day, CASE WHEN need >= 0.001 THEN last_day END AS last_day
+FROM worst
+"""
+
+_PUBLISHED = CURRENT_READINGS.replace("FROM energy_daily", """FROM energy_daily
+  WHERE epoch_us(received_at) <= epoch_us(make_timestamp(year(day) + 1, 1, 1, 0, 0, 0) + INTERVAL 31 DAY)""")
+REPORT_RESTATEMENT = f"""
+WITH days AS (
+  SELECT c.site_id, CAST(year(c.day) AS INTEGER) AS year, unnest(['consumption', 'wind', 'solar']) AS measure,
+         unnest([p.consumption, p.wind, p.solar]) AS old, unnest([c.consumption, c.wind, c.solar]) AS new
+  FROM ({CURRENT_READINGS}) c LEFT JOIN ({_PUBLISHED}) p ON p.site_id = c.site_id AND p.day = c.day)
+SELECT site_id, year, measure, round_even(avg(old) * 100, 0) / 100 AS published, round_even(avg(new) * 100, 0) / 100 AS current,
+       round_even(avg(new) * 100, 0) / 100 - round_even(avg(old) * 100, 0) / 100 AS change,
+       count(*) FILTER (old IS NULL) AS new_days, count(*) FILTER (old IS NOT NULL AND old IS DISTINCT FROM new) AS changed_days
+FROM days WHERE old IS NOT NULL OR new IS NOT NULL GROUP BY 1, 2, 3
+"""
+
+CUSTOMER_SCORES = f"""
+WITH figures AS (
+  SELECT customer_code, max(order_date) AS last, count(DISTINCT order_code) AS orders, coalesce(sum(sales), 0) AS sales
+  FROM ({CLEAN_LINES}) WHERE order_date IS NOT NULL GROUP BY 1)
+SELECT customer_code, CAST((SELECT max(last) FROM figures) - last AS INTEGER) AS days_since, orders, sales,
+       CAST(1 + 5 * (rank() OVER (ORDER BY last) - 1) // count(*) OVER () AS INTEGER) AS recency,
+       CAST(1 + 5 * (rank() OVER (ORDER BY orders) - 1) // count(*) OVER () AS INTEGER) AS frequency,
+       CAST(1 + 5 * (rank() OVER (ORDER BY round(sales, 2)) - 1) // count(*) OVER () AS INTEGER) AS value
+FROM figures
+"""
+
+NEXT_PRODUCTS = f"""
+WITH bought AS (SELECT * FROM ({CLEAN_LINES}) WHERE coalesce(quantity, 0) >= 0),
+held AS (SELECT DISTINCT order_code, product_code FROM bought), has AS (SELECT DISTINCT customer_code, product_code FROM bought),
+pairs AS (SELECT a.product_code AS one, b.product_code AS two, count(*) AS n
+          FROM held a JOIN held b ON a.order_code = b.order_code AND a.product_code <> b.product_code GROUP BY 1, 2),
+scored AS (SELECT customer_code, two AS product_code, CAST(sum(n) AS BIGINT) AS score FROM has JOIN pairs ON one = product_code GROUP BY 1, 2)
+SELECT customer_code, CAST(row_number() OVER (PARTITION BY customer_code ORDER BY score DESC, product_code) AS INTEGER) AS place, product_code, score
+FROM scored ANTI JOIN has USING (customer_code, product_code)
+QUALIFY place <= 10
+"""
+
 QUERIES = {
+    "zone_storage_need": ZONE_STORAGE_NEED,
+    "energy_report_restatement": REPORT_RESTATEMENT,
+    "sales_customer_scores": CUSTOMER_SCORES,
+    "sales_next_products": NEXT_PRODUCTS,
     "energy_capacity_factors": CAPACITY_FACTORS,
     "energy_late_deliveries_local": LATE_DELIVERIES_LOCAL,
     "zone_mix_shares": ZONE_MIX_SHARES,

@@ -19,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybook.sources.landed_csv import DECIMAL_PATTERN, INTEGER_PATTERN, MISSING_TOKENS
+from daybook.sources.landed_csv import DECIMAL_PATTERN, INTEGER_PATTERN, MISSING_TOKENS, trimmed
 
 # Header names of a daily energy file and the column each becomes.
 ENERGY_COLUMNS = {"Date": "day", "Consumption": "consumption", "Wind": "wind", "Solar": "solar"}
@@ -42,7 +42,7 @@ class MissingColumnsError(ValueError):
 
 def _text(df: DataFrame, header: str) -> Column:
     cell = df[f"`{header}`"]
-    return F.when(~F.trim(cell).isin(*MISSING_TOKENS), F.trim(cell))
+    return F.when(~trimmed(cell).isin(*MISSING_TOKENS), trimmed(cell))
 
 
 def _number(text: Column, pattern: str, type_name: str, name: str, strict: bool) -> Column:

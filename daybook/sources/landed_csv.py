@@ -99,7 +99,7 @@ def header_positions(files: DataFrame, lines: DataFrame, layout: CsvLayout) -> D
 
 def data_lines(lines: DataFrame) -> DataFrame:
     """Lines after the header that are not empty (white space only counts as empty)."""
-    return lines.where((F.col("line_no") > 1) & (F.trim(F.col("line")) != ""))
+    return lines.where((F.col("line_no") > 1) & (trimmed(F.col("line")) != ""))
 
 
 def _cell(name: str) -> Column:
@@ -129,8 +129,9 @@ def _date(name: str, pattern: str, fmt: str) -> tuple[Column, Column]:
 def _bind(files: DataFrame, lines: DataFrame, layout: CsvLayout) -> DataFrame:
     heads = header_positions(files, lines, layout)
     usable = heads.where(F.size("missing_columns") == 0)
-    body = data_lines(lines).select("file_id", "line_no", "line", split_cells(F.col("line")).alias("_cells"))
-    return body.join(usable, "file_id")
+    # Split after the join, so that no line is split for a kind of file that it does not belong to.
+    bound = data_lines(lines).select("file_id", "line_no", "line").join(usable, "file_id")
+    return bound.withColumn("_cells", split_cells(F.col("line")))
 
 
 def _evaluate(bound: DataFrame, values: dict[str, Column], checks: Sequence[tuple[str, Column]]) -> DataFrame:
@@ -204,15 +205,13 @@ def sales_rows(files: DataFrame, lines: DataFrame) -> tuple[DataFrame, DataFrame
     return split_outcome(sales_evaluated(files, lines), SALES_COLUMNS)
 
 
-def file_report(files: DataFrame, lines: DataFrame, energy_loaded: DataFrame,
-                sales_loaded: DataFrame) -> DataFrame:
-    """Per landed file: header check, data lines, loaded lines and bad lines."""
+def file_report(files: DataFrame, lines: DataFrame, parsed: DataFrame) -> DataFrame:
+    """Per landed file: header check, data lines, loaded lines (those of ``parsed`` without a reason) and bad lines."""
     heads = header_positions(files, lines, ENERGY_LAYOUT).select("file_id", "kind", "path", "missing_columns") \
         .unionByName(header_positions(files, lines, SALES_LAYOUT).select("file_id", "kind", "path",
                                                                           "missing_columns"))
     counted = data_lines(lines).groupBy("file_id").agg(F.count("*").alias("data_lines"))
-    loaded = energy_loaded.select("file_id").unionByName(sales_loaded.select("file_id")) \
-        .groupBy("file_id").agg(F.count("*").alias("loaded_lines"))
+    loaded = parsed.groupBy("file_id").agg(F.count_if(F.col("reason").isNull()).alias("loaded_lines"))
     out = heads.join(counted, "file_id", "left").join(loaded, "file_id", "left")
     data = F.coalesce(F.col("data_lines"), F.lit(0)).cast("bigint")
     done = F.coalesce(F.col("loaded_lines"), F.lit(0)).cast("bigint")

@@ -10,7 +10,9 @@ from conftest import tables_dir
 from helpers import normalised
 from pyspark.sql import functions as F
 
-from daybook.plans import energy, ingest, reports, sales
+from daybook.operators.filters import in_year_range
+from daybook.operators.stats import histogram
+from daybook.plans import catalog, energy, ingest, reports, sales
 from daybook.sources import tables
 from daybook.sources.ledger import LoadLedger
 from daybook.streaming.readings import READING_SCHEMA, readings_tables, start_readings_stream
@@ -71,6 +73,32 @@ def test_energy_refresh_switches_atomically_and_matches_reports(spark, scratch):
     assert [r.year_lo for r in log] == [None, 2008] and log[-1].series == ["wind"]
 
 
+def test_refreshed_summaries_follow_the_series_list(spark, scratch):
+    daily = tables.energy_daily(spark, tables_dir("sf0.001"))
+    written = reports.refresh_energy_report(spark, daily, scratch, 2008, 2012, ["wind"])
+    current = in_year_range(energy.current_readings(daily), 2008, 2012)
+    for name in ("site_kpis", "yearly_means", "month_profile", "seasonal_means", "value_histogram"):
+        expected = getattr(energy, name)(current, series=["wind"])
+        assert written[name].columns == expected.columns
+        assert normalised(written[name].collect()) == normalised(expected.collect())
+    assert written["yearly_means"].columns == ["site_id", "year", "wind"]
+    assert written["value_histogram"].select("series").distinct().collect() == [("wind",)]
+
+
+def test_energy_report_from_one_csv_file(spark, scratch):
+    path = os.path.join(scratch, "power.csv")
+    with open(path, "w") as file:
+        file.write("Date,Consumption,Wind,Solar\n2010-01-01,10,NA\t,1\n2010-01-02,30,2,3\n2011-07-01,5,5,5\n")
+    kpis = catalog.energy_report_refresh(spark, path, hi=2010).collect()
+    assert [(row.site_id, row.avg_consumption, row.max_wind, row.total_days) for row in kpis] == [(0, 20.0, 2.0, 2)]
+
+
+def test_rows_without_a_site_are_binned_as_one_group(spark):
+    rows = spark.createDataFrame([(None, float(k)) for k in range(30)] + [(1, 2.0)], "site_id long, value double")
+    bins = histogram(rows, ["site_id"]).groupBy("site_id").sum("days").collect()
+    assert sorted(map(tuple, bins), key=str) == [(1, 1), (None, 30)]
+
+
 def test_sales_refresh_records_selection(spark, scratch):
     base = tables_dir("sf0.001")
     clean = sales.clean_lines(tables.order_lines(spark, base))
