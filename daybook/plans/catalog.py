@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from daybook.functions.calendar import SEASONS
 from daybook.operators.filters import in_year_range
 from daybook.operators.order import in_key_order, in_listed_order
-from daybook.plans import customers, energy, file_reports, grid, ingest, models, reports, sales, upsert
+from daybook.plans import customers, energy, file_reports, grid, ingest, models, nightly, reports, sales, upsert
 from daybook.session import ensure_checkpoint_dir, job_dir
 from daybook.sources import csv_files, inputs, landed_csv, tables
 from daybook.sources.ledger import LoadLedger
@@ -509,6 +509,22 @@ def energy_series_backfill(spark: SparkSession, base: str) -> DataFrame:
     return reports.write_table(spark, merged, job_dir(spark, "energy_series", base), "series")
 
 
+def energy_nightly_load(spark: SparkSession, base: str, lo: int | None = None, hi: int | None = None,
+                        series: Sequence[str] | None = None) -> DataFrame:
+    """The nightly run: load files and readings, merge them, refresh every energy summary, account for each row.
+
+    Files are loaded once each, with rejected lines and files set aside. The merged series and the summaries are
+    switched in together, so a restart finds either the last complete night or the new one.
+    """
+    loaded, current = landed_tables(spark, base), energy_readings_current(spark, base)
+    root = job_dir(spark, "nightly_load", base)
+    merged = reports.write_table(spark, file_reports.backfill(current, loaded.energy), root, "series")
+    reports.refresh_current_report(spark, merged, root, lo, hi, series)
+    accounts = nightly.account(tables.energy_daily(spark, base), current, tables.landed_files(spark, base),
+                               tables.landed_lines(spark, base), loaded, merged)
+    return reports.write_table(spark, accounts, root, "accounts")
+
+
 def ingested_sales_daily_trend(spark: SparkSession, base: str) -> DataFrame:
     """Sales and line count per order date over loaded CSV sales lines."""
     return ingest.ingested_daily_trend(sales_csv_ingest(spark, base))

@@ -99,6 +99,30 @@ def test_rows_without_a_site_are_binned_as_one_group(spark):
     assert sorted(map(tuple, bins), key=str) == [(1, 1), (None, 30)]
 
 
+def test_nightly_load_accounts_for_every_row(spark, tmp_path):
+    # Made-up deliveries and files: each outcome occurs, some more than once.
+    moment, day = dt.datetime(2011, 1, 1), dt.date(2010, 1, 1)
+    reading = (1, 1, day, 5.0, None, 1.0, None, 1, moment)
+    readings = [reading, reading, (2, 1, day, 6.0, None, 1.0, None, 2, moment), (3, 2, day, 5.0, 1.0, 1.0, 2.0, 1, moment)]
+    files = [(1, "a.csv", "energy", 1, moment, 1), (2, "b.csv", "energy", 1, moment, 1), (3, "c.csv", "energy", None, moment, 1),
+             (4, "d.csv", "energy", 2, moment, 1), (5, "e.csv", "sales", None, moment, 1)]
+    header = "Date,Consumption,Wind,Solar"
+    lines = {1: [header, "2010-01-01,9,9,9", "2010-01-02,1,1,1", "\t ", "2010-01-03,x,1,1"], 2: [header, "2010-01-01,8,8,8"],
+             3: [header, "2010-01-01,1,1,1"], 4: [header, "2010-01-01,7,7,7"], 5: ["Order ID", "1"]}
+    lines[6] = ["of no file"]
+    files.append((7, "g.csv", "energy", 1, moment, 1))
+    lines[7] = ["Date,Wind", "2010-01-01,1", ""]
+    for name, rows, schema in (
+            ("energy_daily", readings, READING_SCHEMA),
+            ("landed_files", files, "file_id long, path string, kind string, site_id long, landed_at timestamp, size_bytes long"),
+            ("landed_lines", [(k, n + 1, line) for k, text in lines.items() for n, line in enumerate(text)], "file_id long, line_no int, line string")):
+        spark.createDataFrame(rows, schema).write.parquet(str(tmp_path / f"{name}.parquet"))
+    expected = {"current": 2, "copy": 1, "superseded": 1, "header": 5, "rejected_file": 2, "blank": 1, "rejected_line": 1, "no_site": 1,
+                "passed_over": 1, "filled": 2, "not_needed": 1}
+    for _ in range(2):
+        assert {row.outcome: row.rows for row in catalog.energy_nightly_load(spark, str(tmp_path)).collect()} == expected
+
+
 def test_sales_refresh_records_selection(spark, scratch):
     base = tables_dir("sf0.001")
     clean = sales.clean_lines(tables.order_lines(spark, base))
