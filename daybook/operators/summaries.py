@@ -30,11 +30,12 @@ def with_calendar(df: DataFrame, day: str = "day") -> DataFrame:
 
 def grouped_means(df: DataFrame, by: Sequence[str], measures: Sequence[str],
                   rounded: bool = True) -> DataFrame:
-    """Mean of each measure per group; by default rounded half to even at 2 places, exactly.
+    """Mean of each measure per group; by default rounded half to even at 2 places. Without measures there are no rows.
 
-    Rounded means follow ``mean_rounded``, so a
-    mean that falls exactly halfway rounds the same way on every run.
+    A mean that falls exactly halfway can round either way, since a sum of doubles depends on its order.
     """
+    if not measures:
+        return df.select(*by).where(F.lit(False))
     aggs = [(mean_rounded(m) if rounded else F.avg(m)).alias(m) for m in measures]
     return df.groupBy(*by).agg(*aggs)
 
