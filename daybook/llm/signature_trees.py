@@ -2,8 +2,9 @@
 
 1. Route. Each set of n-grams is cut into parts by hash, a quarter more than the differences that similar
    sets can have. Two similar sets therefore agree on that surplus of parts at least, some of them perhaps
-   empty. Documents that share fewer with all others together are done; the rest fall into neighbourhoods by the parts they share.
-   Sizes fall into ranges, each with its own number of parts.
+   empty. Near copies mostly have the same smallest hashes and form a kin, which shares parts with others as one, so a
+   large group of them costs little here. Kins that share fewer parts with all others together are done; the rest fall
+   into neighbourhoods by the parts they share. Sizes fall into ranges, each with its own number of parts.
 2. Join. A neighbourhood is a tree: its nodes hold the combined token bitmaps and the size range of all
    documents below. Two trees, or a tree and itself, are descended together, and a pair of nodes is left as
    soon as their largest possible overlap is too small. What remains at the leaves is compared exactly.
@@ -51,8 +52,9 @@ FANOUT = 8
 PAIRS_AT_ONCE = 50_000
 NODE_PAIRS = 4_096
 BITMAP_BITS = 1 << 27
-SET_COLUMNS = {"doc_id": "long", "n_shingles": "long", "needed": "long", "content": "binary"}
-KEY_COLUMNS = {"bucket": "long", "keys": "binary", "docs": "binary"}
+KIN_BITS = 40
+SET_COLUMNS = {"doc_id": "long", "n_shingles": "long", "needed": "long", "kin": "long", "content": "binary"}
+KEY_COLUMNS = {"bucket": "long", "keys": "binary", "kins": "binary"}
 EDGE_COLUMNS = {"a": "long", "b": "long"}
 SHARED_COLUMNS = EDGE_COLUMNS | {"n": "long"}
 
@@ -63,6 +65,16 @@ def shingle_set(text: str | None, size: int) -> np.ndarray:
     return np.unique(window_hashes(hashes, min(size, len(hashes)))) if len(hashes) else np.empty(0, np.uint64)
 
 
+def kin_of(shingles: np.ndarray) -> int:
+    """Number that near copies mostly have in common: the smallest hash of each quarter of the hash space, made one.
+
+    Sets that have it in common by chance are only compared once more, so it need not be long.
+    """
+    quarters = np.arange(4, dtype=np.uint64)
+    least = shingles[np.searchsorted(shingles, quarters << np.uint64(62)) % len(shingles)]
+    return int(mix(mix(least + quarters * MULTIPLIER).sum(keepdims=True))[0]) >> (64 - KIN_BITS)
+
+
 def size_range(n: int) -> int:
     return int(np.log(n) / np.log(RANGE_RATIO))
 
@@ -109,39 +121,42 @@ def part_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(keys)
 
 
-def _share(keys: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct keys with their smallest document, and edges from that to the others with the number of keys."""
-    order = np.lexsort((docs, keys))
-    keys, docs = keys[order], docs[order]
+def _share(keys: np.ndarray, kins: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct keys with their smallest kin, and edges from that to the others with the number of keys."""
+    order = np.lexsort((kins, keys))
+    keys, kins = keys[order], kins[order]
     new = np.r_[True, keys[1:] != keys[:-1]] if len(keys) else np.empty(0, bool)
-    hub = docs[np.flatnonzero(new)][np.cumsum(new) - 1] if len(keys) else docs
-    edges, counts = np.unique(np.stack([hub, docs], axis=1)[hub != docs], axis=0, return_counts=True)
-    return keys[new], docs[new], np.column_stack([edges, counts])
+    hub = kins[np.flatnonzero(new)][np.cumsum(new) - 1] if len(keys) else kins
+    others = (hub != kins) & np.r_[True, new[1:] | (kins[1:] != kins[:-1])][:len(kins)]
+    edges, counts = np.unique(np.stack([hub, kins], axis=1)[others], axis=0, return_counts=True)
+    return keys[new], kins[new], np.column_stack([edges, counts])
 
 
 def neighbour_edges(documents: DataFrame, size: int, percent: int) -> DataFrame:
-    """Edges (a, b, n) that connect all documents sharing a part; a frequent part costs one entry per task."""
+    """Edges (a, b, n) that connect all kins sharing a part; a frequent part costs one entry per task."""
     buckets = bucket_count(documents.sparkSession)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, docs, waiting = [], [], 0
+        keys, kins, waiting = [], [], 0
 
         def flush() -> pa.RecordBatch:
             unique, hubs, edges = _share(np.concatenate([np.empty(0, np.uint64), *keys]),
-                                         np.concatenate([np.empty(0, np.int64), *docs]))
-            rows = [(bucket, unique[at].tobytes(), pack_numbers(hubs[at])) for bucket, at in cut(unique, buckets)]
+                                         np.concatenate([np.empty(0, np.int64), *kins]))
+            # Sorted keys travel as their distances, which are shorter numbers.
+            rows = [(bucket, pack_numbers(np.diff(unique[at], prepend=np.uint64(0))), pack_numbers(hubs[at]))
+                    for bucket, at in cut(unique, buckets)]
             # Edges found here need no bucket of their own; they travel as rows without keys.
             rows += [(k % buckets, b"", pack_numbers(edges[k:k + 50_000].ravel())) for k in range(0, len(edges), 50_000)]
-            keys.clear(), docs.clear()
+            keys.clear(), kins.clear()
             return to_batch(dict(zip(KEY_COLUMNS, zip(*rows, strict=True), strict=True)) if rows else
-                            {name: [] for name in KEY_COLUMNS}, KEY_COLUMNS)
+                                {name: [] for name in KEY_COLUMNS}, KEY_COLUMNS)
 
         for part in slices(batches):
-            for doc_id, text in zip(part["doc_id"], part["text"], strict=True):
+            for text in part["text"]:
                 shingles = shingle_set(text, size)
                 if len(shingles):
                     keys.append(part_keys(shingles, percent))
-                    docs.append(np.full(len(keys[-1]), doc_id, np.int64))
+                    kins.append(np.full(len(keys[-1]), kin_of(shingles), np.int64))
                     waiting += len(keys[-1])
             if waiting > FLUSH_KEYS:
                 yield flush()
@@ -149,15 +164,15 @@ def neighbour_edges(documents: DataFrame, size: int, percent: int) -> DataFrame:
         yield flush()
 
     def meet(rows: dict[str, list]) -> dict:
-        found = [unpack_numbers(docs).reshape(-1, 3) for keys, docs in zip(rows["keys"], rows["docs"], strict=True) if not keys]
-        sent = [(np.frombuffer(keys, np.uint64), unpack_numbers(docs))
-                for keys, docs in zip(rows["keys"], rows["docs"], strict=True) if keys]
+        found = [unpack_numbers(kins).reshape(-1, 3) for keys, kins in zip(rows["keys"], rows["kins"], strict=True) if not keys]
+        sent = [(np.cumsum(unpack_numbers(keys).view(np.uint64), dtype=np.uint64), unpack_numbers(kins))
+                for keys, kins in zip(rows["keys"], rows["kins"], strict=True) if keys]
         if sent:
             found.append(_share(*(np.concatenate(x) for x in zip(*sent, strict=True)))[2])
         edges = np.concatenate(found)
         return {"a": edges[:, 0], "b": edges[:, 1], "n": edges[:, 2]}
 
-    sent = documents.where("doc_id IS NOT NULL").select("doc_id", "text").mapInArrow(send, schema_ddl(KEY_COLUMNS))
+    sent = documents.where("doc_id IS NOT NULL").select("text").mapInArrow(send, schema_ddl(KEY_COLUMNS))
     return map_groups(sent, ["bucket"], meet, SHARED_COLUMNS, spread=2)
 
 
@@ -336,22 +351,27 @@ def group_similar(documents: DataFrame, size: int = SHINGLE_WORDS, percent: int
         sets = [shingle_set(text, size) for text in part["text"]]
         return {"doc_id": part["doc_id"], "n_shingles": [len(s) for s in sets],
                 "needed": [needed_parts(s, percent) if len(s) else None for s in sets],
+                "kin": [kin_of(s) if len(s) else None for s in sets],
                 "content": [xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets]}
 
     described = map_slices(documents, describe, SET_COLUMNS).checkpoint()
     firsts = (described.where("content IS NOT NULL AND doc_id IS NOT NULL").groupBy("content")
-              .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"), F.first("needed").alias("needed")))
+              .agg(F.min("doc_id").alias("doc_id"), *[F.first(c).alias(c) for c in ("n_shingles", "needed", "kin")])
+              .withColumnRenamed("n_shingles", "n"))
     edges = neighbour_edges(documents, size, percent).groupBy("a", "b").agg(F.sum("n").alias("n")).checkpoint()
-    shared = (edges.select(F.col("a").alias("doc_id"), F.col("n").alias("parts"))
-              .unionByName(edges.select(F.col("b").alias("doc_id"), F.col("n").alias("parts")))
-              .groupBy("doc_id").agg(F.sum("parts").alias("parts")))
-    open_ones = firsts.join(shared, "doc_id").where("parts >= needed").select("doc_id", "n").checkpoint()
-    # A key's smallest document, in its task and over all, holds the others together even if it is done itself.
-    ends = open_ones.select(F.col("doc_id").alias("b"))
+    shared = (edges.select(F.col("a").alias("kin"), F.col("n").alias("parts"))
+              .unionByName(edges.select(F.col("b").alias("kin"), F.col("n").alias("parts")))
+              .groupBy("kin").agg(F.sum("parts").alias("parts")))
+    kins = firsts.groupBy("kin").agg(F.count("*").alias("texts"), F.min("needed").alias("needed")).join(shared, "kin", "left")
+    open_ones = (kins.select("kin", F.coalesce(F.col("parts") >= F.col("needed"), F.lit(False)).alias("reaches"), "texts")
+                 .where("reaches OR texts > 1").checkpoint())
+    # A key's smallest kin, in its task and over all, holds the others together even if it is done itself.
+    ends = open_ones.where("reaches").select(F.col("kin").alias("b"))
     hubs = edges.join(ends, "b", "left_semi").select(F.col("a").alias("b"))
     near = edges.select("a", "b").join(ends.unionByName(hubs).distinct(), "b", "left_semi")
-    areas = connected_components(near).withColumnsRenamed({"node": "doc_id", "component": "area"})
-    members = open_ones.join(areas, "doc_id").select("doc_id", "area", "n").distinct()
+    areas = connected_components(near).withColumnsRenamed({"node": "kin", "component": "area"})
+    placed = open_ones.join(areas, "kin", "left").select("kin", F.coalesce("area", "kin").alias("area")).checkpoint()
+    members = firsts.join(small_enough(placed), "kin").select("doc_id", "area", "n").distinct()
     several = members.groupBy("area").agg(F.count("*").alias("k")).where("k > 1").select("area")
 
     def load(part: dict[str, list]) -> dict:
