@@ -47,7 +47,7 @@ MIN_PERCENT = 80
 RANGE_RATIO = 1.5
 BLOCK_SHINGLES = 1_000_000
 MIXED = -1
-FLUSH_KEYS = 1_000_000
+FLUSH_KEYS = 400_000
 FANOUT = 8
 PAIRS_AT_ONCE = 50_000
 NODE_PAIRS = 4_096
