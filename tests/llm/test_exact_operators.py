@@ -99,6 +99,15 @@ def test_similar_sets_share_the_keys_they_must(percent):
         assert shared >= max(signature_trees.needed_parts(x, percent) for x in (one, two))
 
 
+def test_near_copies_are_mostly_kin():
+    rng = np.random.default_rng(5)
+    text = np.unique(rng.integers(0, 1 << 64, 1000, np.uint64))
+    copies = [np.unique(np.r_[rng.permutation(text)[20:], rng.integers(0, 1 << 64, 20, np.uint64)]) for _ in range(200)]
+    strangers = [np.unique(rng.integers(0, 1 << 64, size, np.uint64)) for size in range(1, 201)]
+    assert sum(signature_trees.kin_of(copy) == signature_trees.kin_of(text) for copy in copies) > 150
+    assert len({signature_trees.kin_of(other) for other in strangers}) == 200
+
+
 def test_repeated_passages(spark):
     rng = random.Random(3)
     passages = [[f"p{rng.randint(0, 5)}" for _ in range(rng.randint(5, 60))] for _ in range(6)] + [["same"] * 45, ["a", "b"] * 30]
