@@ -22,13 +22,25 @@ from daybook.session import shared_dir
 from daybook.sources.tables import read_table
 
 
+TEXTS_AT_ONCE = 500
+BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Hand at most 500 texts at once to Python, since texts can be long. A lower setting stays; else it holds for the session."""
+    if not 0 < int(spark.conf.get(BATCH_SETTING)) <= TEXTS_AT_ONCE:
+        spark.conf.set(BATCH_SETTING, TEXTS_AT_ONCE)
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out texts that fit none of the corpus's languages, and those without letters."""
+    bound_batches(spark)
     return keep_identified(docs, learn_languages(docs))
 
 
 def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take out lines that a source repeats on many pages; ``n_chars`` follows the text."""
+    bound_batches(spark)
     return drop_site_lines(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
@@ -39,6 +51,7 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     could change when the input is read again. Different texts with the same id all stay; a document without
     an id is kept only if none of its group has one.
     """
+    bound_batches(spark)
     folder = f"{shared_dir(spark).rstrip('/')}/numbered-{uuid.uuid4().hex}"
     docs.withColumn("__row", F.monotonically_increasing_id()).write.parquet(folder)
     rows = spark.read.parquet(folder)
@@ -50,11 +63,13 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def drop_benchmark_quotes(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out documents that quote a benchmark item."""
+    bound_batches(spark)
     return without_documents(docs, find_quoted_items(docs, read_table(spark, sf_dir, "benchmark"))).select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of the remaining documents, cut into sequences of 2048."""
+    bound_batches(spark)
     return pack(docs, with_ids=True)
 
 
