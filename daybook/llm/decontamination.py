@@ -7,13 +7,17 @@ overlapping bands of diagonals, and only bands that reach the bound are aligned,
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daybook.llm.texts import MULTIPLIER, map_slices, mix
+from daybook.llm.texts import MULTIPLIER, SLICE_ROWS, map_slices, mix
+from daybook.session import ensure_checkpoint_dir
 
 Q = 10
 EDIT_RATE = 0.08
@@ -172,6 +176,17 @@ def find_items(text: str | None, index: ItemIndex) -> list[tuple[int, int, int,
             for item, (edits, end, start) in sorted(best.items())]
 
 
+def indexed_blocks(benchmark: DataFrame, block_chars: int) -> Iterator[Broadcast]:
+    """The items of (item_id, text), indexed in blocks of about ``block_chars`` characters and sent to all tasks."""
+    items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text").where("length(text) > 0")
+    chars = items.agg(F.sum(F.length("text"))).first()[0] or 0
+    blocks = int(-(-chars // block_chars)) or 1
+    for block in range(blocks):
+        part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
+        index = index_items([(row.item_id, row.text) for row in part.collect()])
+        yield benchmark.sparkSession.sparkContext.broadcast(index)
+
+
 def find_quoted_items(documents: DataFrame, benchmark: DataFrame, block_chars: int = BLOCK_CHARS) -> DataFrame:
     """One row for each document of (doc_id, text) and item of (item_id, text) that it quotes.
 
@@ -181,15 +196,8 @@ def find_quoted_items(documents: DataFrame, benchmark: DataFrame, block_chars: i
     reported, and other columns are ignored. A large benchmark is taken in blocks of about
     ``block_chars`` characters, each sent to all tasks and held against all documents.
     """
-    items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text").where("length(text) > 0")
-    chars = items.agg(F.sum(F.length("text"))).first()[0] or 0
-    blocks = int(-(-chars // block_chars)) or 1
     found = None
-    for block in range(blocks):
-        part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
-        index = index_items([(row.item_id, row.text) for row in part.collect()])
-        shared = documents.sparkSession.sparkContext.broadcast(index)
-
+    for shared in indexed_blocks(benchmark, block_chars):
         def run(rows: dict[str, list], shared=shared) -> dict:
             matches = [(doc_id, *match) for doc_id, text in zip(rows["doc_id"], rows["text"], strict=True)
                        for match in (find_items(text, shared.value) if shared.value else [])]
@@ -198,3 +206,25 @@ def find_quoted_items(documents: DataFrame, benchmark: DataFrame, block_chars: i
         matched = map_slices(documents.select("doc_id", "text"), run, COLUMNS)
         found = matched if found is None else found.unionByName(matched)
     return found
+
+
+def drop_quoting_documents(documents: DataFrame, benchmark: DataFrame, block_chars: int = BLOCK_CHARS) -> DataFrame:
+    """The rows whose text quotes no item of the benchmark, by the rules of ``find_quoted_items``.
+
+    Each row is judged by its own text, so ids may repeat, be null or be absent; all columns stay as they are.
+    Documents are never shuffled. After each block of a large benchmark the remaining ones are checkpointed,
+    so that a task holds one block at a time.
+    """
+    ensure_checkpoint_dir(documents.sparkSession)
+    kept = None
+    for shared in indexed_blocks(benchmark, block_chars):
+        def run(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for start in range(0, batch.num_rows, SLICE_ROWS):
+                    part = batch.slice(start, SLICE_ROWS)
+                    clean = [not (shared.value and find_items(text, shared.value)) for text in part.column("text").to_pylist()]
+                    yield part.filter(pa.array(clean, pa.bool_()))
+
+        rows = documents if kept is None else kept.checkpoint()
+        kept = rows.mapInArrow(run, documents.schema)
+    return kept

@@ -10,8 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from daybook.session import ensure_checkpoint_dir
-
 ARROW_TYPES = {
     "long": pa.int64(), "int": pa.int32(), "double": pa.float64(), "boolean": pa.bool_(),
     "string": pa.string(), "binary": pa.binary(),
@@ -103,9 +101,3 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, limit:
 def small_enough(df: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
     """Marked for sending to every task if it has at most ``limit`` rows; else joined by shuffle."""
     return F.broadcast(df) if df.count() <= limit else df
-
-
-def without_documents(documents: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows whose ``doc_id`` is not among ``ids``; rows without an id stay."""
-    ensure_checkpoint_dir(documents.sparkSession)
-    return documents.join(small_enough(ids.select("doc_id").distinct().checkpoint()), "doc_id", "left_anti")

@@ -82,6 +82,30 @@ def test_awkward_rows_in_packing_and_quotes(documents, benchmark):
     assert decontamination.find_quoted_items(documents, benchmark.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("block_chars", [4_000_000, 60])
+def test_quoting_rows_go_whatever_their_id(spark, block_chars):
+    items = [(k, " ".join(f"{name}{n}" for n in range(12))) for k, name in enumerate(("river", "stone", "cloud"))]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    rows = [(None, f"so it says: {items[0][1]} and more"), (3, f"{items[2][1]}"), (3, "an innocent row of the same id"),
+            (None, "an innocent row without an id"), (4, None), (5, ""), (6, f"as {items[1][1].upper()} has it")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("item_id", F.lit(1.5))
+    kept = decontamination.drop_quoting_documents(docs, benchmark, block_chars)
+    assert kept.schema == docs.schema
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted(((*rows[k], 1.5) for k in (2, 3, 4, 5)), key=str)
+
+
+@pytest.mark.parametrize("name,stage", corpus_pipeline.STAGES)
+def test_stages_on_awkward_and_empty_tables(spark, documents, name, stage):
+    base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    found, none = stage(spark, documents, base), stage(spark, documents.limit(0), base)
+    assert none.count() == 0
+    if name == "packing":
+        assert found.agg(F.sum(F.when(F.col("start") == 0, 1))).first()[0] == len(ROWS)
+    else:
+        assert found.columns == none.columns == documents.columns
+        assert 0 < found.count() <= len(ROWS)
+
+
 def test_pipeline_keeps_columns_and_packs_what_is_left(spark):
     base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     docs = spark.read.parquet(f"{base}/documents.parquet").where("doc_id < 60")
