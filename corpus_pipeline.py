@@ -12,12 +12,12 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybook.llm.decontamination import find_quoted_items
+from daybook.llm.decontamination import drop_quoting_documents
 from daybook.llm.language_id import keep_identified, learn_languages
 from daybook.llm.packing import pack
 from daybook.llm.signature_trees import group_similar
 from daybook.llm.site_lines import drop_site_lines
-from daybook.llm.texts import small_enough, without_documents
+from daybook.llm.texts import small_enough
 from daybook.session import shared_dir
 from daybook.sources.tables import read_table
 
@@ -62,9 +62,9 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_benchmark_quotes(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out documents that quote a benchmark item."""
+    """Leave out documents that quote a benchmark item; each row is judged by its own text, whatever its id."""
     bound_batches(spark)
-    return without_documents(docs, find_quoted_items(docs, read_table(spark, sf_dir, "benchmark"))).select(docs.columns)
+    return drop_quoting_documents(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
