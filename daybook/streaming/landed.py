@@ -1,7 +1,8 @@
 """Loading landed CSV files continuously, each file exactly once.
 
 ``landed_files`` rows arrive as a stream (in landing order); the file text is
-looked up in ``landed_lines``. Every micro-batch runs the same load as the
+looked up in ``landed_lines``, best stored by landing day
+(``daybook.sources.landing_days``), so that a batch reads only its own days. Every micro-batch runs the same load as the
 batch job (``daybook.plans.ingest.load_batch``) under the run id
 ``batch-<id>``: typed energy and sales rows, quarantined lines and rejected
 files are written first and the ledger last. The ledger skips a file id that

@@ -10,9 +10,10 @@ import pyarrow.parquet as pq
 import pytest
 from conftest import tables_dir
 from helpers import normalised
+from pyspark.sql import functions as F
 
 from daybook.plans import catalog, ingest
-from daybook.sources import tables
+from daybook.sources import landing_days, tables
 
 MISSING = {"", "NA", "NaN", "n/a", "null"}
 DECIMAL = re.compile(r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$")
@@ -120,6 +121,38 @@ def test_loads_match_brute_force(spark, name):
     assert normalised(ingest.sales_csv_rows(files, lines).collect()) == normalised(sales)
 
 
+def test_a_load_reads_only_the_landing_days_of_its_files(spark, scratch):
+    # Made-up files: two of one day, one of the next, one without a time of landing and lines of one not known yet.
+    at = "2020-03-0{} 23:30:00".format
+    files = spark.createDataFrame([(1, at(1)), (2, at(1)), (3, at(2)), (4, None)], "file_id long, landed_at string") \
+        .withColumn("landed_at", F.to_timestamp("landed_at"))
+    lines = spark.createDataFrame([(k, n, f"{k},{n}") for k in range(1, 6) for n in (1, 2)], "file_id long, line_no int, line string")
+    landing_days.store_lines(files, lines, f"{scratch}/lines")
+    stored = spark.read.parquet(f"{scratch}/lines")
+    assert stored.select("landed_on").distinct().count() == 3
+
+    def read(*ids: int):
+        return landing_days.lines_of(files.where(F.col("file_id").isin(*ids)), stored)
+
+    text = read(3)._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PartitionFilters: \[[^\]]*landed_on#\d+ (= 2020-03-02|IN \(2020-03-02\))", text), text
+    for ids in ((3,), (1,), (1, 3), (4,), (2, 4)):
+        assert sorted(map(tuple, read(*ids).collect())) == [(k, n, f"{k},{n}") for k in ids for n in (1, 2)]
+    # Lines that came before their file was known are found once it is.
+    late = spark.createDataFrame([(5, dt.datetime(2020, 3, 9))], "file_id long, landed_at timestamp")
+    assert landing_days.lines_of(late, stored).count() == 2
+
+
+def test_lines_by_landing_day_load_like_the_plain_table(spark, scratch):
+    base = tables_dir("odd")
+    files, lines = tables.landed_files(spark, base), tables.landed_lines(spark, base)
+    landing_days.store_lines(files, lines, f"{scratch}/lines")
+    loaded = ingest.load_landed_files(spark, files, spark.read.parquet(f"{scratch}/lines"), f"{scratch}/job")
+    energy, sales = brute_force(base)
+    assert normalised(loaded.energy.collect()) == normalised(energy)
+    assert normalised(loaded.sales.collect()) == normalised(sales)
+
+
 def test_file_report_adds_up(spark):
     base = tables_dir("odd")
     report = catalog.landed_file_report(spark, base).collect()
