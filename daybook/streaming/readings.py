@@ -6,33 +6,30 @@ version of every (site, day) in the state store (the greatest revision,
 delivery time and reading id), checkpointed under the job folder; no
 watermark is set, so no row is ever dropped for being late. In update mode
 each micro-batch hands over only the keys it touched, with their new current
-rows. For those keys the batch:
-
-1. looks up their previous current rows in the ``current`` change log, which
-   is partitioned by year and sorted by day within its files, so only the
-   touched years are listed and only row groups holding touched days are read;
-2. turns "new minus previous" into signed deltas of sums and counts, and adds
-   them to the stored sums of the (site, year) and (zone, day) groups they
-   belong to, reading only the touched years; sums are kept as exact decimals, so retracting a corrected value
-   leaves no rounding residue;
-3. appends the new current rows, the updated yearly sums and the updated
-   zone-day sums to their change logs under the batch's own partition.
-
-All reads in batch N look only at batches before N and every write replaces
-only batch N's partitions, so a replayed batch rewrites the same rows. The
-work per batch is proportional to the batch, not to the table.
+rows. The batch
+
+1. appends them to the ``current`` change log, which is partitioned by year and
+   sorted by day within its files;
+2. computes the yearly means of the touched sites and the zone totals of the
+   touched days anew from current rows, with the functions that the batch
+   reports use. Only the touched years are read, and for zones only row groups
+   that hold touched days. Nothing is ever subtracted, so a corrected value
+   leaves no residue, however large it was;
+3. appends those groups to their change logs under the batch's own partition.
+
+Batch N reads no later batch and every write replaces only batch N's
+partitions, so a replayed batch rewrites the same rows.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import (
     DateType,
-    DecimalType,
     DoubleType,
     IntegerType,
     LongType,
@@ -42,12 +39,9 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from daybook.functions.numeric import nan_to_null, round_scaled, safe_divide
 from daybook.plans import energy
 from daybook.streaming.changelog import ChangeLog
 
-EXACT = DecimalType(38, 10)
-
 READING_SCHEMA = StructType([
     StructField("reading_id", LongType()),
     StructField("site_id", LongType()),
@@ -61,20 +55,13 @@ READING_SCHEMA = StructType([
 ])
 
 
-def _sum_fields(measures: list[str]) -> list[StructField]:
-    out = []
-    for m in measures:
-        out += [StructField(f"sum_{m}", EXACT), StructField(f"n_{m}", LongType())]
-    return out
-
-
-YEARLY_SUMS_SCHEMA = StructType([
-    StructField("site_id", LongType()), StructField("year", IntegerType()), StructField("days", LongType()),
-    *_sum_fields(energy.MEASURES),
+YEARLY_SCHEMA = StructType([
+    StructField("site_id", LongType()), StructField("year", IntegerType()),
+    *[StructField(m, DoubleType()) for m in energy.MEASURES],
 ])
-ZONE_SUMS_SCHEMA = StructType([
+ZONE_SCHEMA = StructType([
     StructField("zone_id", LongType()), StructField("zone_code", StringType()), StructField("day", DateType()),
-    StructField("sites_reporting", LongType()), *_sum_fields(energy.THREE),
+    StructField("sites_reporting", LongType()), *[StructField(m, DoubleType()) for m in energy.THREE],
 ])
 
 
@@ -89,16 +76,11 @@ class ReadingsTables:
 
     def yearly_means(self) -> DataFrame:
         """Per site and year: means of non-null values, rounded to 2 places."""
-        sums = self.yearly.current().where(F.col("days") > 0)
-        return sums.select("site_id", "year", *[
-            round_scaled(safe_divide(F.col(f"sum_{m}").cast("double"), f"n_{m}")).alias(m)
-            for m in energy.MEASURES])
+        return self.yearly.current()
 
     def zone_daily_totals(self) -> DataFrame:
         """Per zone and day: sites reporting and sums (null when no value)."""
-        sums = self.zone_daily.current().where(F.col("sites_reporting") > 0)
-        return sums.select("zone_id", "zone_code", "day", "sites_reporting", *[
-            F.when(F.col(f"n_{m}") > 0, F.col(f"sum_{m}").cast("double")).alias(m) for m in energy.THREE])
+        return self.zone_daily.current()
 
 
 SNAPSHOT_EVERY = 20
@@ -109,45 +91,13 @@ def readings_tables(spark: SparkSession, root: str, snapshot_every: int = SNAPSH
     return ReadingsTables(
         current=ChangeLog(spark, f"{root}/current", energy.KEY, READING_SCHEMA, partitions=["year"],
                           sort_by=["day"], derived={"year": F.year("day")}, snapshot_every=snapshot_every),
-        yearly=ChangeLog(spark, f"{root}/yearly_sums", ["site_id", "year"], YEARLY_SUMS_SCHEMA,
+        yearly=ChangeLog(spark, f"{root}/yearly_means", ["site_id", "year"], YEARLY_SCHEMA,
                          partitions=["year"], snapshot_every=snapshot_every),
-        zone_daily=ChangeLog(spark, f"{root}/zone_daily_sums", ["zone_id", "day"], ZONE_SUMS_SCHEMA,
+        zone_daily=ChangeLog(spark, f"{root}/zone_daily_totals", ["zone_id", "day"], ZONE_SCHEMA,
                              partitions=["year"], derived={"year": F.year("day")}, snapshot_every=snapshot_every),
     )
 
 
-def _signed(rows: DataFrame, sign: int) -> DataFrame:
-    return rows.select("site_id", "day", F.lit(sign).cast("long").alias("sign"),
-                       *[nan_to_null(m).cast(EXACT).alias(m) for m in energy.MEASURES])
-
-
-def _delta_sums(measures: list[str]) -> list[Column]:
-    out = []
-    for m in measures:
-        out += [F.sum(F.col("sign") * F.col(m)).alias(f"sum_{m}"),
-                F.sum(F.when(F.col(m).isNotNull(), F.col("sign")).otherwise(F.lit(0))).alias(f"n_{m}")]
-    return out
-
-
-def _add(log: ChangeLog, deltas: DataFrame, keys: list[str], batch_id: int, years: list[int]) -> DataFrame:
-    """Stored sums of the groups in ``deltas`` (as of earlier batches) plus the deltas.
-
-    The deltas fall into ``years``, so only those partitions of the stored sums are read.
-    """
-    fields = [f for f in log.schema.fieldNames() if f not in keys]
-    before = log.current(before=batch_id, where=F.col("year").isin(years)).join(deltas.select(*keys), keys, "left_semi")
-    both = before.select(*keys, *fields).unionByName(deltas.select(*keys, *fields))
-
-    def combine(f: str) -> Column:
-        kind = log.schema[f].dataType
-        if isinstance(kind, StringType):
-            return F.max(f).alias(f)  # a label that depends on the key, such as a zone code
-        return F.sum(F.coalesce(F.col(f), F.lit(0).cast(kind))).cast(kind).alias(f)
-
-    summed = both.groupBy(*keys).agg(*[combine(f) for f in fields])
-    return summed.select(*log.schema.fieldNames())
-
-
 def _apply_batch(store: ReadingsTables, touched: DataFrame, batch_id: int,
                  sites: DataFrame | None, zones: DataFrame | None) -> None:
     # The batch DataFrame is evaluated once, by this write; everything below
@@ -161,23 +111,13 @@ def _apply_batch(store: ReadingsTables, touched: DataFrame, batch_id: int,
     if not days:
         return
     years = sorted({d.year for d in days})
-    earlier = store.current.rows(before=batch_id).where(F.col("year").isin(years) & F.col("day").isin(days))
-    previous = energy.current_readings(earlier.join(new.select(*energy.KEY), energy.KEY, "left_semi"))
-    # The deltas feed two tables; keep them for this batch only (a lost block
-    # is recomputed from the written partitions).
-    deltas = _signed(new, 1).unionByName(_signed(previous, -1)).persist()
-    try:
-        yearly = deltas.groupBy("site_id", F.year("day").alias("year")).agg(
-            F.sum("sign").alias("days"), *_delta_sums(energy.MEASURES))
-        store.yearly.write(_add(store.yearly, yearly, ["site_id", "year"], batch_id, years), batch_id)
-
-        if sites is not None and zones is not None:
-            zoned = deltas.join(energy.site_zones(sites, zones), "site_id")
-            zone_daily = zoned.groupBy("zone_id", "zone_code", "day").agg(
-                F.sum("sign").alias("sites_reporting"), *_delta_sums(energy.THREE))
-            store.zone_daily.write(_add(store.zone_daily, zone_daily, ["zone_id", "day"], batch_id, years), batch_id)
-    finally:
-        deltas.unpersist()
+    rows = store.current.rows(before=batch_id + 1).where(F.col("year").isin(years))
+    touched_years = new.select("site_id", "year").distinct()
+    of_years = energy.current_readings(rows.join(touched_years, ["site_id", "year"], "left_semi"))
+    store.yearly.write(energy.yearly_means(of_years), batch_id)
+    if sites is not None and zones is not None:
+        of_days = energy.current_readings(rows.where(F.col("day").isin(days)))
+        store.zone_daily.write(energy.zone_daily_totals(of_days, sites, zones), batch_id)
 
 
 def start_readings_stream(readings: DataFrame, root: str, sites: DataFrame | None = None,

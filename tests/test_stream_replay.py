@@ -36,3 +36,15 @@ def test_replayed_batches_change_nothing(spark, scratch):
     assert normalised(store.zone_daily_totals().select("day", "sites_reporting", "consumption").collect()) == [
         (FIRST, 2, 36.0), (SECOND, 2, 12.0)]
     assert store.current_readings().count() == 4
+
+
+def test_totals_hold_for_very_large_and_very_small_values(spark, scratch):
+    sites = spark.createDataFrame([(1, 10), (2, 10)], "site_id long, zone_id long")
+    zones = spark.createDataFrame([(10, "N1", "AA")], "zone_id long, zone_code string, country_code string")
+    store = readings_tables(spark, scratch)
+    _apply_batch(store, readings(spark, (1, 1, FIRST, 1e30, 1), (2, 2, FIRST, 3e-12, 1)), 0, sites, zones)
+    assert [row.consumption for row in store.zone_daily_totals().collect()] == [1e30]
+    # The correction takes the large value back: nothing of it may remain.
+    _apply_batch(store, readings(spark, (3, 1, FIRST, 1e-12, 2)), 1, sites, zones)
+    assert [row.consumption for row in store.zone_daily_totals().collect()] == [1e-12 + 3e-12]
+    assert {row.site_id: row.consumption for row in store.yearly_means().collect()} == {1: 0.0, 2: 0.0}
