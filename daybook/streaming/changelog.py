@@ -6,18 +6,22 @@ partitions the batch produces, so when Structured Streaming replays a batch
 after a failure, the same rows are written again rather than added twice.
 The table's current state is the newest row per key, taken at read time.
 
-Every ``snapshot_every`` batches the current state is also written whole to
-``<path>_snapshots/batch=<id>``. Reads start from the newest snapshot and add
-only the batches after it, so the cost of a read stays bounded however long
-the stream runs. A snapshot is built without reading itself, so a replayed
-batch rewrites it with the same rows.
+Every ``snapshot_every`` batches the current state of the partitions that
+changed since the last snapshot is also written to
+``<path>_snapshots/batch=<id>``; the others keep their older one. Reads start
+from the newest snapshot of each partition and add only the batches after the
+last one, so the cost of a read stays bounded however long the stream runs. A
+snapshot is built without reading itself, so a replayed batch rewrites it with
+the same rows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructType
 
@@ -60,11 +64,32 @@ class ChangeLog:
          .option("partitionOverwriteMode", "dynamic").partitionBy(*self.partitions, "batch")
          .parquet(self.path))
         if self.snapshot_every and (batch_id + 1) % self.snapshot_every == 0:
-            state = self.current(before=batch_id + 1, snapshots_before=batch_id)
-            writer = self._prepare(state).write.mode("overwrite")
-            if self.partitions:
-                writer = writer.partitionBy(*self.partitions)
-            writer.parquet(f"{self.snapshot_path}/batch={int(batch_id)}")
+            self._snapshot(batch_id)
+
+    def _snapshot(self, batch_id: int) -> None:
+        changed = None
+        if self.partitions:
+            last = max((row.batch for row in self._newest_snapshots(batch_id)), default=-1)
+            recent = stored(self.spark, self.path).where((F.col("batch") > last) & (F.col("batch") <= batch_id))
+            changed = self._any_of(recent.select(*self.partitions).distinct().collect())
+        state = self._prepare(self.current(before=batch_id + 1, snapshots_before=batch_id, where=changed))
+        state.write.mode("overwrite").partitionBy(*self.partitions).parquet(f"{self.snapshot_path}/batch={int(batch_id)}")
+
+    @staticmethod
+    def _any_of(partitions: Sequence[Row]) -> Column:
+        """Whether a row lies in one of the partitions: a filter on folder names, which Spark prunes by."""
+        inside = F.lit(False)
+        for row in partitions:
+            inside |= reduce(and_, [F.col(name).eqNullSafe(value) for name, value in row.asDict().items()])
+        return inside
+
+    def _newest_snapshots(self, before: int | None = None) -> list[Row]:
+        """The partition columns and batch of each partition's newest snapshot before batch ``before``: a short list."""
+        found = stored(self.spark, self.snapshot_path)
+        if found is None:
+            return []
+        found = found if before is None else found.where(F.col("batch") < before)
+        return found.groupBy(*self.partitions).agg(F.max("batch").alias("batch")).where("batch IS NOT NULL").collect()
 
     def _empty(self) -> DataFrame:
         empty = StructType(list(self.schema.fields))
@@ -83,18 +108,11 @@ class ChangeLog:
             return self._empty()
         if before is not None:
             log = log.where(F.col("batch") < before)
-        snapshots = stored(self.spark, self.snapshot_path)
-        if snapshots is None:
+        newest = self._newest_snapshots(before if snapshots_before is None else snapshots_before)
+        if not newest:
             return log
-        limit = snapshots_before if snapshots_before is not None else before
-        # One snapshot id per ``snapshot_every`` batches: a short list.
-        ids = [r.batch for r in snapshots.select("batch").distinct().collect()
-               if limit is None or r.batch < limit]
-        if not ids:
-            return log
-        start = max(ids)
-        base = snapshots.where(F.col("batch") == start).select(*log.columns)
-        return base.unionByName(log.where(F.col("batch") > start))
+        base = stored(self.spark, self.snapshot_path).where(self._any_of(newest)).select(*log.columns)
+        return base.unionByName(log.where(F.col("batch") > max(row.batch for row in newest)))
 
     def batch_rows(self, batch_id: int) -> DataFrame:
         log = stored(self.spark, self.path)

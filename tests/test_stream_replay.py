@@ -48,3 +48,18 @@ def test_totals_hold_for_very_large_and_very_small_values(spark, scratch):
     _apply_batch(store, readings(spark, (3, 1, FIRST, 1e-12, 2)), 1, sites, zones)
     assert [row.consumption for row in store.zone_daily_totals().collect()] == [1e-12 + 3e-12]
     assert {row.site_id: row.consumption for row in store.yearly_means().collect()} == {1: 0.0, 2: 0.0}
+
+
+def test_snapshots_hold_only_the_years_that_changed(spark, scratch):
+    log = readings_tables(spark, scratch, snapshot_every=2).current
+    batches = [((1, 1, FIRST, 1.0, 1), (2, 1, SECOND, 2.0, 1)), ((3, 2, FIRST, 3.0, 1),),  # a snapshot of both years
+               ((4, 1, SECOND, 4.0, 2),), ((5, 2, SECOND, 5.0, 1),),  # a snapshot of the second year
+               ((6, 2, FIRST, 6.0, 2),)]
+    for number, rows in enumerate(batches):
+        log.write(readings(spark, *rows), number)
+    log.write(readings(spark, *batches[4]), 4)
+    snapshots = spark.read.parquet(log.snapshot_path)
+    assert sorted(map(tuple, snapshots.select("batch", "year").distinct().collect())) == [(1, 2010), (1, 2011), (3, 2011)]
+    assert {(row.site_id, row.day): row.consumption for row in log.current().collect()} == {
+        (1, FIRST): 1.0, (1, SECOND): 4.0, (2, FIRST): 6.0, (2, SECOND): 5.0}
+    assert log.current().count() == 4
