@@ -53,6 +53,30 @@ def test_quality_of_unseen_documents(corpus):
     assert np.mean([found[k].predicted == quality for k, quality, _ in truth if k % 4 == 2]) > 0.97
 
 
+def test_toxicity_features_equal_a_plain_count():
+    # Made-up words: each token with the words it holds and whether it is disguised, or a disguised insult.
+    tokens = {"river": (["river"], 0, 0), "YOU": (["you"], 0, 0), "dich,": (["dich"], 0, 0), "Fool!": (["fool"], 0, 0),
+              "idiots?!": (["idiots"], 0, 0), "id1ot": (["id", "ot"], 1, 1), "h0use": (["h", "use"], 1, 0), "42": ([], 0, 0),
+              "zargolian": (["zargolian"], 0, 0), "Vex;": (["vex"], 0, 0), "größe": (["größe"], 0, 0), "--": ([], 0, 0)}
+    terms = {"zargo*": 2.5, "zargoli*": 3.0, "vex": 4.0, "river*": 9.0}
+    rng = random.Random(3)
+    for size in [0, 1, 2, *range(3, 60)]:
+        chosen = rng.choices(list(tokens), k=size)
+        text = " ".join(chosen)
+        words = [word for token in chosen for word in tokens[token][0]]
+        n = max(1, len(words))
+        insults = [k for k, word in enumerate(words) if word in ("fool", "idiots")]
+        learned = [odds for word in words for term, odds in terms.items()
+                   if word == term or (term[-1] == "*" and word.startswith(term[:-1]) and word != term[:-1])]
+        near = sum(any(words[j] in ("you", "dich") and abs(j - k) <= 4 for j in range(len(words))) for k in insults)
+        upper, lower = (sum(first <= c <= last for c in text) for first, last in ("AZ", "az"))
+        expected = [np.log(n), len(insults), len(insults) / n, sum(learned), sum(learned) / n, max(learned, default=0), near,
+                    upper / (upper + lower + 1), sum(c in "!?" for c in text) / n, sum(c in "!?,;-" for c in text) / n,
+                    sum(tokens[token][1] for token in chosen) / n, sum(tokens[token][2] for token in chosen)]
+        assert np.allclose(toxicity.text_features(text, terms), expected), text
+    assert toxicity.text_features(None, terms) == toxicity.text_features("", terms) == [0.0] * len(toxicity.FEATURES)
+
+
 def test_toxicity_of_unseen_documents(corpus):
     documents, labels, truth = corpus
     found = {row.doc_id: row for row in toxicity.score_toxicity(documents, labels.where("doc_id % 4 <> 2")).collect()}
