@@ -223,6 +223,24 @@ def test_shards_are_even_and_gapless(spark):
     assert all(a[1] <= b[0] for a, b in zip(edges, edges[1:], strict=False))
 
 
+@pytest.mark.parametrize("count", [5, 16, 157])
+def test_shards_are_even_cuts_of_the_curve(spark, count):
+    # Made-up rows with null and repeated texts, ids and sources.
+    texts = [None, "", "größe", "same text", "x" * 5000]
+    rows = [(None if k % 50 == 7 else k // 2, texts[k % 5], "en" if k % 3 else None, ("hot", None, "b")[k % 7 % 3]) for k in range(count)]
+    found = hilbert_shards.shard_documents(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).collect()
+    data = [(text or "").encode() for _, text, _, _ in rows]
+    assert (sorted(((row.doc_id, row.size, row.text_crc32) for row in found), key=str)
+            == sorted(((row[0], len(d) + 1, zlib.crc32(d)) for row, d in zip(rows, data, strict=True)), key=str))
+    placed = sorted(found, key=lambda row: (row.shard, row.slot))
+    cuts = [(shard, slot) for shard in range(16) for slot in range((shard + 1) * count // 16 - shard * count // 16)]
+    assert [(row.shard, row.slot) for row in placed] == cuts
+    along = [(row.curve_index, row.text_crc32) for row in placed]
+    assert [index for index, _ in along] == sorted(index for index, _ in along)
+    # Equal texts of one cell stand next to each other.
+    assert len(set(along)) == sum(a != b for a, b in zip(along, [None, *along], strict=False))
+
+
 @pytest.mark.parametrize("edited", [False, True])
 def test_a_page_copied_by_a_third_of_its_site_stays_readable(spark, edited):
     rng = random.Random(5)
