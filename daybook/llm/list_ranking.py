@@ -35,23 +35,31 @@ def rank_list(links: DataFrame, short: int = SHORT_LIST) -> DataFrame:
     Each round tosses a coin for every element. One with heads takes over the next one if that has tails: about a
     quarter of the list goes in a round, so all rounds together cost four times the first. Once the list is short,
     one task ranks it, and the elements taken over are placed behind their holders in reverse order.
+
+    Elements meet by union and grouping, not by joins. Spark takes the product of both sides for the size of a join,
+    and a checkpoint keeps that estimate: squared in every round, the number alone would fill the driver's memory.
     """
+    none = F.lit(None).cast("long")
     current = links.select("id", "next", F.lit(1).cast("long").alias("span")).checkpoint()
     taken: list[DataFrame] = []
     while (count := current.count()) > short:
         heads, next_heads = (F.xxhash64(F.lit(len(taken)), F.col(name)) % 2 == 0 for name in ("id", "next"))
         takes = heads & ~next_heads & (F.col("next") >= 0)
-        holders = current.where(takes).select(F.col("id").alias("holder"), F.col("next").alias("id"), F.col("span").alias("ahead"))
-        met = current.where(~heads).join(holders, "id", "left").checkpoint()
+        holders = current.where(takes).select(F.col("next").alias("id"), none.alias("next"), none.alias("span"),
+                                              F.col("id").alias("holder"), F.col("span").alias("ahead"))
+        met = (current.where(~heads).withColumns({"holder": none, "ahead": none}).unionByName(holders)
+               .groupBy("id").agg(*(F.max(name).alias(name) for name in ("next", "span", "holder", "ahead"))).checkpoint())
         taken.append(met.where("holder IS NOT NULL").select("id", "holder", "ahead"))
-        current = (current.where(heads & ~takes)
-                   .unionByName(met.where("holder IS NULL").select("id", "next", "span"))
-                   .unionByName(met.where("holder IS NOT NULL").select(
-                       F.col("holder").alias("id"), "next", (F.col("span") + F.col("ahead")).alias("span")))).checkpoint()
+        current = current.where(heads & ~takes).unionByName(met.select(
+            F.coalesce("holder", "id").alias("id"), "next", (F.col("span") + F.coalesce("ahead", F.lit(0))).alias("span"))).checkpoint()
     if not count:
         return current.select("id", F.col("span").alias("rank"))
     ranks = current.repartition(1).mapInArrow(_rank_short, schema_ddl(RANK_COLUMNS))
     for part in reversed(taken):
-        placed = part.join(ranks.withColumnRenamed("id", "holder"), "holder").select("id", (F.col("rank") + F.col("ahead")).alias("rank"))
-        ranks = ranks.unionByName(placed).checkpoint()
+        held = (ranks.select(F.col("id").alias("holder"), "rank", none.alias("id"), none.alias("ahead"))
+                .unionByName(part.withColumn("rank", none))
+                .groupBy("holder").agg(*(F.max(name).alias(name) for name in ("rank", "id", "ahead"))))
+        ranks = held.select(F.inline(F.array(
+            F.struct(F.col("holder").alias("id"), "rank"),
+            F.struct("id", (F.col("rank") + F.col("ahead")).alias("rank"))))).where("id IS NOT NULL").checkpoint()
     return ranks

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -73,3 +74,11 @@ def test_list_ranking(spark, size):
     ids = random.Random(size).sample(range(10 * size + 1), size)
     links = spark.createDataFrame(list(zip(ids, [*ids[1:], -1], strict=False)), "id long, next long")
     assert dict(rank_list(links, short=20).collect()) == {name: k for k, name in enumerate(ids)}
+
+
+def test_size_estimates_stay_small(spark, capsys):
+    ensure_checkpoint_dir(spark)
+    links = spark.range(500).selectExpr("id", "IF(id = 499, -1, id + 1) AS next")
+    rank_list(links, short=20).explain("cost")
+    sizes = re.findall(r"sizeInBytes=[\d.]+(?:E\+(\d+))?", capsys.readouterr().out)
+    assert sizes and max(int(exponent or 0) for exponent in sizes) < 60
