@@ -13,6 +13,7 @@ import zlib
 from array import array
 from collections.abc import Iterator
 from functools import cache
+from itertools import islice
 from unicodedata import normalize
 
 import numpy as np
@@ -27,7 +28,7 @@ from daybook.session import shared_dir
 
 SEQUENCE_TOKENS = 2048
 END_ID = 1
-CACHED_WORDS = 500_000
+CACHED_WORDS = 300_000
 TOKEN_COLUMNS = {"part": "long", "doc_id": "long", "part_offset": "long", "n_tokens": "long", "ids": "binary"}
 PIECE_COLUMNS = {"doc_id": "long", "start": "long", "length": "long", "ids_crc32": "long", "doc_tokens": "long",
                  "sequence_id": "long", "offset": "long"}
@@ -99,7 +100,10 @@ def encode(texts: list[str | None], path: str, known: dict[bytes, bytes]) -> lis
     words = [(text or "").encode("utf-8", "replace") for text in texts]
     words = [(text.lower() if plain else text).split() for text in words]
     if len(known) > CACHED_WORDS:
+        # Frequent words turn up first, so the older half is worth keeping.
+        older = dict(islice(known.items(), CACHED_WORDS // 2))
         known.clear()
+        known.update(older)
     _learn_words(tokenizer, plain, known, set().union(*words).difference(known))
     end = array("I", [END_ID]).tobytes()
     return [np.frombuffer(b"".join(map(known.__getitem__, row)) + end, np.uint32) for row in words]
